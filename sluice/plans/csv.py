@@ -1,0 +1,111 @@
+"""Jobs over CSV drops (``csv_drops``): files of ``event_id,message`` lines that arrive and
+are sometimes rewritten under the same name."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sluice.operators import csvdrops
+from sluice.sinks import tables
+from sluice.sources.files import schema_from_json_fields
+from sluice.sources.tables import read_table
+
+EVENT_SCHEMA = schema_from_json_fields(csvdrops.EVENT_SCHEMA_JSON)
+
+# The two-field line pattern and the event id rule, in DuckDB SQL.
+_PARSED_SQL = """
+(SELECT *, regexp_matches(raw_line, '^("(?:[^"]|"")*"|[^",][^,]*|),("(?:[^"]|"")*"|[^",][^,]*|)$') AS two,
+        regexp_extract(raw_line, '^("(?:[^"]|"")*"|[^",][^,]*|),("(?:[^"]|"")*"|[^",][^,]*|)$', 1) AS f1,
+        regexp_extract(raw_line, '^("(?:[^"]|"")*"|[^",][^,]*|),("(?:[^"]|"")*"|[^",][^,]*|)$', 2) AS f2
+ FROM lines WHERE raw_line <> '')
+"""
+_TYPED_SQL = (
+    """
+(SELECT file_uri, arrived_at, line_no, raw_line,
+        CASE WHEN NOT two THEN 'field_count'
+             WHEN NOT regexp_matches(v1, '^-?[0-9]+$') OR TRY_CAST(v1 AS BIGINT) IS NULL THEN 'bad_event_id' END AS reason,
+        TRY_CAST(v1 AS BIGINT) AS event_id, v2 AS message
+ FROM (SELECT *,
+         CASE WHEN f1 LIKE '"%' THEN replace(f1[2:-2], '""', '"') WHEN f1 = '' THEN NULL ELSE f1 END AS v1,
+         CASE WHEN f2 LIKE '"%' THEN replace(f2[2:-2], '""', '"') WHEN f2 = '' THEN NULL ELSE f2 END AS v2
+       FROM """
+    + _PARSED_SQL
+    + "))"
+)
+
+
+def _version_sql(first: bool) -> str:
+    agg = "min" if first else "max"
+    return (
+        "WITH lines AS (SELECT d.* FROM csv_drops d JOIN (SELECT file_uri, "
+        + agg
+        + "(arrived_at) AS arrived_at FROM csv_drops GROUP BY file_uri) v "
+        "USING (file_uri, arrived_at)) "
+    )
+
+
+def _drops(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "csv_drops")
+
+
+def csv_bad_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of the ingested (first) versions that do not fit the schema, with the reason,
+    written to a quarantine table and read back."""
+    parsed = csvdrops.parse_lines(csvdrops.pick_version(_drops(spark, base_dir), first=True), EVENT_SCHEMA)
+    bad = csvdrops.bad_rows(parsed)
+    table = tables.new_table(spark, "csv_quarantine")
+    tables.append(bad, table, create_schema=bad.schema)
+    return tables.read(spark, table)
+
+
+CSV_BAD_ROWS_SQL = (
+    _version_sql(True)
+    + "SELECT file_uri, arrived_at, line_no, raw_line, reason FROM "
+    + _TYPED_SQL
+    + " WHERE reason IS NOT NULL"
+)
+
+
+def csv_rewritten_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files that arrived again under the same name."""
+    return csvdrops.rewritten_files(_drops(spark, base_dir))
+
+
+CSV_REWRITTEN_FILES_SQL = """
+SELECT file_uri, count(*)::INTEGER AS versions, min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival,
+       arg_min(lines, arrived_at) AS first_lines, arg_max(lines, arrived_at) AS last_lines
+FROM (SELECT file_uri, arrived_at, count(*) AS lines FROM csv_drops GROUP BY 1, 2)
+GROUP BY file_uri HAVING count(*) >= 2
+"""
+
+
+def load_good_lines(lines: DataFrame, table: tables.Table, strict: bool = False) -> DataFrame:
+    """Append the good lines, typed by the event schema, to ``table`` (created when
+    missing)."""
+    parsed = csvdrops.parse_lines(lines, EVENT_SCHEMA)
+    good = csvdrops.good_rows(parsed, EVENT_SCHEMA, strict=strict)
+    tables.append(good, table, create_schema=good.schema)
+    return good
+
+
+def csv_load_with_schema_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The files currently in the folder (each file's latest version) loaded into the event
+    table, typed by the schema file; bad lines are left out."""
+    table = tables.new_table(spark, "csv_events")
+    load_good_lines(csvdrops.pick_version(_drops(spark, base_dir), first=False), table)
+    return tables.read(spark, table)
+
+
+CSV_LOAD_WITH_SCHEMA_FILE_SQL = (
+    _version_sql(False)
+    + "SELECT file_uri, line_no, event_id, message FROM "
+    + _TYPED_SQL
+    + " WHERE reason IS NULL"
+)
+
+CSV_ARRIVAL_INGEST_SQL = (
+    _version_sql(True)
+    + "SELECT file_uri, line_no, event_id, message FROM "
+    + _TYPED_SQL
+    + " WHERE reason IS NULL"
+)
