@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.text import format_pair
 from sluice.functions.time import window_start_seconds
 from sluice.sources.tables import read_table
 
 
 def events_customer_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each event with its 20-second window and ``user_id, segment`` text, the segment taken
-    from customers with a positive balance (misses render as ``null``).
+    from customers with a positive balance (a miss renders as ``null``; an event without a
+    user has no text).
 
     Event times are wall times read as UTC. The customer side is filtered and projected to
     two columns before the join, and the join is left to adaptive execution: a broadcast
@@ -29,7 +29,9 @@ def events_customer_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.select(
         "event_id",
         window_start_seconds("ts", 20).alias("window_start_s"),
-        format_pair(F.col("user_id"), F.col("c_mktsegment")).alias("enriched"),
+        F.concat(
+            F.col("user_id").cast("string"), F.lit(", "), F.coalesce("c_mktsegment", F.lit("null"))
+        ).alias("enriched"),
     )
 
 
