@@ -15,3 +15,11 @@ def hashed_id(seed: int, key: Column, n: int = 1000) -> Column:
     text = F.concat(F.lit(f"{seed}:"), key.cast("string"))
     head = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
     return F.pmod(head, F.lit(n)).cast("long")
+
+
+def hashed_fraction(seed: int, key: Column, scale: float = 1.0) -> Column:
+    """A reproducible pseudo-random double in ``[0, scale)`` from a seed and a row key: the
+    first 8 hex digits of md5('<seed>:<key>') divided by 16**8."""
+    text = F.concat(F.lit(f"{seed}:"), key.cast("string"))
+    head = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double")
+    return head / F.lit(float(16**8)) * F.lit(scale)
