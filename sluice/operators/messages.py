@@ -101,12 +101,19 @@ def heavy_hitters(messages: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def approx_distinct_per_window(
-    messages: DataFrame, seconds: int = 3600, rsd: float = 0.01
-) -> DataFrame:
-    """Estimated distinct non-null payloads per window (HyperLogLog++)."""
+def distinct_estimate(c: str, lg_nominal_entries: int = 14) -> F.Column:
+    """Estimated number of distinct non-null values: a Theta sketch, exact up to
+    ``2**lg_nominal_entries`` values and within about ``1/sqrt(2**lg)`` relative error above.
+    Sketches merge map-side, so a group of any size costs bounded memory. Values get a fixed
+    prefix because the sketch skips empty strings, which are values here."""
+    value = F.concat(F.lit("v:"), F.col(c).cast("string"))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(value, lg_nominal_entries)).cast("double")
+
+
+def approx_distinct_per_window(messages: DataFrame, seconds: int = 3600) -> DataFrame:
+    """Estimated distinct non-null payloads per window."""
     return messages.groupBy(window_start("publish_ts", seconds).alias("window_start")).agg(
-        F.approx_count_distinct("payload", rsd).cast("double").alias("distinct_payloads")
+        distinct_estimate("payload").alias("distinct_payloads")
     )
 
 

@@ -60,7 +60,10 @@ def line_length_stats(lines: DataFrame, line: str = "line") -> DataFrame:
     ).withColumn("mean_length", F.col("total_length") / F.col("lines"))
 
 
-def approx_distinct_words(lines: DataFrame, line: str = "line", rsd: float = 0.01) -> DataFrame:
+def approx_distinct_words(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Estimated number of distinct words (Theta sketch, see ``distinct_estimate``)."""
+    from sluice.operators.messages import distinct_estimate
+
     return lines.select(F.explode(words(line)).alias("word")).agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words")
+        distinct_estimate("word").alias("distinct_words")
     )
