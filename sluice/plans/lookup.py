@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.time import aligned_snapshot, parse_iso_instant, utc_date, window_start
 from sluice.operators import lookup
+from sluice.session import fresh_location
 from sluice.sinks import tables
 from sluice.sources.tables import read_table
 
@@ -228,11 +229,9 @@ def periodic_lookup_snapshots(
         F.explode(F.sequence(lo, hi, F.lit(step))).alias("t"),
     )
     snaps = ticks.select(F.timestamp_micros("t").alias("snapshot_ts"), "key", "value")
-    table = tables.new_table(spark, "lookup_snapshots")
-    tables.append(
-        snaps.repartition("snapshot_ts"), table, create_schema=snaps.schema, partition_by=["snapshot_ts"]
-    )
-    return tables.read(spark, table).select("snapshot_ts", "key", "value")
+    location = fresh_location(spark, "lookup_snapshots")
+    tables.write_partitioned(snaps, location, ["snapshot_ts"])
+    return spark.read.schema(snaps.schema).parquet(location).select("snapshot_ts", "key", "value")
 
 
 PERIODIC_LOOKUP_SNAPSHOTS_SQL = """

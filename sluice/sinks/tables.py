@@ -138,3 +138,16 @@ def write_parquet(df: DataFrame, location: str, schema: T.StructType | None = No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
+
+
+def write_partitioned(df: DataFrame, location: str, partition_by: list[str], replace: bool = False) -> None:
+    """Write Parquet files under ``location`` partitioned by ``partition_by`` without catalog
+    partition bookkeeping, for tables with very many partitions. ``replace`` rewrites exactly
+    the partitions present in ``df`` (a replayed write replaces its own partitions); otherwise
+    rows are appended."""
+    writer = df.repartition(*partition_by).write.partitionBy(*partition_by)
+    if replace:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("append")
+    writer.parquet(location)

@@ -5,7 +5,7 @@ keys."""
 
 import pytest
 
-from sluice.plans import cells, csv, events, http, lookup, messages, plays, stations, text
+from sluice.plans import cells, csvdrops, events, http, lookup, messages, plays, stations, text
 from tests.oracle import assert_same, data_dir, duck
 
 JOBS = [
@@ -43,9 +43,9 @@ JOBS = [
     (cells.wide_column_upsert, cells.WIDE_COLUMN_UPSERT_SQL),
     (cells.cell_rows_pivot, cells.CELL_ROWS_PIVOT_SQL),
     (cells.fan_out_messages, cells.FAN_OUT_MESSAGES_SQL),
-    (csv.csv_bad_rows, csv.CSV_BAD_ROWS_SQL),
-    (csv.csv_rewritten_files, csv.CSV_REWRITTEN_FILES_SQL),
-    (csv.csv_load_with_schema_file, csv.CSV_LOAD_WITH_SCHEMA_FILE_SQL),
+    (csvdrops.csv_bad_rows, csvdrops.CSV_BAD_ROWS_SQL),
+    (csvdrops.csv_rewritten_files, csvdrops.CSV_REWRITTEN_FILES_SQL),
+    (csvdrops.csv_load_with_schema_file, csvdrops.CSV_LOAD_WITH_SCHEMA_FILE_SQL),
     (stations.station_bad_lines, stations.STATION_BAD_LINES_SQL),
     (stations.fetch_time_text, stations.ISO_INSTANT_TEXT_SQL),
     (http.http_enrich_calls, http.HTTP_ENRICH_CALLS_SQL),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators import http
-from sluice.plans.csv import EVENT_SCHEMA
+from sluice.plans.csvdrops import EVENT_SCHEMA
 from sluice.plans.http import ENRICHED_SCHEMA, enrich_calls
 from sluice.sinks import loads, tables
 from sluice.sinks.partitioned import append_ingestion_partition, append_window_partition
