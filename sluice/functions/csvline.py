@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: quoted, or unquoted (empty, or not starting with a quote; no commas).
-_FIELD = r'("(?:[^"]|"")*"|[^",][^,]*|)'
+# One field: quoted, or unquoted (empty, or not starting with a quote; no commas). The
+# quantifiers are possessive so that long fields match without deep backtracking.
+_FIELD = r'("(?:[^"]++|"")*+"|[^",][^,]*+|)'
 # A whole line of exactly two fields.
 TWO_FIELD_LINE_REGEX = "^" + _FIELD + "," + _FIELD + r"\z"
 # An event id: an optional minus sign and digits, nothing else.

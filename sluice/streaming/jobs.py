@@ -329,26 +329,29 @@ def run_csv_arrival(
 def run_periodic_snapshots(
     spark: SparkSession,
     changes_loader: Callable[[], DataFrame],
-    table: tables.Table,
+    location: str,
     checkpoint: str,
     every_s: int = 10,
     start: str = "2026-03-02T00:00:00Z",
     ticks: int | None = None,
 ) -> None:
     """On each tick of a deterministic rate stream, re-read the lookup and write its complete
-    snapshot at that tick under the tick's ``snapshot_ts`` partition; a replayed tick
-    overwrites its own partition and a restart resumes at the next tick.
+    snapshot at that tick under the tick's ``snapshot_ts`` partition of ``location``; a
+    replayed tick overwrites its own partition and a restart resumes at the next tick.
 
     A repeated or null key within a snapshot fails the tick. With ``ticks`` the job stops
-    after that many ticks; without, it runs until stopped.
+    once the tick ``ticks - 1`` steps after ``start`` is written; a batch cut short by the stop
+    is not committed and runs again on restart. Without ``ticks`` it runs until stopped.
     """
-    from datetime import datetime, timezone
+    from datetime import datetime
 
-    first = int(datetime.fromisoformat(start.replace("Z", "+00:00")).timestamp() * 1000)
+    first_ms = int(datetime.fromisoformat(start.replace("Z", "+00:00")).timestamp() * 1000)
+    last_us = None if ticks is None else (first_ms + (ticks - 1) * every_s * 1000) * 1000
+    reached = {"done": False}
     rate = (
         spark.readStream.format("rate-micro-batch")
         .option("rowsPerBatch", 1)
-        .option("startTimestamp", first)
+        .option("startTimestamp", first_ms)
         .option("advanceMillisPerBatch", every_s * 1000)
         .load()
     )
@@ -356,32 +359,30 @@ def run_periodic_snapshots(
     def each(batch: DataFrame, batch_id: int) -> None:
         for (us,) in batch.select(F.unix_micros("timestamp")).collect():
             tick = F.timestamp_micros(F.lit(us))
-            text = datetime.fromtimestamp(us / 1e6, timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
-            snap = lookup.unique_key_value(lookup.state_at(changes_loader(), tick), "event_id", "event_ts")
-            rows = snap.select(tick.alias("snapshot_ts"), "key", "value")
-            if not tables.exists(spark, table):
-                tables.create(spark, table, rows.schema, partition_by=["snapshot_ts"])
-            target = spark.table(table.name).schema
-            view = f"__snapshot_{table.name}_{batch_id}"
-            tables.conform(rows, target).createOrReplaceTempView(view)
-            try:
-                spark.sql(
-                    f"INSERT OVERWRITE TABLE {table.name} PARTITION (snapshot_ts = TIMESTAMP'{text}') "
-                    f"SELECT key, value FROM {view}"
-                )
-            finally:
-                spark.catalog.dropTempView(view)
-
-    writer = rate.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(
-        processingTime="0 seconds"
+            state = lookup.state_at(changes_loader(), tick)
+            snap = lookup.unique_key_value(state, "event_id", "event_ts")
+            tables.write_partitioned(
+                snap.select(tick.alias("snapshot_ts"), "key", "value"), location, ["snapshot_ts"], replace=True
+            )
+            if last_us is not None and us >= last_us:
+                reached["done"] = True
+
+    query = (
+        rate.writeStream.foreachBatch(each)
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime="0 seconds")
+        .start()
     )
-    query = writer.start()
     try:
-        while query.isActive and (
-            ticks is None or query.lastProgress is None or query.lastProgress.get("batchId", -1) < ticks - 1
-        ):
-            query.awaitTermination(1)
+        while query.isActive and not reached["done"]:
+            query.awaitTermination(0.2)
     finally:
         query.stop()
     if query.exception():
         raise query.exception()
+
+
+def read_snapshots(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.schema("key string, value string, snapshot_ts timestamp").parquet(location).select(
+        "snapshot_ts", "key", "value"
+    )
