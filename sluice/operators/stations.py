@@ -47,13 +47,23 @@ def require_good(parsed: DataFrame) -> DataFrame:
     return parsed.where(guard)
 
 
-def station_members(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def station_id(element: F.Column) -> F.Column:
+    """The station's ``id`` member when it is a JSON string, else null."""
+    sid = F.try_variant_get(element, "$.id", "variant")
+    return F.when(J.json_type(sid) == "string", F.try_variant_get(element, "$.id", "string"))
+
+
+def station_members(parsed: DataFrame, keep: list[str] | None = None, with_id: bool = False) -> DataFrame:
     """One row per member of every object in ``stations``: ``position``, ``key`` and the
-    member ``value`` as a variant. Non-object elements contribute nothing."""
+    member ``value`` as a variant (plus the object's ``station_id`` when asked). Non-object
+    elements contribute nothing."""
     keep = keep or ["feed_id", "fetched_at"]
     elements = parsed.where(F.col("reason").isNull()).select(
         *keep, F.posexplode("stations").alias("position", "element")
     )
+    if with_id:
+        elements = elements.withColumn("station_id", station_id(F.col("element")))
+        keep = keep + ["station_id"]
     spark = parsed.sparkSession
     members = elements.lateralJoin(spark.tvf.variant_explode(F.col("element").outer()))
     return members.where(F.col("key").isNotNull()).select(
@@ -87,11 +97,8 @@ def latest_values(feed: DataFrame) -> DataFrame:
     Only objects whose ``id`` member is a string take part. ``max_by`` combines map-side, so a
     station present in every document is reduced before the shuffle.
     """
-    members = station_members(parse_feed(feed))
-    ids = members.where((F.col("key") == "id") & (J.json_type(F.col("v")) == "string")).select(
-        "feed_id", "position", J.value_text(F.col("v")).alias("station_id")
-    )
-    fields = members.where(F.col("key") != "id").join(ids, ["feed_id", "position"])
+    members = station_members(parse_feed(feed), with_id=True)
+    fields = members.where(F.col("station_id").isNotNull() & (F.col("key") != "id"))
     return fields.groupBy("station_id", "key").agg(
         F.max_by(
             F.struct(J.value_text(F.col("v")).alias("value"), "feed_id", "fetched_at"),

@@ -244,3 +244,22 @@ SELECT t AS snapshot_ts, event_id::VARCHAR AS key, event_ts AS value FROM (
   FROM ticks t JOIN lookup_changes c ON c.changed_at <= t.t GROUP BY t.t, c.event_id)
 WHERE op <> 'delete'
 """
+
+
+def lookup_churn_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour of change time: changes, distinct keys changed and deletes; the churn of the
+    lookup sets how often snapshots need refreshing."""
+    c = _changes(spark, base_dir).dropDuplicates(["change_id"])
+    return c.groupBy(window_start("changed_at", 3600).alias("hour")).agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count_distinct("event_id").alias("keys_changed"),
+        F.count_if(lookup.is_delete(F.col("op"))).alias("deletes"),
+    )
+
+
+LOOKUP_CHURN_PER_HOUR_SQL = """
+SELECT make_timestamp(epoch_us(changed_at) // 3600000000 * 3600000000)::TIMESTAMPTZ AS hour,
+       count(*) AS changes, count(DISTINCT event_id) AS keys_changed,
+       count(*) FILTER (WHERE lower(op) = 'delete') AS deletes
+FROM (SELECT DISTINCT * FROM lookup_changes) GROUP BY 1
+"""

@@ -200,3 +200,55 @@ SELECT msg_id, attempt, received_at, publish_ts, payload, publish_ts::DATE AS da
        'messages$' || strftime(publish_ts::DATE, '%Y%m%d') AS partition_id
 FROM pub_messages
 """
+
+
+def late_message_share_per_day(spark: SparkSession, base_dir: str, max_lag_seconds: int = 60) -> DataFrame:
+    """Per UTC day of publishing and publisher: messages, those landing more than
+    ``max_lag_seconds`` late, and their share; a rising share flags a slow publisher or
+    broker."""
+    m = _messages(spark, base_dir)
+    late = messages.lag_micros(m) > F.lit(max_lag_seconds * 1_000_000)
+    return m.groupBy(F.to_date("publish_ts").alias("day"), "source").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(late).alias("late")
+    ).withColumn("late_share", F.col("late") / F.col("messages"))
+
+
+LATE_MESSAGE_SHARE_PER_DAY_SQL = """
+SELECT publish_ts::DATE AS day, source, count(*) AS messages,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(publish_ts) > 60000000) AS late,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(publish_ts) > 60000000) / count(*) AS late_share
+FROM pub_messages GROUP BY 1, 2
+"""
+
+
+def redelivery_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day of publishing: distinct messages, messages delivered more than once, the
+    highest attempt, and whole-row copies from replayed exports."""
+    m = _messages(spark, base_dir)
+    per_delivery = m.groupBy("msg_id", "attempt").agg(
+        F.first("publish_ts").alias("publish_ts"), F.count(F.lit(1)).alias("copies")
+    )
+    per_message = per_delivery.groupBy("msg_id").agg(
+        F.min("publish_ts").alias("publish_ts"),
+        F.count(F.lit(1)).alias("deliveries"),
+        F.max("attempt").alias("max_attempt"),
+        F.sum(F.col("copies") - 1).alias("extra_copies"),
+    )
+    return per_message.groupBy(F.to_date("publish_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("deliveries") > 1).alias("redelivered"),
+        F.max("max_attempt").alias("max_attempt"),
+        F.sum("extra_copies").alias("replayed_copies"),
+    )
+
+
+REDELIVERY_SUMMARY_SQL = """
+SELECT publish_ts::DATE AS day, count(*) AS messages, count(*) FILTER (WHERE deliveries > 1) AS redelivered,
+       max(max_attempt) AS max_attempt, sum(extra_copies)::BIGINT AS replayed_copies
+FROM (SELECT msg_id, min(publish_ts) AS publish_ts, count(*) AS deliveries, max(attempt) AS max_attempt,
+             sum(copies - 1) AS extra_copies
+      FROM (SELECT msg_id, attempt, min(publish_ts) AS publish_ts, count(*) AS copies
+            FROM pub_messages GROUP BY 1, 2)
+      GROUP BY msg_id)
+GROUP BY 1
+"""

@@ -20,6 +20,9 @@ JOBS = [
     (messages.to_cell_mutations, messages.TO_CELL_MUTATIONS_SQL),
     (messages.approx_top_payloads, messages.APPROX_TOP_PAYLOADS_SQL),
     (messages.append_by_window_day, messages.APPEND_BY_WINDOW_DAY_SQL),
+    (messages.late_message_share_per_day, messages.LATE_MESSAGE_SHARE_PER_DAY_SQL),
+    (messages.redelivery_summary, messages.REDELIVERY_SUMMARY_SQL),
+    (lookup.lookup_churn_per_hour, lookup.LOOKUP_CHURN_PER_HOUR_SQL),
     (lookup.lookup_current_state, lookup.LOOKUP_CURRENT_STATE_SQL),
     (lookup.lookup_version_history, lookup.LOOKUP_VERSION_HISTORY_SQL),
     (lookup.lookup_key_value_projection, lookup.LOOKUP_KEY_VALUE_PROJECTION_SQL),
