@@ -82,6 +82,7 @@ def test_iso_text_partition_ids_and_parsing(spark):
     assert parsed[3:] == [None, None, None, None]
 
 
+# Made-up feed lines for the test; lines 2 to 4 are deliberately broken or empty.
 STATION_LINES = [
     (1, '{"data":{"stations":[{"id":"7","n":3,"b":true,"o":{"x":1},"l":[1,2],"z":null,"f":1.50},{"id":"8"}]}}'),
     (2, "{bad"),
