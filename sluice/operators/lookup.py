@@ -151,19 +151,33 @@ def lookup_by_text_key_at(
     answers = resolve_as_of(pairs, changes).select(
         F.col("event_id").alias("__k"), F.col("at").alias(at_name), "found", "value"
     )
-    joined = tagged.join(answers, ["__k", at_name], "left")
-    return joined.withColumn("found", F.coalesce("found", F.lit(False))).drop("__k")
+    joined = tagged.where(F.col("__k").isNotNull()).join(answers, ["__k", at_name], "left")
+    return _with_misses(joined, tagged)
 
 
 def enrich_by_text_key(rows: DataFrame, key: str, state: DataFrame) -> DataFrame:
     """Left-join rows to a lookup state on the exact text of ``key``: one output per input,
     ``found`` and ``value`` added. Text that is not a canonical decimal can match nothing, so
-    it never reaches the join's hash table."""
+    it bypasses the join."""
     lookup = state.select(
-        F.col("event_id").alias("__k"), F.lit(True).alias("__hit"), F.col("event_ts").alias("value")
+        F.col("event_id").alias("__k"), F.lit(True).alias("found"), F.col("event_ts").alias("value")
     )
-    joined = rows.withColumn("__k", key_text_to_long(F.col(key))).join(lookup, "__k", "left")
-    return joined.withColumn("found", F.coalesce("__hit", F.lit(False))).drop("__k", "__hit")
+    tagged = rows.withColumn("__k", key_text_to_long(F.col(key)))
+    joined = tagged.where(F.col("__k").isNotNull()).join(lookup, "__k", "left")
+    return _with_misses(joined, tagged)
+
+
+def _with_misses(joined: DataFrame, tagged: DataFrame) -> DataFrame:
+    """Joined rows plus the rows whose key text can match nothing. Those never enter the
+    join: as null join keys they would all hash to one shuffle partition."""
+    hits = joined.withColumn("found", F.coalesce("found", F.lit(False))).drop("__k")
+    misses = (
+        tagged.where(F.col("__k").isNull())
+        .drop("__k")
+        .withColumn("found", F.lit(False))
+        .withColumn("value", F.lit(None).cast("string"))
+    )
+    return hits.unionByName(misses)
 
 
 def enriched_text(key: Column, value: Column) -> Column:

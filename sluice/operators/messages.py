@@ -47,22 +47,33 @@ def count_per_key(messages: DataFrame, key: str = "payload") -> DataFrame:
 
 
 def tumbling_counts(messages: DataFrame, seconds: int = 20, ts: str = "publish_ts") -> DataFrame:
-    """Rows, distinct ids and distinct non-null payloads per epoch-aligned window."""
-    start = window_start(ts, seconds)
-    return (
-        messages.groupBy(start.alias("window_start"))
-        .agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.count_distinct("msg_id").alias("distinct_messages"),
-            F.count_distinct("payload").alias("distinct_payloads"),
-        )
-        .select(
-            "window_start",
-            (F.col("window_start") + F.expr(f"INTERVAL {seconds} SECONDS")).alias("window_end"),
-            "messages",
-            "distinct_messages",
-            "distinct_payloads",
-        )
+    """Rows, distinct ids and distinct non-null payloads per epoch-aligned window.
+
+    Each distinct count is its own two-level aggregation (first by window and value, then by
+    window), and the per-window results are joined. This shuffles only distinct pairs, where
+    a single aggregation with two distinct counts would expand every row three times.
+    """
+    start = window_start(ts, seconds).alias("window_start")
+    by_id = (
+        messages.groupBy(start, "msg_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("window_start")
+        .agg(F.sum("n").alias("messages"), F.count(F.lit(1)).alias("distinct_messages"))
+    )
+    by_payload = (
+        messages.where(F.col("payload").isNotNull())
+        .select(window_start(ts, seconds).alias("window_start"), "payload")
+        .distinct()
+        .groupBy("window_start")
+        .agg(F.count(F.lit(1)).alias("distinct_payloads"))
+    )
+    joined = by_id.join(by_payload, "window_start", "left")
+    return joined.select(
+        "window_start",
+        (F.col("window_start") + F.expr(f"INTERVAL {seconds} SECONDS")).alias("window_end"),
+        "messages",
+        "distinct_messages",
+        F.coalesce("distinct_payloads", F.lit(0)).cast("long").alias("distinct_payloads"),
     )
 
 
