@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from sluice.functions.time import aligned_snapshot, parse_iso_instant, utc_date,
 from sluice.operators import lookup
 from sluice.session import fresh_location
 from sluice.sinks import tables
+from sluice.sources.files import read_sql_query
 from sluice.sources.tables import read_table
 
 DEFAULT_AS_OF = "2026-03-30T00:00:00Z"
@@ -67,10 +70,13 @@ WHERE op <> 'delete'
 def lookup_key_value_projection(
     spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The lookup query ``SELECT event_id, event_ts`` as text key/value pairs; a null or
-    repeated key fails the job."""
+    """The lookup query ``SELECT event_id, event_ts`` over the lookup table as text
+    key/value pairs; a failing query, or a null or repeated key, fails the job."""
     state = lookup.state_at(_changes(spark, base_dir), as_of)
-    return lookup.unique_key_value(state, "event_id", "event_ts")
+    view = f"lookup_state_{uuid.uuid4().hex[:12]}"
+    state.createOrReplaceTempView(view)
+    rows = read_sql_query(spark, f"SELECT event_id, event_ts FROM {view}")
+    return lookup.unique_key_value(rows, "event_id", "event_ts")
 
 
 LOOKUP_KEY_VALUE_PROJECTION_SQL = (
