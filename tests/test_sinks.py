@@ -191,3 +191,36 @@ def test_http_enrichment_numbers_rows_and_keeps_failures(spark):
     assert out[102].message == "Error" and out[102].status is None and "timed out" in out[102].error
     assert out[103].message == "Error" and out[103].error == "no URL"
     assert http.FAILED_MESSAGE == "Error"
+
+
+def test_fan_out_reports_which_sink_failed(spark):
+    from sluice.plans.messages import message_cells, stamped_rows
+    from sluice.sinks.fanout import SinkFailed, write_both
+
+    msgs = spark.createDataFrame(
+        [(1, dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 2), "7", "edge", 1)],
+        "msg_id long, publish_ts timestamp, received_at timestamp, payload string, source string, attempt int",
+    )
+    warehouse = tables.new_table(spark, "fan_wh")
+    cell_table = tables.new_table(spark, "fan_cells")
+    try:
+        write_both(msgs, stamped_rows, warehouse, message_cells, cell_table)
+        raise AssertionError("a missing warehouse table must fail")
+    except SinkFailed as e:
+        assert e.sink == "warehouse"
+    tables.create(spark, warehouse, stamped_rows(msgs).schema)
+    report = {r.sink: (r.rows, r.keys) for r in write_both(msgs, stamped_rows, warehouse, message_cells, cell_table).collect()}
+    assert report == {"warehouse": (1, 1), "cells": (1, 1)}
+
+
+def test_strict_csv_lines_fail_the_load(spark):
+    from sluice.operators import csvdrops
+
+    lines = spark.createDataFrame(
+        [("f", dt.datetime(2026, 3, 2), 1, "1,x"), ("f", dt.datetime(2026, 3, 2), 2, "oops,y")],
+        "file_uri string, arrived_at timestamp, line_no int, raw_line string",
+    )
+    parsed = csvdrops.parse_lines(lines, EVENT_SCHEMA)
+    assert [tuple(r) for r in csvdrops.good_rows(parsed, EVENT_SCHEMA).collect()] == [("f", 1, 1, "x")]
+    with pytest.raises(Exception):
+        csvdrops.good_rows(parsed, EVENT_SCHEMA, strict=True).collect()
