@@ -100,10 +100,11 @@ def approx_line_length_quantiles(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def copy_text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines copied to a folder of text shards, read back."""
+    """Lines copied to a folder of text shards, read back. Lines are ended and split by
+    ``\n`` only, so a carriage return inside a line survives the copy."""
     out = fresh_location(spark, "text_copy")
     tables.write_text(_lines(spark, base_dir), out, "line")
-    return read_text_lines(spark, out).select(F.col("value").alias("line"))
+    return read_text_lines(spark, out, line_sep="\n").select(F.col("value").alias("line"))
 
 
 COPY_TEXT_LINES_SQL = "SELECT line FROM text_lines"

@@ -127,9 +127,9 @@ def overwrite_days(
         spark.catalog.dropTempView(view)
 
 
-def write_text(df: DataFrame, location: str, column: str) -> None:
-    """One line per row, in sharded text files."""
-    df.select(F.col(column).alias("value")).write.mode("errorifexists").text(location)
+def write_text(df: DataFrame, location: str, column: str, line_sep: str = "\n") -> None:
+    """One line per row, in sharded text files, each line ended by ``line_sep``."""
+    df.select(F.col(column).alias("value")).write.mode("errorifexists").option("lineSep", line_sep).text(location)
 
 
 def write_parquet(df: DataFrame, location: str, schema: T.StructType | None = None, partition_by: list[str] | None = None) -> None:

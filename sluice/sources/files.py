@@ -33,9 +33,15 @@ def _paths(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """One ``value`` string per line of the files or globs."""
-    return spark.read.text(_paths(paths))
+def read_text_lines(
+    spark: SparkSession, paths: str | Sequence[str], line_sep: str | None = None
+) -> DataFrame:
+    """One ``value`` string per line of the files or globs. Lines end at ``\n``, ``\r`` or
+    ``\r\n`` unless ``line_sep`` names the one separator."""
+    reader = spark.read
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
+    return reader.text(_paths(paths))
 
 
 def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

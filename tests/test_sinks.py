@@ -224,3 +224,15 @@ def test_strict_csv_lines_fail_the_load(spark):
     assert [tuple(r) for r in csvdrops.good_rows(parsed, EVENT_SCHEMA).collect()] == [("f", 1, 1, "x")]
     with pytest.raises(Exception):
         csvdrops.good_rows(parsed, EVENT_SCHEMA, strict=True).collect()
+
+
+def test_text_copy_keeps_every_line_as_is(spark):
+    from sluice.session import fresh_location
+    from sluice.sources.files import read_text_lines
+
+    lines = ["", " \t", "a\rb", "  trailing  ", "été", "x" * 5000]
+    df = spark.createDataFrame([(v,) for v in lines], "line string")
+    out = fresh_location(spark, "text_copy_test")
+    tables.write_text(df, out, "line")
+    back = [r.value for r in read_text_lines(spark, out, line_sep="\n").collect()]
+    assert sorted(back) == sorted(lines)
