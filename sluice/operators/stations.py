@@ -121,3 +121,34 @@ def first_station(feed: DataFrame) -> DataFrame:
     return station_members(chosen).select(
         "feed_id", "key", J.value_text(F.col("v")).alias("value")
     )
+
+
+def station_objects(feed: DataFrame) -> DataFrame:
+    """One row per station object of the good documents: ``feed_id, fetched_at, position,
+    station_id`` and the object as a variant ``element``."""
+    parsed = parse_feed(feed).where(F.col("reason").isNull())
+    elements = parsed.select("feed_id", "fetched_at", F.posexplode("stations").alias("position", "element"))
+    return elements.where(J.json_type(F.col("element")) == "object").withColumn(
+        "station_id", station_id(F.col("element"))
+    )
+
+
+def _number(element: F.Column, path: str) -> F.Column:
+    """A member as a double when it is a number or text holding a number, else null."""
+    return F.try_variant_get(element, path, "double")
+
+
+def hourly_status(feed: DataFrame) -> DataFrame:
+    """Per station and hour of fetching: reports, share of reports saying ``ok`` among those
+    that say either way, and mean bikes and docks (numbers given as text count)."""
+    from sluice.functions.time import window_start
+
+    objs = station_objects(feed).where(F.col("station_id").isNotNull())
+    ok_v = F.try_variant_get(F.col("element"), "$.ok", "variant")
+    ok = F.when(J.json_type(ok_v) == "boolean", F.try_variant_get(F.col("element"), "$.ok", "boolean"))
+    return objs.groupBy("station_id", window_start("fetched_at", 3600).alias("hour")).agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.try_divide(F.count_if(ok), F.count(ok)).alias("ok_share"),
+        F.avg(_number(F.col("element"), "$.bikes")).alias("mean_bikes"),
+        F.avg(_number(F.col("element"), "$.docks")).alias("mean_docks"),
+    )

@@ -57,7 +57,7 @@ def line_length_stats(lines: DataFrame, line: str = "line") -> DataFrame:
         F.sum(n).cast("long").alias("total_length"),
         F.min(n).cast("int").alias("min_length"),
         F.max(n).cast("int").alias("max_length"),
-    ).withColumn("mean_length", F.col("total_length") / F.col("lines"))
+    ).withColumn("mean_length", F.try_divide(F.col("total_length"), F.col("lines")))
 
 
 def approx_distinct_words(lines: DataFrame, line: str = "line") -> DataFrame:

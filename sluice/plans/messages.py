@@ -210,7 +210,7 @@ def late_message_share_per_day(spark: SparkSession, base_dir: str, max_lag_secon
     late = messages.lag_micros(m) > F.lit(max_lag_seconds * 1_000_000)
     return m.groupBy(F.to_date("publish_ts").alias("day"), "source").agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(late).alias("late")
-    ).withColumn("late_share", F.col("late") / F.col("messages"))
+    ).withColumn("late_share", F.try_divide(F.col("late"), F.col("messages")))
 
 
 LATE_MESSAGE_SHARE_PER_DAY_SQL = """

@@ -70,3 +70,8 @@ def fetch_time_text(spark: SparkSession, base_dir: str) -> DataFrame:
 ISO_INSTANT_TEXT_SQL = """
 SELECT feed_id, strftime(fetched_at, '%Y-%m-%dT%H:%M:%S.%fZ') AS fetched_text FROM station_feed
 """
+
+
+def station_hourly_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and hour: reports, share reporting ok, mean bikes and docks."""
+    return stations.hourly_status(_feed(spark, base_dir))

@@ -157,3 +157,41 @@ def test_line_length_quantiles_within_rank_bounds(spark, base):
     got = {r.q: r.length for r in text.approx_line_length_quantiles(spark, base).collect()}
     assert set(got) == {0.5, 0.9, 0.99}
     assert all(_rank_ok(lengths, q, v, 0.01) for q, v in got.items())
+
+
+def _as_number(v):
+    if isinstance(v, bool) or v is None:
+        return None
+    if isinstance(v, (int, float)):
+        return float(v)
+    if isinstance(v, str):
+        try:
+            return float(v)
+        except ValueError:
+            return None
+    return None
+
+
+def test_station_hourly_status_matches_python(spark, base):
+    groups = {}
+    for fid, fetched, st in _stations(duck(base)):
+        hour = fetched.replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        for el in st:
+            if isinstance(el, dict) and isinstance(el.get("id"), str):
+                g = groups.setdefault((el["id"], hour), {"n": 0, "ok": [], "bikes": [], "docks": []})
+                g["n"] += 1
+                if isinstance(el.get("ok"), bool):
+                    g["ok"].append(el["ok"])
+                for k in ("bikes", "docks"):
+                    x = _as_number(el.get(k))
+                    if x is not None:
+                        g[k].append(x)
+    got = {(r.station_id, r.hour): r for r in stations.station_hourly_status(spark, base).collect()}
+    assert got.keys() == groups.keys()
+    for k, g in groups.items():
+        r = got[k]
+        assert r.reports == g["n"]
+        assert (r.ok_share is None) if not g["ok"] else math.isclose(r.ok_share, sum(g["ok"]) / len(g["ok"]))
+        for name in ("bikes", "docks"):
+            v = getattr(r, f"mean_{name}")
+            assert (v is None) if not g[name] else math.isclose(v, sum(g[name]) / len(g[name]))
