@@ -58,8 +58,11 @@ def station_members(parsed: DataFrame, keep: list[str] | None = None, with_id: b
     member ``value`` as a variant (plus the object's ``station_id`` when asked). Non-object
     elements contribute nothing."""
     keep = keep or ["feed_id", "fetched_at"]
-    elements = parsed.where(F.col("reason").isNull()).select(
-        *keep, F.posexplode("stations").alias("position", "element")
+    # Bad bodies have no stations array. The outer explode keeps them as a row without a
+    # position, dropped after the explode: a filter before it would be inlined into the scan
+    # and parse every body a second time.
+    elements = parsed.select(*keep, F.posexplode_outer("stations").alias("position", "element")).where(
+        F.col("position").isNotNull()
     )
     if with_id:
         elements = elements.withColumn("station_id", station_id(F.col("element")))
@@ -126,8 +129,9 @@ def first_station(feed: DataFrame) -> DataFrame:
 def station_objects(feed: DataFrame) -> DataFrame:
     """One row per station object of the good documents: ``feed_id, fetched_at, position,
     station_id`` and the object as a variant ``element``."""
-    parsed = parse_feed(feed).where(F.col("reason").isNull())
-    elements = parsed.select("feed_id", "fetched_at", F.posexplode("stations").alias("position", "element"))
+    elements = parse_feed(feed).select(
+        "feed_id", "fetched_at", F.posexplode_outer("stations").alias("position", "element")
+    ).where(F.col("position").isNotNull())
     return elements.where(J.json_type(F.col("element")) == "object").withColumn(
         "station_id", station_id(F.col("element"))
     )
