@@ -52,7 +52,8 @@ class RecordedTransport:
     requests it has seen, and any other URL fails at the transport."""
 
     def get(self, url: str, row: dict) -> tuple[int | None, str | None, str | None]:
-        if not row.get("rec_found"):
+        found = row.get("rec_found")
+        if found is None or pd.isna(found) or not bool(found):
             return None, None, f"no reply recorded for {url}"
         status = row.get("rec_status")
         if status is None or pd.isna(status):
@@ -65,9 +66,11 @@ def fetch(
     url: str,
     transport_factory: Callable[[], Transport],
     passthrough: list[str],
+    concurrency: int = 8,
 ) -> DataFrame:
     """Adds ``status, body, error`` from one GET of ``url`` per row. A null URL fails without
-    a call.
+    a call. Each partition shares one transport and keeps at most ``concurrency`` requests
+    in flight, so the load on the service is bounded by partitions times ``concurrency``.
 
     The batch function and the transports are shipped by value, so Python workers need not
     have this package installed.
@@ -79,20 +82,23 @@ def fetch(
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from concurrent.futures import ThreadPoolExecutor
+
         transport = transport_factory()
+
+        def one(row: dict) -> tuple[int | None, str | None, str | None]:
+            u = row[url]
+            return (None, None, "no URL") if u is None else transport.get(u, row)
+
+        pool = ThreadPoolExecutor(max_workers=max(1, concurrency))
         for pdf in batches:
-            replies = []
-            for row in pdf.to_dict("records"):
-                u = row[url]
-                if u is None:
-                    replies.append((None, None, "no URL"))
-                else:
-                    replies.append(transport.get(u, row))
+            replies = list(pool.map(one, pdf.to_dict("records")))
             out = pdf[passthrough].copy()
             out["status"] = pd.array([r[0] for r in replies], dtype="Int32")
             out["body"] = [r[1] for r in replies]
             out["error"] = [r[2] for r in replies]
             yield out
+        pool.shutdown()
 
     return df.mapInPandas(run, schema)
 
