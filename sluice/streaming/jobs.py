@@ -17,7 +17,7 @@ from sluice.plans.messages import message_cells, stamped_rows
 from sluice.sinks import tables
 from sluice.functions.time import partition_id
 from sluice.sinks.partitioned import window_day
-from sluice.streaming.run import batch_partition_writer, replace_batch, run_available, to_files
+from sluice.streaming.run import batch_partition_writer, replace_batch, run_available, to_files, watermark_of
 
 
 def _latest_per(df: DataFrame, key: list[str]) -> DataFrame:
@@ -146,11 +146,20 @@ def read_fan_out(spark: SparkSession, warehouse: tables.Table, cell_table: table
 
 
 def run_window_counts(
-    stream: DataFrame, table: tables.Table, checkpoint: str, seconds: int = 20, delay: str = "4 hours"
+    stream: DataFrame,
+    table: tables.Table,
+    checkpoint: str,
+    seconds: int = 20,
+    delay: str = "4 hours",
+    closed: tables.Table | None = None,
 ) -> None:
     """Count messages per (window, msg_id) in Spark's state store with a watermark on
     ``publish_ts``; rows behind the watermark are dropped and closed windows leave the
-    state. Each batch writes the counts it updated."""
+    state. Each batch writes the counts it updated to ``table``.
+
+    With ``closed``, every window whose end the watermark has passed is appended to that table
+    once, after the run: its counts can no longer change.
+    """
     counts = (
         stream.withWatermark("publish_ts", delay)
         .groupBy(F.window("publish_ts", f"{seconds} seconds"), "msg_id")
@@ -158,16 +167,40 @@ def run_window_counts(
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "msg_id", "n")
     )
     write = batch_partition_writer(table)
-    run_available(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    query = run_available(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    mark = watermark_of(query)
+    spark = stream.sparkSession
+    if closed is not None and mark is not None and tables.exists(spark, table):
+        _close_windows(spark, table, closed, mark)
 
 
-def read_window_counts(spark: SparkSession, table: tables.Table) -> DataFrame:
+def _window_totals(spark: SparkSession, table: tables.Table) -> DataFrame:
     latest = _latest_per(tables.read(spark, table), ["window_start", "msg_id"])
     return latest.groupBy("window_start", "window_end").agg(
         F.sum("n").alias("messages"), F.count(F.lit(1)).alias("distinct_messages")
     )
 
 
+def _close_windows(spark: SparkSession, table: tables.Table, closed: tables.Table, watermark: str) -> None:
+    done = _window_totals(spark, table).where(F.col("window_end") <= F.lit(watermark).cast("timestamp"))
+    if tables.exists(spark, closed):
+        done = done.join(tables.read(spark, closed).select("window_start"), "window_start", "left_anti")
+    tables.append(done, closed, create_schema=done.schema)
+
+
+def read_closed_windows(spark: SparkSession, closed: tables.Table) -> DataFrame:
+    return tables.read(spark, closed)
+
+
+def read_window_counts(spark: SparkSession, table: tables.Table, closed: tables.Table | None = None) -> DataFrame:
+    """Every window counted so far: the closed ones, and the open ones as they stand."""
+    totals = _window_totals(spark, table)
+    if closed is None or not tables.exists(spark, closed):
+        return totals
+    done = tables.read(spark, closed)
+    return done.unionByName(totals.join(done.select("window_start"), "window_start", "left_anti"))
+
+
 # Word counts --------------------------------------------------------------------------------
 
 

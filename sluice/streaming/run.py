@@ -6,19 +6,28 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sluice.sinks import tables
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> None:
-    """Run until everything available at start is processed, then stop. Progress lives in
+def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> StreamingQuery:
+    """Run until everything available at start is processed, then stop; returns the finished
+    query (its last progress holds the event-time watermark). Progress lives in
     ``checkpoint``, so the next run resumes after the last committed batch."""
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     query = w.start(path) if path else w.start()
     query.awaitTermination()
     if query.exception():
         raise query.exception()
+    return query
+
+
+def watermark_of(query: StreamingQuery) -> str | None:
+    """The event-time watermark reached by a finished query, as ISO text, if any."""
+    progress = query.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    return None if mark in (None, "1970-01-01T00:00:00.000Z") else mark
 
 
 def to_files(stream: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None) -> None:

@@ -61,14 +61,35 @@ def test_dedup_and_window_counts_equal_batch(spark, tmp_path):
     want = sorted(tuple(r)[:-1] for r in messages.first_deliveries(df).select(*jobs.DEDUP_FIELDS, "deliveries").collect())
     assert got == want
     counts = tables.new_table(spark, "s_windows")
-    land_in_two_runs(spark, tmp_path / "b", df, ["received_at"], lambda s, c: jobs.run_window_counts(s, counts, c))
-    got = sorted(tuple(r) for r in jobs.read_window_counts(spark, counts).collect())
+    closed = tables.new_table(spark, "s_closed")
+    land_in_two_runs(
+        spark, tmp_path / "b", df, ["received_at"], lambda s, c: jobs.run_window_counts(s, counts, c, closed=closed)
+    )
+    got = sorted(tuple(r) for r in jobs.read_window_counts(spark, counts, closed).collect())
     want = sorted(
         tuple(r) for r in messages.tumbling_counts(df, 20).select("window_start", "window_end", "messages", "distinct_messages").collect()
     )
     assert got == want
 
 
+def test_closed_windows_are_emitted_once_and_final(spark, tmp_path):
+    df = spark.createDataFrame(message_rows(), MSG_SCHEMA)
+    counts = tables.new_table(spark, "s_windows_short")
+    closed = tables.new_table(spark, "s_closed_short")
+    land_in_two_runs(
+        spark,
+        tmp_path,
+        df,
+        ["received_at"],
+        lambda s, c: jobs.run_window_counts(s, counts, c, delay="2 minutes", closed=closed),
+    )
+    done = jobs.read_closed_windows(spark, closed).collect()
+    assert done and len({r.window_start for r in done}) == len(done)
+    final = {r.window_start: tuple(r) for r in jobs.read_window_counts(spark, counts, closed).collect()}
+    assert all(final[r.window_start] == tuple(r) for r in done)
+    assert max(r.window_end for r in done) <= max(final)
+
+
 def test_word_counts_and_cells_equal_batch(spark, tmp_path):
     lines = spark.createDataFrame(
         [("f", i, line) for i, line in enumerate(["a b a", "", "B b", "é, é", " \t", "a"] * 5)],
