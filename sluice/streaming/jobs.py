@@ -221,12 +221,20 @@ def read_word_counts(spark: SparkSession, table: tables.Table) -> DataFrame:
 DEDUP_FIELDS = ["msg_id", "publish_ts", "received_at", "payload", "source", "attempt"]
 
 
-def run_dedup(stream: DataFrame, table: tables.Table, checkpoint: str, delay: str = "4 hours") -> None:
+def run_dedup(
+    stream: DataFrame,
+    table: tables.Table,
+    checkpoint: str,
+    delay: str = "4 hours",
+    passed: tables.Table | None = None,
+) -> None:
     """Keep, per message, its first row received (smallest attempt on a tie).
 
     A streaming aggregation keyed by ``(msg_id, publish_ts)`` holds the first delivery in
     Spark's state store until the watermark on ``publish_ts`` passes; each batch writes the
-    messages it saw. A copy arriving after its state expired is dropped as late.
+    messages it saw to ``table``. A copy arriving after its state expired is dropped as late.
+    With ``passed``, messages the watermark has passed are appended to that table once, after
+    the run: no later copy can change them.
     """
     first = (
         stream.withWatermark("publish_ts", delay)
@@ -238,10 +246,19 @@ def run_dedup(stream: DataFrame, table: tables.Table, checkpoint: str, delay: st
         )
         .select("msg_id", "publish_ts", "f.received_at", "f.payload", "f.source", "f.attempt")
     )
-    run_available(first.writeStream.outputMode("update").foreachBatch(batch_partition_writer(table)), checkpoint)
+    query = run_available(
+        first.writeStream.outputMode("update").foreachBatch(batch_partition_writer(table)), checkpoint
+    )
+    mark = watermark_of(query)
+    spark = stream.sparkSession
+    if passed is not None and mark is not None and tables.exists(spark, table):
+        done = _first_rows(spark, table).where(F.col("publish_ts") <= F.lit(mark).cast("timestamp"))
+        if tables.exists(spark, passed):
+            done = done.join(tables.read(spark, passed).select("msg_id"), "msg_id", "left_anti")
+        tables.append(done, passed, create_schema=done.schema)
 
 
-def read_dedup(spark: SparkSession, table: tables.Table) -> DataFrame:
+def _first_rows(spark: SparkSession, table: tables.Table) -> DataFrame:
     rows = tables.read(spark, table)
     fields = [c for c in DEDUP_FIELDS if c != "msg_id"]
     return rows.groupBy("msg_id").agg(
@@ -249,6 +266,15 @@ def read_dedup(spark: SparkSession, table: tables.Table) -> DataFrame:
     ).select("msg_id", *[F.col(f"m.{c}").alias(c) for c in fields])
 
 
+def read_dedup(spark: SparkSession, table: tables.Table, passed: tables.Table | None = None) -> DataFrame:
+    """One row per message id: those already passed, and the rest as they stand."""
+    current = _first_rows(spark, table)
+    if passed is None or not tables.exists(spark, passed):
+        return current
+    done = tables.read(spark, passed)
+    return done.unionByName(current.join(done.select("msg_id"), "msg_id", "left_anti"))
+
+
 # Lookup enrichment ----------------------------------------------------------------------------
 
 

@@ -56,10 +56,16 @@ def message_rows():
 def test_dedup_and_window_counts_equal_batch(spark, tmp_path):
     df = spark.createDataFrame(message_rows(), MSG_SCHEMA)
     dedup = tables.new_table(spark, "s_dedup")
-    land_in_two_runs(spark, tmp_path / "a", df, ["received_at"], lambda s, c: jobs.run_dedup(s, dedup, c))
-    got = sorted(tuple(r) for r in jobs.read_dedup(spark, dedup).collect())
+    passed = tables.new_table(spark, "s_passed")
+    land_in_two_runs(
+        spark, tmp_path / "a", df, ["received_at"], lambda s, c: jobs.run_dedup(s, dedup, c, delay="1 minute", passed=passed)
+    )
+    once = [r.msg_id for r in tables.read(spark, passed).collect()]
+    assert once and len(once) == len(set(once))
+    got = sorted(tuple(r) for r in jobs.read_dedup(spark, dedup, passed).collect())
     want = sorted(tuple(r)[:-1] for r in messages.first_deliveries(df).select(*jobs.DEDUP_FIELDS, "deliveries").collect())
-    assert got == want
+    # message 999 lands two hours after publishing, far behind the one-minute watermark
+    assert got == [w for w in want if w[0] != 999]
     counts = tables.new_table(spark, "s_windows")
     closed = tables.new_table(spark, "s_closed")
     land_in_two_runs(
