@@ -28,11 +28,12 @@ def append_window_partition(
     df: DataFrame, table: tables.Table, ts: str, window_seconds: int, table_label: str
 ) -> None:
     """Route every row to the UTC day of its window's last instant, with its
-    ``<table>$yyyyMMdd`` partition id. Rows are clustered by day before writing so each day
-    is written by few tasks."""
+    ``<table>$yyyyMMdd`` partition id. Rows are rebalanced by day before writing: each day is
+    written by few tasks, and adaptive execution splits a day holding a large share of the
+    rows over several tasks instead of one."""
     day = window_day(ts, window_seconds)
     rows = df.withColumn("partition_id", partition_id(table_label, day)).withColumn("day", day)
-    tables.append(rows.repartition("day"), table, create_schema=rows.schema, partition_by=["day"])
+    tables.append(rows.hint("rebalance", "day"), table, create_schema=rows.schema, partition_by=["day"])
 
 
 def append_ingestion_partition(

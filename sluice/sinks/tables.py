@@ -144,7 +144,9 @@ def write_partitioned(df: DataFrame, location: str, partition_by: list[str], rep
     """Write Parquet files under ``location`` partitioned by ``partition_by`` without catalog
     partition bookkeeping, for tables with very many partitions. ``replace`` rewrites exactly
     the partitions present in ``df`` (a replayed write replaces its own partitions); otherwise
-    rows are appended."""
+    rows are appended. Rows are hash-partitioned by the partition columns first, so each
+    partition is written by one task: meant for partitions of similar size, such as one
+    complete snapshot per tick (use ``append`` with a rebalance for skewed partitions)."""
     writer = df.repartition(*partition_by).write.partitionBy(*partition_by)
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
