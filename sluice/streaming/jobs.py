@@ -445,3 +445,56 @@ def read_snapshots(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema("key string, value string, snapshot_ts timestamp").parquet(location).select(
         "snapshot_ts", "key", "value"
     )
+
+
+def run_enrich_aligned_join(
+    messages: DataFrame,
+    snapshots: DataFrame,
+    path: str,
+    checkpoint: str,
+    window_s: int = 20,
+    snapshot_s: int = 10,
+    delay: str = "4 hours",
+) -> None:
+    """Window-aligned enrichment as a stream-stream join of messages with a stream of lookup
+    snapshots (``snapshot_ts, key, value``, as ``run_periodic_snapshots`` writes them).
+
+    A message in window ``[E - M, E)`` sees the snapshot taken at ``E - S``, the last one of
+    its window, so only those snapshots are kept and both streams are joined on
+    ``(key, window)``. Both sides carry a watermark; a message without a match is written with
+    a null value once both watermarks pass its window, and state older than the watermark is
+    dropped. ``window_s`` must be a multiple of ``snapshot_s``.
+    """
+    if window_s % snapshot_s:
+        raise ValueError("the message window must be a multiple of the snapshot interval")
+    size = f"{window_s} seconds"
+    last_of_window = F.pmod(F.unix_micros("snapshot_ts") + F.lit(snapshot_s * 1_000_000), F.lit(window_s * 1_000_000)) == 0
+    side = (
+        snapshots.withWatermark("snapshot_ts", delay)
+        .where(last_of_window)
+        .select(
+            F.col("key").alias("s_key"),
+            F.col("value").alias("s_value"),
+            F.col("snapshot_ts").alias("s_snapshot_ts"),
+            F.window("snapshot_ts", size).alias("s_window"),
+        )
+    )
+    main = messages.withWatermark("publish_ts", delay).select(
+        "msg_id", "attempt", "received_at", "payload", "publish_ts", F.window("publish_ts", size).alias("m_window")
+    )
+    joined = main.join(
+        side,
+        (F.col("payload") == F.col("s_key")) & (F.col("m_window") == F.col("s_window")),
+        "leftOuter",
+    )
+    out = joined.select(
+        "msg_id",
+        "attempt",
+        "received_at",
+        "payload",
+        F.col("m_window.start").alias("window_start"),
+        (F.col("m_window.end") - F.expr(f"INTERVAL {snapshot_s} SECONDS")).alias("snapshot_ts"),
+        F.col("s_value").alias("value"),
+        lookup.enriched_text(F.col("payload"), F.col("s_value")).alias("enriched"),
+    )
+    to_files(out, path, checkpoint)

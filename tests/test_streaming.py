@@ -164,3 +164,25 @@ def test_periodic_snapshots_resume_at_the_next_tick(spark, tmp_path):
     for t, snap in got.items():
         want = {r.key: r.value for r in lookup.unique_key_value(lookup.state_at(changes, F.lit(t)), "event_id", "event_ts").collect()}
         assert snap == want
+
+
+def test_aligned_join_stream_sees_the_last_snapshot_of_each_window(spark, tmp_path):
+    snaps = tmp_path / "snaps"
+    msgs = tmp_path / "msgs"
+    rows = [(0, "a", "a0"), (0, "b", "b0"), (10, "a", "a1"), (20, "a", "a2"), (30, "a", "a3"), (30, "b", "b3"),
+            (110, "z", "late-marker")]
+    spark.createDataFrame([(at(s), k, v) for s, k, v in rows], "snapshot_ts timestamp, key string, value string").write.parquet(str(snaps))
+    m = [(1, 3, "a"), (2, 7, "b"), (3, 19, "a"), (4, 20, "a"), (5, 25, "b"), (6, 100, "z")]
+    spark.createDataFrame(
+        [(i, at(s), at(s), p, None, 1) for i, s, p in m], MSG_SCHEMA
+    ).write.parquet(str(msgs))
+    out = str(tmp_path / "out")
+    jobs.run_enrich_aligned_join(
+        file_stream(spark, str(msgs), MSG_SCHEMA),
+        file_stream(spark, str(snaps), "snapshot_ts timestamp, key string, value string"),
+        out,
+        str(tmp_path / "checkpoint"),
+        delay="0 seconds",
+    )
+    got = {r.msg_id: r.value for r in spark.read.parquet(out).collect()}
+    assert {k: got[k] for k in (1, 2, 3, 4, 5)} == {1: "a1", 2: None, 3: "a1", 4: "a3", 5: "b3"}
