@@ -51,7 +51,7 @@ def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> Data
     the file's modification time. Meant for many small files such as CSV drops, where line
     numbers matter for quarantine reports.
     """
-    raw = spark.read.option("wholetext", "true").text(_paths(paths))
+    raw = spark.read.text(_paths(paths), wholetext=True)
     return raw.select(
         F.col("_metadata.file_path").alias("file_uri"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
