@@ -218,7 +218,8 @@ def periodic_lookup_snapshots(
     tick_end)``, written under one ``snapshot_ts`` partition per tick and read back.
 
     Each version of each key is expanded to the ticks inside its validity interval, so the
-    work is proportional to the output and independent of how keys are distributed.
+    work is proportional to the output and independent of how keys are distributed. A key's
+    versions never overlap, so every snapshot holds each key at most once by construction.
     """
     versions = lookup.version_history(_changes(spark, base_dir))
     start = F.lit(tick_start).cast("timestamp")

@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.text import words
-from sluice.functions.time import aligned_snapshot, window_start
+from sluice.functions.time import aligned_snapshot, partition_id, window_start
 from sluice.operators import cells, csvdrops, lookup, stations
 from sluice.plans.messages import message_cells, stamped_rows
 from sluice.sinks import tables
-from sluice.functions.time import partition_id
 from sluice.sinks.partitioned import window_day
 from sluice.streaming.run import batch_partition_writer, replace_batch, run_available, to_files, watermark_of
 
