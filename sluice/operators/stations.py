@@ -156,3 +156,43 @@ def hourly_status(feed: DataFrame) -> DataFrame:
         F.avg(_number(F.col("element"), "$.bikes")).alias("mean_bikes"),
         F.avg(_number(F.col("element"), "$.docks")).alias("mean_docks"),
     )
+
+
+def unchanged_bikes_per_day(feed: DataFrame) -> DataFrame:
+    """Per station and UTC day: reports carrying a bikes count, and how many repeat the
+    station's previous count (a run of repeats hints at a stale sensor).
+
+    Reports are ordered per station by ``(fetched_at, feed_id, position)``. The comparison
+    with the previous report runs in windows per station and hour, so a station present in
+    every document is split by hour; the first report of an hour is compared with the last
+    report of the station's previous hour, taken from a per-hour summary (one row per station
+    and hour).
+    """
+    from pyspark.sql import Window
+
+    from sluice.functions.time import window_start
+
+    objs = station_objects(feed).where(F.col("station_id").isNotNull())
+    reports = objs.select(
+        "station_id",
+        "feed_id",
+        "fetched_at",
+        "position",
+        _number(F.col("element"), "$.bikes").alias("bikes"),
+        window_start("fetched_at", 3600).alias("hour"),
+    ).where(F.col("bikes").isNotNull())
+    order = F.struct("fetched_at", "feed_id", "position")
+    in_hour = Window.partitionBy("station_id", "hour").orderBy("fetched_at", "feed_id", "position")
+    with_prev = reports.withColumn("prev", F.lag("bikes").over(in_hour))
+    last_per_hour = reports.groupBy("station_id", "hour").agg(F.max_by("bikes", order).alias("last"))
+    hours = Window.partitionBy("station_id").orderBy("hour")
+    carried = last_per_hour.select(
+        "station_id", "hour", F.lag("last").over(hours).alias("carried")
+    )
+    compared = with_prev.join(carried, ["station_id", "hour"], "left").withColumn(
+        "prev", F.coalesce("prev", "carried")
+    )
+    return compared.groupBy("station_id", F.to_date("fetched_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count_if(F.col("bikes") == F.col("prev")).alias("unchanged"),
+    ).withColumn("unchanged_share", F.try_divide(F.col("unchanged"), F.col("reports")))

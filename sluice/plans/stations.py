@@ -75,3 +75,8 @@ SELECT feed_id, strftime(fetched_at, '%Y-%m-%dT%H:%M:%S.%fZ') AS fetched_text FR
 def station_hourly_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per station and hour: reports, share reporting ok, mean bikes and docks."""
     return stations.hourly_status(_feed(spark, base_dir))
+
+
+def station_unchanged_bikes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and day: reports with a bikes count and how many repeat the previous one."""
+    return stations.unchanged_bikes_per_day(_feed(spark, base_dir))

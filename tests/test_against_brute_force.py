@@ -195,3 +195,24 @@ def test_station_hourly_status_matches_python(spark, base):
         for name in ("bikes", "docks"):
             v = getattr(r, f"mean_{name}")
             assert (v is None) if not g[name] else math.isclose(v, sum(g[name]) / len(g[name]))
+
+
+def test_station_unchanged_bikes_matches_python(spark, base):
+    reports = {}
+    for fid, fetched, st in _stations(duck(base)):
+        for pos, el in enumerate(st):
+            if isinstance(el, dict) and isinstance(el.get("id"), str):
+                b = _as_number(el.get("bikes"))
+                if b is not None:
+                    reports.setdefault(el["id"], []).append(((fetched, fid, pos), b))
+    want = {}
+    for sid, rs in reports.items():
+        rs.sort()
+        prev = None
+        for (fetched, _, _), b in rs:
+            key = (sid, fetched.date())
+            n, same = want.get(key, (0, 0))
+            want[key] = (n + 1, same + (1 if prev is not None and prev == b else 0))
+            prev = b
+    got = {(r.station_id, r.day): (r.reports, r.unchanged) for r in stations.station_unchanged_bikes(spark, base).collect()}
+    assert got == want
