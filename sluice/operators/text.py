@@ -67,3 +67,19 @@ def approx_distinct_words(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.select(F.explode(words(line)).alias("word")).agg(
         distinct_estimate("word").alias("distinct_words")
     )
+
+
+def observe_line_metrics(lines: DataFrame, observation, line: str = "line") -> DataFrame:
+    """Attach side metrics to a pass over lines: count, blank lines and the length
+    distribution (sum, min, max), filled in by whichever action runs the plan, so a copy or a
+    load reports them without a second scan. ``observation`` is a
+    ``pyspark.sql.Observation``; read ``observation.get`` after the action."""
+    n = code_points(line)
+    return lines.observe(
+        observation,
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(is_blank(line)).alias("blank_lines"),
+        F.sum(n).alias("total_length"),
+        F.min(n).alias("min_length"),
+        F.max(n).alias("max_length"),
+    )

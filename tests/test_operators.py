@@ -225,3 +225,15 @@ def test_flat_map_rows_emits_zero_or_more_rows(spark):
     df = spark.createDataFrame([(0,), (2,), (3,)], "n long")
     out = flat_map_rows(df, lambda row: [{"n": row["n"], "i": i} for i in range(row["n"])], "n long, i long")
     assert sorted((r.n, r.i) for r in out.collect()) == [(2, 0), (2, 1), (3, 0), (3, 1), (3, 2)]
+
+
+def test_line_metrics_are_observed_during_a_write(spark):
+    from pyspark.sql import Observation
+
+    from sluice.session import fresh_location
+
+    lines = spark.createDataFrame([("It's a cat, a CAT",), ("",), (" \t",), ("été 42 a",)], "line string")
+    obs = Observation("lines_test")
+    text.observe_line_metrics(lines, obs).write.text(fresh_location(spark, "observed"))
+    m = obs.get
+    assert (m["lines"], m["blank_lines"], m["total_length"], m["min_length"], m["max_length"]) == (4, 2, 27, 0, 17)
