@@ -23,7 +23,7 @@ def array_at(doc: Column, path: str) -> Column:
 
 def object_at(doc: Column, path: str) -> Column:
     """True when the value at ``path`` is a JSON object."""
-    return F.schema_of_variant(F.variant_get(doc, path, "variant")).startswith("OBJECT")
+    return F.schema_of_variant(F.try_variant_get(doc, path, "variant")).startswith("OBJECT")
 
 
 def value_text(value: Column) -> Column:
