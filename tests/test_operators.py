@@ -237,3 +237,11 @@ def test_line_metrics_are_observed_during_a_write(spark):
     text.observe_line_metrics(lines, obs).write.text(fresh_location(spark, "observed"))
     m = obs.get
     assert (m["lines"], m["blank_lines"], m["total_length"], m["min_length"], m["max_length"]) == (4, 2, 27, 0, 17)
+
+
+def test_key_value_projection_fails_on_a_null_key(spark):
+    rows = spark.createDataFrame([(None, "x"), ("2", "y")], "k string, v string")
+    with pytest.raises(Exception):
+        lookup.unique_key_value(rows, "k", "v").collect()
+    ok = spark.createDataFrame([(1, None), (2, "y")], "k long, v string")
+    assert sorted((r.key, r.value) for r in lookup.unique_key_value(ok, "k", "v").collect()) == [("1", None), ("2", "y")]

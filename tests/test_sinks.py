@@ -236,3 +236,12 @@ def test_text_copy_keeps_every_line_as_is(spark):
     tables.write_text(df, out, "line")
     back = [r.value for r in read_text_lines(spark, out, line_sep="\n").collect()]
     assert sorted(back) == sorted(lines)
+
+
+def test_overwrite_rejects_rows_for_unlisted_days(spark):
+    t = tables.new_table(spark, "days_guard")
+    rows = _plays(spark, [P1]).withColumn("file_uri", F.lit("x")).withColumn("day", F.to_date("dateTime"))
+    tables.append(rows, t, create_schema=loads.PLAY_TABLE_SCHEMA, partition_by=["day"])
+    with pytest.raises(ValueError):
+        tables.overwrite_days(rows, t, [dt.date(2018, 11, 26)])
+    assert tables.read(spark, t).count() == 1
