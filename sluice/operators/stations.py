@@ -196,3 +196,65 @@ def unchanged_bikes_per_day(feed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("reports"),
         F.count_if(F.col("bikes") == F.col("prev")).alias("unchanged"),
     ).withColumn("unchanged_share", F.try_divide(F.col("unchanged"), F.col("reports")))
+
+
+def longest_unchanged_run(feed: DataFrame) -> DataFrame:
+    """Per station: the longest run of consecutive reports repeating the previous bikes count.
+
+    Runs are measured inside each (station, hour) first: leading and trailing runs, the best
+    inner run and whether the whole hour repeats. The hours of a station (one small row each)
+    are then folded in time order, joining a trailing run with the next hour's leading run.
+    No step holds more than one station-hour of reports or one station's hourly summaries.
+    """
+    from pyspark.sql import Window
+
+    from sluice.functions.time import window_start
+
+    objs = station_objects(feed).where(F.col("station_id").isNotNull())
+    reports = objs.select(
+        "station_id",
+        "feed_id",
+        "fetched_at",
+        "position",
+        _number(F.col("element"), "$.bikes").alias("bikes"),
+        window_start("fetched_at", 3600).alias("hour"),
+    ).where(F.col("bikes").isNotNull())
+    order = F.struct("fetched_at", "feed_id", "position")
+    in_hour = Window.partitionBy("station_id", "hour").orderBy("fetched_at", "feed_id", "position")
+    last_per_hour = reports.groupBy("station_id", "hour").agg(F.max_by("bikes", order).alias("last"))
+    carried = last_per_hour.select(
+        "station_id", "hour", F.lag("last").over(Window.partitionBy("station_id").orderBy("hour")).alias("carried")
+    )
+    flagged = (
+        reports.withColumn("prev", F.lag("bikes").over(in_hour))
+        .join(carried, ["station_id", "hour"], "left")
+        .withColumn("same", F.coalesce(F.col("bikes") == F.coalesce("prev", "carried"), F.lit(False)))
+        .withColumn("i", F.row_number().over(in_hour))
+        .withColumn("breaks", F.sum(F.when(F.col("same"), 0).otherwise(1)).over(in_hour))
+    )
+    runs = flagged.where(F.col("same")).groupBy("station_id", "hour", "breaks").agg(F.count(F.lit(1)).alias("run"))
+    sizes = flagged.groupBy("station_id", "hour").agg(
+        F.count(F.lit(1)).alias("n"), F.max("breaks").alias("last_break")
+    )
+    per_hour = (
+        sizes.join(runs, ["station_id", "hour"], "left")
+        .groupBy("station_id", "hour", "n", "last_break")
+        .agg(
+            F.coalesce(F.max("run"), F.lit(0)).alias("best"),
+            F.coalesce(F.max(F.when(F.col("breaks") == 0, F.col("run"))), F.lit(0)).alias("lead"),
+            F.coalesce(F.max(F.when(F.col("breaks") == F.col("last_break"), F.col("run"))), F.lit(0)).alias("trail"),
+        )
+    )
+    hours = per_hour.groupBy("station_id").agg(
+        F.array_sort(F.collect_list(F.struct("hour", "n", "lead", "trail", "best"))).alias("hours")
+    )
+    zero = F.struct(F.lit(0).cast("long").alias("cur"), F.lit(0).cast("long").alias("best"))
+
+    def step(acc, h):
+        whole = h["lead"] == h["n"]
+        joined = acc["cur"] + h["lead"]
+        cur = F.when(whole, acc["cur"] + h["n"]).otherwise(h["trail"])
+        best = F.greatest(acc["best"], joined, h["best"], cur)
+        return F.struct(cur.cast("long").alias("cur"), best.cast("long").alias("best"))
+
+    return hours.select("station_id", F.aggregate("hours", zero, step)["best"].alias("longest_run"))

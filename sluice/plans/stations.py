@@ -80,3 +80,8 @@ def station_hourly_status(spark: SparkSession, base_dir: str) -> DataFrame:
 def station_unchanged_bikes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per station and day: reports with a bikes count and how many repeat the previous one."""
     return stations.unchanged_bikes_per_day(_feed(spark, base_dir))
+
+
+def station_longest_unchanged_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station: the longest run of consecutive reports repeating the bikes count."""
+    return stations.longest_unchanged_run(_feed(spark, base_dir))

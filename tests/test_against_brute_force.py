@@ -216,3 +216,23 @@ def test_station_unchanged_bikes_matches_python(spark, base):
             prev = b
     got = {(r.station_id, r.day): (r.reports, r.unchanged) for r in stations.station_unchanged_bikes(spark, base).collect()}
     assert got == want
+
+
+def test_station_longest_unchanged_run_matches_python(spark, base):
+    reports = {}
+    for fid, fetched, st in _stations(duck(base)):
+        for pos, el in enumerate(st):
+            if isinstance(el, dict) and isinstance(el.get("id"), str):
+                b = _as_number(el.get("bikes"))
+                if b is not None:
+                    reports.setdefault(el["id"], []).append(((fetched, fid, pos), b))
+    want = {}
+    for sid, rs in reports.items():
+        rs.sort()
+        best = cur = 0
+        for i, (_, b) in enumerate(rs):
+            cur = cur + 1 if i and rs[i - 1][1] == b else 0
+            best = max(best, cur)
+        want[sid] = best
+    got = {r.station_id: r.longest_run for r in stations.station_longest_unchanged_run(spark, base).collect()}
+    assert got == want
