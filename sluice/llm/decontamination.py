@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.shingles import mix, word_hashes
-from sluice.llm.staging import staged
+from sluice.llm.staging import staged, without
 from sluice.sources.tables import read_table
 
 #: 1: the word counts; 0: any word may stand there.
@@ -187,4 +187,4 @@ def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents that hold no benchmark item."""
     found = leaks(docs, read_table(spark, base_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, staged(found, "leaks"), ["doc_id"]).select(*docs.columns)

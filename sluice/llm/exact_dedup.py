@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.staging import shuffle_width, staged
+from sluice.llm.staging import shuffle_width, staged, without
 from sluice.sources.tables import read_table
 
 BLOCK_BYTES = 4096
@@ -103,22 +103,23 @@ def _long_bytes(column: str) -> F.Column:
 
 
 def text_names(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: ``doc_id``, ``text_sha256`` of the normalised text, and the text's
-    identity, ``level`` and ``name``."""
+    """One row per document: ``doc_id``, ``text_sha256`` and ``text_hash`` of the normalised text,
+    the text's identity, ``level`` and ``name``, and ``copies``, how often the row comes."""
     body = docs.select(F.col(doc_id).alias("doc_id"), normalised(text).alias("t")).select(
-        "doc_id", F.sha2("t", 256).alias("text_sha256"), F.col("t").cast("binary").alias("t")
+        "doc_id", F.sha2("t", 256).alias("text_sha256"), F.xxhash64("t").alias("text_hash"), F.col("t").cast("binary").alias("t")
     )
     count = F.greatest(F.lit(1), F.ceil(F.octet_length("t") / BLOCK_BYTES)).cast("int")
     # Bytes, not characters, are cut: the place of a byte needs no walk through the text.
     blocks = body.select(
-        "doc_id", "text_sha256", "t", count.alias("blocks"), F.explode(F.sequence(F.lit(0), count - 1)).alias("k")
+        "doc_id", "text_sha256", "text_hash", "t", count.alias("blocks"), F.explode(F.sequence(F.lit(0), count - 1)).alias("k")
     ).select(
-        "doc_id", "text_sha256", "blocks", "k",
+        "doc_id", "text_sha256", "text_hash", "blocks", "k",
         F.expr(f"substring(t, k * {BLOCK_BYTES} + 1, {BLOCK_BYTES})").alias("value"),
     )
     named = name_values(blocks)
     levels = math.ceil(math.log2(named.agg(F.max("blocks")).first()[0] or 1))
-    key = ["doc_id", "text_sha256"]
+    key = ["doc_id", "text_sha256", "text_hash"]
+    copies = named.where("k = 0").groupBy(*key).agg(F.count("*").alias("copies"))
     done = named.where("blocks = 1").select(*key, F.lit(0).alias("level"), "name")
     for level in range(1, levels + 1):
         pairs = (
@@ -128,7 +129,8 @@ def text_names(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
         )
         named = name_values(pairs.select(*key, "blocks", "k", F.concat(_long_bytes("a"), _long_bytes("b")).alias("value")))
         done = done.union(named.where("blocks = 1").select(*key, F.lit(level).alias("level"), "name"))
-    return done.distinct()
+    same = [F.col(f"d.{c}").eqNullSafe(F.col(f"c.{c}")) for c in key]
+    return done.distinct().alias("d").join(copies.alias("c"), same).select("d.*", "copies")
 
 
 def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -140,18 +142,23 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
     return named.join(groups, ["level", "name"]).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256", "text_hash", "copies"
     )
 
 
 def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of equal texts of every document."""
-    return duplicate_groups(read_table(spark, base_dir, "documents"))
+    return duplicate_groups(read_table(spark, base_dir, "documents")).drop("text_hash")
 
 
 def stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The first document of each group of equal texts."""
-    kept = duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__sha"))
-    rows = docs.withColumn("__text", F.sha2(normalised(), 256))
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__sha"))
-    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "__text"]).select(*docs.columns)
+    """The first document of each group of equal texts, without repeats of its row."""
+    key = F.xxhash64(normalised()).alias("__text")
+    found = staged(duplicate_groups(docs), "duplicates")
+    gone = staged(found.where("NOT kept").select("doc_id", F.col("text_hash").alias("__text")), "gone")
+    kept = without(docs.withColumn("__text", key), gone, ["doc_id", "__text"])
+    repeated = staged(found.where("kept AND copies > 1").select("doc_id", F.col("text_hash").alias("__text")), "repeated")
+    if not repeated.isEmpty():
+        again = kept.join(repeated, ["doc_id", "__text"], "left_semi").dropDuplicates(["doc_id", "__text"])
+        kept = without(kept, repeated, ["doc_id", "__text"]).unionByName(again)
+    return kept.select(*docs.columns)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.components import components
 from sluice.llm.shingles import mix, shingle_hashes, shingle_sets, word_hashes
-from sluice.llm.staging import shuffle_width, staged
+from sluice.llm.staging import shuffle_width, staged, without
 from sluice.sources.tables import read_table
 
 WORDS = 5
@@ -152,27 +152,9 @@ def _possible(size: str, position: str, other_size: str, other_position: str) ->
     )
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole sets are similar."""
-    t, u = THRESHOLD
-
-    @F.udf("boolean", useArrow=True)
-    def similar(one, other):
-        one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-        common = len(np.intersect1d(one, other, assume_unique=True))
-        return u * common >= t * (len(one) + len(other) - common)
-
-    return (
-        pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("one")), "a")
-        .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("other")), "b")
-        .where(similar("one", "other"))
-        .select("a", "b")
-    )
-
-
 def _whole_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """``set_id`` and ``shingles`` of the sets in ``members`` (``set_id``, ``doc_id`` of one
-    document that has it)."""
+    """``set_id`` and ``shingles`` of the documents in ``members`` (``doc_id``). Some others, that
+    share a bit of the table with one of these, may come along."""
     at = F.expr(f"xxhash64(doc_id) & {(1 << _FILTER_BITS) - 1}")
     bits = (
         members.groupBy(F.shiftright(at, 6).alias("word"))
@@ -195,8 +177,29 @@ def _whole_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
                 }
             )
 
-    built = docs.select(at.alias("place"), "text").mapInArrow(build, "set_id bigint, shingles binary")
-    return staged(built.join(members.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
+    return staged(docs.select(at.alias("place"), "text").mapInArrow(build, "set_id bigint, shingles binary"), "sets")
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of set ids whose whole sets are similar. Each set is built anew from
+    one document that has it, so only sets in doubt are ever written."""
+    t, u = THRESHOLD
+
+    @F.udf("boolean", useArrow=True)
+    def similar(one, other):
+        one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
+        common = len(np.intersect1d(one, other, assume_unique=True))
+        return u * common >= t * (len(one) + len(other) - common)
+
+    listed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    whole = _whole_sets(docs, sets.join(listed, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
+    return (
+        pairs.join(whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("one")), "a")
+        .join(whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("other")), "b")
+        .where(similar("one", "other"))
+        .select("a", "b")
+        .distinct()
+    )
 
 
 def _leader_pairs(entries: DataFrame) -> DataFrame:
@@ -261,14 +264,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = staged(_document_sets(docs), "document-sets")
     entries = _entries(sets)
     first = staged(_leader_pairs(entries), "leader-pairs")
-    # Every set that is in a list with others may be needed; each is taken from one document.
-    wanted = entries.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high")
-    listed = entries.join(wanted, "shingle", "left_semi").select("set_id").distinct()
-    members = sets.join(listed, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    whole = _whole_sets(docs, staged(members, "members"))
-    links = staged(_similar(first, whole), "similar")
-    rest = staged(_open_pairs(entries, components(links)), "open-pairs").join(first, ["a", "b"], "left_anti")
-    found = components(links.union(_similar(rest, whole))).withColumnRenamed("id", "set_id")
+    links = staged(_similar(first, docs, sets), "similar")
+    rest = _open_pairs(entries, components(links)).join(first, ["a", "b"], "left_anti")
+    more = _similar(staged(rest, "open-pairs"), docs, sets)
+    found = components(links.union(more)).withColumnRenamed("id", "set_id")
     joined = sets.select("doc_id", "size", "set_id").join(found, "set_id", "left")
     joined = staged(joined.withColumn("component", F.coalesce("component", "set_id")), "joined")
     smallest = joined.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -286,4 +285,4 @@ def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each component: the one with the smallest ``doc_id``."""
     gone = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, staged(gone, "gone"), ["doc_id"]).select(*docs.columns)

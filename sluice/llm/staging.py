@@ -49,3 +49,17 @@ def with_positions(df: DataFrame, order: list[str], name: str) -> DataFrame:
         .withColumn("position", F.col("__row") + F.col("__shift"))
         .drop("__part", "__row", "__shift")
     )
+
+
+#: Most rows that ``without`` sends to every executor; their keys are a few long integers.
+SENT_ROWS = 1_000_000
+
+
+def without(df: DataFrame, gone: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``df`` whose ``keys`` are not in ``gone``, a staged table of few columns.
+
+    Up to ``SENT_ROWS`` keys go to the rows, so that wide rows needn't be shuffled; beyond that
+    both sides are joined by shuffle.
+    """
+    few = gone.count() <= SENT_ROWS
+    return df.join(F.broadcast(gone) if few else gone.hint("merge"), keys, "left_anti")
