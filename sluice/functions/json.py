@@ -7,13 +7,30 @@ listed with the ``variant_explode`` table function.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Stands after the document while it is parsed.
+_END = '"end of the document"'
+
+
 def parse(body: str | Column) -> Column:
+    """The document, or null when the text is not exactly one JSON value.
+
+    The parser alone would ignore whatever follows the first value, so the text is parsed as the
+    first of two elements: with anything after the document there would be more, or none. The
+    session decides on repeated member names (``allow_repeated_names``).
+    """
     c = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(c)
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit(f"\n,{_END}]"))), "$", "array<variant>")
+    whole = (F.size(pair) == 2) & (F.get(pair, F.lit(1)).cast("string") == _END.strip('"'))
+    return F.when(whole, F.get(pair, F.lit(0)))
+
+
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let objects repeat a member name, the last one counting, instead of rejecting them."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def array_at(doc: Column, path: str) -> Column:

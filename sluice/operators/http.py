@@ -2,8 +2,8 @@
 
 Each partition opens one transport and issues one GET per row with a timeout; the reply body
 becomes ``message``. Transport failures give ``message = 'Error'`` and the error text, and a
-reply of any status keeps its body. Calls run in ``mapInPandas`` batches so Arrow carries rows
-between the JVM and Python; the transport is injectable so that jobs can be run against a
+reply of any status keeps its body. Calls run in Arrow batches whose other columns pass through
+untouched; the transport is injectable so that jobs can be run against a
 recorded service.
 """
 
@@ -15,7 +15,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from typing import Protocol
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,10 +53,10 @@ class RecordedTransport:
 
     def get(self, url: str, row: dict) -> tuple[int | None, str | None, str | None]:
         found = row.get("rec_found")
-        if found is None or pd.isna(found) or not bool(found):
+        if not found:
             return None, None, f"no reply recorded for {url}"
         status = row.get("rec_status")
-        if status is None or pd.isna(status):
+        if status is None:
             return None, None, row.get("rec_error") or "transport failed"
         return int(status), row.get("rec_body"), None
 
@@ -81,7 +81,7 @@ def fetch(
         + [REPLY_FIELDS]
     )
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from concurrent.futures import ThreadPoolExecutor
 
         transport = transport_factory()
@@ -91,16 +91,19 @@ def fetch(
             return (None, None, "no URL") if u is None else transport.get(u, row)
 
         pool = ThreadPoolExecutor(max_workers=max(1, concurrency))
-        for pdf in batches:
-            replies = list(pool.map(one, pdf.to_dict("records")))
-            out = pdf[passthrough].copy()
-            out["status"] = pd.array([r[0] for r in replies], dtype="Int32")
-            out["body"] = [r[1] for r in replies]
-            out["error"] = [r[2] for r in replies]
-            yield out
+        for batch in batches:
+            replies = list(pool.map(one, batch.to_pylist()))
+            kept = {n: batch.column(n) for n in batch.schema.names if n in passthrough}
+            status, body, error = zip(*replies, strict=True) if replies else ((), (), ())
+            kept |= {
+                "status": pa.array(status, pa.int32()),
+                "body": pa.array(body, pa.string()),
+                "error": pa.array(error, pa.string()),
+            }
+            yield pa.RecordBatch.from_pydict(kept)
         pool.shutdown()
 
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(run, schema)
 
 
 def to_message(fetched: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     """Adds ``doc`` (variant, null when the body is not one complete JSON value),
     ``stations`` (array of variants, null when missing) and ``reason`` (null for good rows,
     else ``malformed`` or ``missing_stations``)."""
+    J.allow_repeated_names(feed.sparkSession)
     parsed = feed.withColumn("doc", J.parse("body"))
     with_stations = parsed.withColumn("stations", J.array_at(F.col("doc"), STATIONS_PATH))
     reason = (

@@ -41,20 +41,28 @@ def _bare(path: F.Column) -> F.Column:
     return F.regexp_replace(path, r"^file:(//)?(?=/)", "")
 
 
+def _scanned() -> F.Column:
+    """The location of the file that a row was read from, as it is listed: Spark reports it
+    percent-encoded. ``url_decode`` would turn ``+`` into a space, so it is encoded first."""
+    return _bare(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))))
+
+
 def read_listed_files(
     spark: SparkSession, files: DataFrame, reader_schema: str = PLAY_RECORD_AVRO_SCHEMA
 ) -> DataFrame:
     """Rows of every listed Avro file, each with the ``file_uri`` it was listed under.
 
     Only the list of distinct paths reaches the driver (to plan one scan); rows are matched
-    back to their listing by an equi-join on the path.
+    back to their listing by an equi-join on the path. A row that matches no listing is an error.
     """
     listed = files.select("file_uri", "path").distinct()
     paths = [r.path for r in listed.select("path").distinct().collect()]
     if not paths:
         return spark.createDataFrame([], T.StructType(PLAY_TABLE_SCHEMA.fields[0:4]))
-    rows = read_avro(spark, paths, reader_schema).withColumn("__path", _bare(F.col("_metadata.file_path")))
-    return rows.join(listed.select("file_uri", _bare(F.col("path")).alias("__path")), "__path").drop("__path")
+    rows = read_avro(spark, paths, reader_schema).withColumn("__path", _scanned())
+    named = listed.select("file_uri", _bare(F.col("path")).alias("__path"))
+    unlisted = F.raise_error(F.concat(F.lit("rows from a file that is not listed: "), "__path")).cast("string")
+    return rows.join(named, "__path", "left").withColumn("file_uri", F.coalesce("file_uri", unlisted)).drop("__path")
 
 
 def append_listed_files(spark: SparkSession, files: DataFrame, table: tables.Table) -> None:

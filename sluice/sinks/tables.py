@@ -40,18 +40,28 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _has_files(spark: SparkSession, location: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def create(
     spark: SparkSession,
     table: Table,
     schema: T.StructType,
     partition_by: list[str] | None = None,
 ) -> None:
-    """Create the table (Parquet, at its location) when it does not exist."""
+    """Create the table (Parquet, at its location) when it does not exist. Partitions that are
+    at the location already, from before the catalog was lost, belong to it."""
+    if exists(spark, table):
+        return
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table.name} ({_ddl(schema)}) USING parquet{parts} "
         f"LOCATION '{table.location}'"
     )
+    if partition_by and _has_files(spark, table.location):
+        spark.catalog.recoverPartitions(table.name)
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -144,10 +154,10 @@ def write_partitioned(df: DataFrame, location: str, partition_by: list[str], rep
     """Write Parquet files under ``location`` partitioned by ``partition_by`` without catalog
     partition bookkeeping, for tables with very many partitions. ``replace`` rewrites exactly
     the partitions present in ``df`` (a replayed write replaces its own partitions); otherwise
-    rows are appended. Rows are hash-partitioned by the partition columns first, so each
-    partition is written by one task: meant for partitions of similar size, such as one
-    complete snapshot per tick (use ``append`` with a rebalance for skewed partitions)."""
-    writer = df.repartition(*partition_by).write.partitionBy(*partition_by)
+    rows are appended. Rows are gathered by the partition columns first, so small
+    partitions get one file and large ones are split over tasks: meant for tables such as one
+    complete snapshot per tick."""
+    writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

@@ -395,7 +395,8 @@ def run_periodic_snapshots(
 ) -> None:
     """On each tick of a deterministic rate stream, re-read the lookup and write its complete
     snapshot at that tick under the tick's ``snapshot_ts`` partition of ``location``; a
-    replayed tick overwrites its own partition and a restart resumes at the next tick.
+    replayed tick overwrites its own partition and a restart resumes at the next tick. No tick is
+    written before its time.
 
     A repeated or null key within a snapshot fails the tick. With ``ticks`` the job stops
     once the tick ``ticks - 1`` steps after ``start`` is written; a batch cut short by the stop
@@ -416,6 +417,10 @@ def run_periodic_snapshots(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         for (us,) in batch.select(F.unix_micros("timestamp")).collect():
+            if last_us is not None and us > last_us:
+                return
+            # Past ticks are made up for at once; a tick still to come waits for its time.
+            time.sleep(max(0.0, us / 1e6 - time.time()))
             tick = F.timestamp_micros(F.lit(us))
             state = lookup.state_at(changes_loader(), tick)
             snap = lookup.unique_key_value(state, "event_id", "event_ts")

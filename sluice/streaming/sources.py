@@ -8,6 +8,10 @@ from pyspark.sql import types as T
 
 from sluice.session import use_utc
 
+#: Far beyond the age of any file: by default a stream skips files a week older than the newest,
+#: and forgets which of them it has read.
+MAX_FILE_AGE = "36500d"
+
 
 def file_stream(
     spark: SparkSession,
@@ -18,9 +22,10 @@ def file_stream(
     **options: str,
 ) -> DataFrame:
     """New files of ``path`` as a stream, oldest first. A file is read once: a later file
-    with the same name is not read again."""
+    with the same name is not read again. That holds for files of any age, for which the
+    checkpoint remembers the path of every file read."""
     use_utc(spark)
-    reader = spark.readStream.format(fmt).schema(schema)
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     for k, v in options.items():

@@ -20,7 +20,7 @@ def _stations(con):
     out = []
     for feed_id, fetched_at, body in con.execute("SELECT feed_id, fetched_at, body FROM station_feed").fetchall():
         try:
-            doc = json.loads(body, object_pairs_hook=_no_repeats)
+            doc = json.loads(body)
         except ValueError:
             continue
         if isinstance(doc, dict) and isinstance(doc.get("data"), dict) and isinstance(doc["data"].get("stations"), list):
@@ -28,13 +28,6 @@ def _stations(con):
     return out
 
 
-def _no_repeats(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("repeated key")
-    return dict(pairs)
-
-
 def _same_value(text_value, value) -> bool:
     if value is None:
         return text_value is None

@@ -159,8 +159,7 @@ def test_periodic_snapshots_resume_at_the_next_tick(spark, tmp_path):
     got = {}
     for r in jobs.read_snapshots(spark, snaps).collect():
         got.setdefault(r.snapshot_ts, {})[r.key] = r.value
-    assert sorted(got)[:4] == [at(0), at(10), at(20), at(30)]
-    assert sorted(got) == [at(10 * i) for i in range(len(got))]
+    assert sorted(got) == [at(0), at(10), at(20), at(30)]
     for t, snap in got.items():
         want = {r.key: r.value for r in lookup.unique_key_value(lookup.state_at(changes, F.lit(t)), "event_id", "event_ts").collect()}
         assert snap == want
