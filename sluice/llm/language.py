@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.shingles import mix, text_bytes
+from sluice.llm.staging import bound_batches
 from sluice.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -81,6 +82,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Langua
     Each task adds up its own rows in one table per language; the tables are then added up by
     slices, so that what reaches the driver is one table, whatever the input's size.
     """
+    bound_batches(labelled.sparkSession)
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     slices, width = 64, BUCKETS // 64
 
@@ -144,6 +146,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Langua
 def predict(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score``, the probability of that language given the whole text."""
     spark = df.sparkSession
+    bound_batches(spark)
     names = [c for c in df.columns if c not in ("lang_pred", "score")]
     if not model.languages:
         return df.select(*names, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))

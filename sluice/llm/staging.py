@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.session import fresh_location
 
 
+#: Bytes of a batch that a Python worker gets at once. Texts are long, and a batch counted in rows
+#: alone would take several times the memory.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Bound the batches of rows sent to Python workers by their size."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared folder and read it back.
 
     This cuts the lineage at a copy that every executor can read: what follows may use the
     rows several times, and a lost executor neither recomputes nor changes them.
     """
+    bound_batches(df.sparkSession)
     location = fresh_location(df.sparkSession, name)
     df.write.parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
