@@ -159,7 +159,8 @@ def passage_classes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _shared_stretches(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``first`` and ``count`` of the stretches whose anchor several documents have."""
+    """``anchor``, ``doc_id`` and ``place`` (first passage and count) of the stretches whose anchor
+    several documents have."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,7 +201,7 @@ def _shared_stretches(docs: DataFrame) -> DataFrame:
         .repartitionByRange(shuffle_width(docs), "anchor", "doc_id")
         .sortWithinPartitions("anchor", "doc_id")
     )
-    return staged(ordered.mapInArrow(shared, kind).select("doc_id", "place"), "shared-stretches")
+    return staged(ordered.mapInArrow(shared, kind), "shared-stretches")
 
 
 def _cut_out(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -208,15 +209,15 @@ def _cut_out(docs: DataFrame, places: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, at in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for i, (doc_id, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
                 data = text.encode()
-                own = np.unique(np.array(at, np.int64))
+                own, which = np.unique(batch.column(2)[i].values.to_numpy(), return_index=True)
+                anchors = batch.column(3)[i].values.to_numpy()[which]
                 first, count = own >> 8, own & 255
                 # Rows that share an id may differ in length.
                 fits = first + count + LENGTH - 1 <= len(data)
-                first, count = first[fits], count[fits]
+                first, count, anchors = first[fits], count[fits], anchors[fits]
                 found = [data[f : f + c + LENGTH - 1] for f, c in zip(first.tolist(), count.tolist(), strict=True)]
-                anchors = [int(stretches(np.frombuffer(x, np.uint8))[0].view(np.int64)[0]) for x in found]
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": pa.array([doc_id] * len(found), pa.int64()),
@@ -226,8 +227,8 @@ def _cut_out(docs: DataFrame, places: DataFrame) -> DataFrame:
                     }
                 )
 
-    lists = places.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    chosen = docs.join(lists, "doc_id").select("doc_id", "text", "places")
+    lists = places.groupBy("doc_id").agg(F.collect_list(F.struct("place", "anchor")).alias("at"))
+    chosen = docs.join(lists, "doc_id").select("doc_id", "text", "at.place", "at.anchor")
     return staged(chosen.mapInArrow(cut, "doc_id bigint, first bigint, anchor bigint, bytes binary"), "stretches")
 
 
