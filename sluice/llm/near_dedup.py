@@ -37,6 +37,8 @@ THRESHOLD = (3, 4)
 #: decide in which order shingles are looked at, never what is similar.
 COUNTERS = 1 << 19
 _SLICES = 64
+#: Leaders that a set is compared with at first. Whatever they leave open is compared afterwards.
+LEADERS = 8
 #: Bits of the table that says which documents' sets are needed; 8 MB, however many there are.
 _FILTER_BITS = 26
 
@@ -203,16 +205,20 @@ def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _leader_pairs(entries: DataFrame) -> DataFrame:
-    """Each set with the leader of each of its lists."""
+    """Each set with the leaders of its lists, up to ``LEADERS`` of them. The order of leaders is the
+    same for all sets, so sets with many common lists get the same ones."""
     leaders = entries.groupBy("shingle").agg(
         F.min_by(F.struct("set_id", "size", "position"), F.xxhash64("set_id")).alias("leader")
     )
-    return (
+    chosen = (
         entries.join(leaders, "shingle")
         .where((F.col("set_id") != F.col("leader.set_id")) & _possible("size", "position", "leader.size", "leader.position"))
-        .select(F.least("set_id", "leader.set_id").alias("a"), F.greatest("set_id", "leader.set_id").alias("b"))
-        .distinct()
+        .groupBy("set_id")
+        .agg(F.array_sort(F.collect_set(F.struct(F.xxhash64("leader.set_id").alias("order"), "leader.set_id"))).alias("found"))
+        .select("set_id", F.explode(F.slice("found", 1, LEADERS)).alias("leader"))
     )
+    pair = F.col("set_id"), F.col("leader.set_id")
+    return chosen.select(F.least(*pair).alias("a"), F.greatest(*pair).alias("b")).distinct()
 
 
 def _open_pairs(entries: DataFrame, known: DataFrame) -> DataFrame:
