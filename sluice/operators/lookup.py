@@ -13,12 +13,13 @@ volume); the message side is always pre-aggregated before it meets the lookup.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.text import format_pair
+from sluice.sinks import keyed
 
 # Canonical decimal text of a 64-bit integer: only such text can equal a key's text form.
 CANONICAL_LONG_REGEX = r"^(0|-?[1-9][0-9]{0,18})\z"
@@ -63,6 +64,42 @@ def state_at(changes: DataFrame, as_of: str | datetime | Column | None = None) -
     )
 
 
+def merge_changes(changes: DataFrame, location: str) -> str:
+    """Merge changes into the keyed lookup table at ``location``; returns its new version."""
+    return keyed.merge(normalize_changes(changes), location, ["event_id"], ["changed_at", "change_id"])
+
+
+def current_rows(spark: SparkSession, location: str, version: str | None = None) -> DataFrame:
+    """The keyed lookup table without its deleted keys."""
+    rows = keyed.read(spark, location, version)
+    return rows.where(~is_delete(F.col("op"))).select("event_id", "event_ts", "changed_at", "change_id")
+
+
+def merge_day(changes: DataFrame, location: str, day: date) -> Row:
+    """Merge one UTC day's changes and count what that did to the table: ``changes``, ``inserted``,
+    ``updated`` and ``deleted`` keys, and ``rows_after``."""
+    spark = changes.sparkSession
+    start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+    today = changes.where((F.col("changed_at") >= F.lit(start)) & (F.col("changed_at") < F.lit(start + timedelta(days=1))))
+    previous = keyed.latest_version(spark, location)
+    after = current_rows(spark, location, merge_changes(today, location)).select("event_id", F.lit(1).alias("after"))
+    keys = today.groupBy("event_id").agg(F.lit(1).alias("touched"))
+    states = after.join(keys, "event_id", "full")
+    if previous:
+        before = current_rows(spark, location, previous).select("event_id", F.lit(1).alias("before"))
+        states = states.join(before, "event_id", "left")
+    else:
+        states = states.withColumn("before", F.lit(None).cast("int"))
+    counts = states.agg(
+        F.count_if(F.expr("touched = 1 AND before IS NULL AND after = 1")).alias("inserted"),
+        F.count_if(F.expr("touched = 1 AND before = 1 AND after = 1")).alias("updated"),
+        F.count_if(F.expr("touched = 1 AND before = 1 AND after IS NULL")).alias("deleted"),
+        F.count("after").alias("rows_after"),
+    )
+    total = today.select("change_id").distinct().count()
+    return Row(day=day, changes=total, **counts.first().asDict())
+
+
 def version_history(changes: DataFrame) -> DataFrame:
     """Validity intervals ``[valid_from, valid_to)`` of every upserted value.
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.time import (
@@ -89,3 +91,39 @@ def check_listed_rows(manifest: DataFrame, records: DataFrame) -> DataFrame:
 
 def quarantine(manifest: DataFrame, records: DataFrame) -> DataFrame:
     return check_listed_rows(manifest, records).where(F.col("reason").isNotNull())
+
+
+def active_spans(records: DataFrame, max_gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Each play's events in spans without a break longer than ``max_gap``; repeated rows count once.
+
+    Events are first reduced to time slots as long as the gap: a slot's events are always in one
+    span. So only a play's slots are put in order, however many events it has.
+    """
+    gap = max_gap // timedelta(microseconds=1)
+    at = F.unix_micros("dateTime")
+    slots = (
+        records.where("play_id IS NOT NULL AND dateTime IS NOT NULL")
+        .distinct()
+        .groupBy("play_id", (at - F.pmod(at, F.lit(gap))).alias("slot"))
+        .agg(
+            F.min("dateTime").alias("first"),
+            F.max("dateTime").alias("last"),
+            F.count("*").alias("events"),
+            F.count_if(F.col("event").rlike(r"(?i)^\s*error\s*\z")).alias("errors"),
+        )
+    )
+    order = Window.partitionBy("play_id").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
+    starts = slots.withColumn("starts", F.when(pause > gap, 1).otherwise(0))
+    return (
+        starts.withColumn("span", F.sum("starts").over(order))
+        .groupBy("play_id", "span")
+        .agg(
+            F.min("first").alias("span_start"),
+            F.max("last").alias("span_end"),
+            F.sum("events").alias("events"),
+            F.sum("errors").alias("errors"),
+        )
+        .drop("span")
+        .withColumn("duration_s", (F.unix_micros("span_end") - F.unix_micros("span_start")) / 1e6)
+    )

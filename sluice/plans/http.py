@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,6 +89,55 @@ FROM http_calls c LEFT JOIN service_replies r ON r.url = c.url GROUP BY r.status
 """
 
 
+def http_latency_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calls per hour and status with exact latency quantiles.
+
+    Equal latencies are counted before they are put in order, so an hour's order holds at most one
+    row per microsecond of the longest call.
+    """
+    replies = read_table(spark, base_dir, "service_replies").select("url", "status")
+    timings = read_table(spark, base_dir, "reply_timings").select(
+        "call_id", (F.unix_micros("ended_at") - F.unix_micros("sent_at")).alias("latency")
+    )
+    counted = (
+        _calls(spark, base_dir)
+        .join(replies, "url", "left")
+        .join(timings.distinct(), "call_id", "left")
+        .groupBy(F.date_trunc("hour", "requested_at").alias("hour"), "status", "latency")
+        .agg(F.count("*").alias("calls"))
+        .withColumn("timed", F.when(F.col("latency").isNotNull(), F.col("calls")).otherwise(0))
+    )
+    group = Window.partitionBy("hour", "status")
+    ranked = counted.withColumn("rank", F.sum("timed").over(group.orderBy("latency"))).withColumn(
+        "all_timed", F.sum("timed").over(group)
+    )
+
+    def quantile(percent: int) -> Column:
+        reached = F.col("rank") * 100 >= F.col("all_timed") * percent
+        return (F.min(F.when(reached, F.col("latency"))) / 1000).alias(f"p{percent}_ms")
+
+    return ranked.groupBy("hour", "status").agg(
+        F.sum("calls").alias("calls"), F.sum("timed").alias("timed"), quantile(50), quantile(95), quantile(99)
+    )
+
+
+HTTP_LATENCY_BY_STATUS_SQL = """
+WITH timings AS (SELECT DISTINCT call_id, epoch_us(ended_at) - epoch_us(sent_at) AS latency FROM reply_timings),
+calls AS (
+  SELECT date_trunc('hour', c.requested_at) AS hour, r.status, t.latency
+  FROM http_calls c LEFT JOIN service_replies r ON r.url = c.url LEFT JOIN timings t ON t.call_id = c.call_id),
+ranked AS (
+  SELECT *, count(latency) OVER (PARTITION BY hour, status ORDER BY latency NULLS LAST) AS rank,
+         count(latency) OVER (PARTITION BY hour, status) AS timed
+  FROM calls)
+SELECT hour, status, count(*) AS calls, count(latency) AS timed,
+       min(latency) FILTER (rank * 100 >= timed * 50) / 1000 AS p50_ms,
+       min(latency) FILTER (rank * 100 >= timed * 95) / 1000 AS p95_ms,
+       min(latency) FILTER (rank * 100 >= timed * 99) / 1000 AS p99_ms
+FROM ranked GROUP BY hour, status
+"""
+
+
 def hashed_event_ids(spark: SparkSession, base_dir: str, seed: int = 42, n: int = 1000) -> DataFrame:
     """A reproducible pseudo-random id in ``[0, n)`` per call."""
     return _calls(spark, base_dir).select("call_id", hashed_id(seed, F.col("call_id"), n).alias("hashed_id"))

@@ -41,16 +41,43 @@ def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lookup_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the whole change feed into the current table, written and read back."""
-    state = lookup.state_at(_changes(spark, base_dir))
-    table = tables.new_table(spark, "lookup_current")
-    tables.append(state, table, create_schema=state.schema)
-    return tables.read(spark, table)
+    """Merge the whole change feed into the keyed lookup table and read its rows back."""
+    location = fresh_location(spark, "lookup_current")
+    lookup.merge_changes(_changes(spark, base_dir), location)
+    return lookup.current_rows(spark, location)
 
 
 LOOKUP_CURRENT_STATE_SQL = _STATE_AT_SQL.format(as_of="TIMESTAMPTZ '9999-12-31 00:00:00+00'")
 
 
+def lookup_daily_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the change feed day by day into the keyed lookup table, with the numbers of keys that
+    each day inserted, updated and deleted. Only one row per day comes to the driver."""
+    changes = _changes(spark, base_dir)
+    location = fresh_location(spark, "lookup_daily")
+    days = sorted(r[0] for r in changes.select(utc_date(F.col("changed_at"))).distinct().collect())
+    merged = [lookup.merge_day(changes, location, day) for day in days]
+    return spark.createDataFrame(
+        merged, "day date, changes bigint, inserted bigint, updated bigint, deleted bigint, rows_after bigint"
+    )
+
+
+LOOKUP_DAILY_MERGE_SQL = """
+WITH per_day AS (
+  SELECT changed_at::DATE AS day, event_id,
+         arg_max(lower(op), (changed_at, change_id)) <> 'delete' AS after
+  FROM lookup_changes GROUP BY ALL),
+steps AS (
+  SELECT day, after, coalesce(lag(after) OVER (PARTITION BY event_id ORDER BY day), false) AS before FROM per_day),
+merged AS (
+  SELECT day, count(*) FILTER (NOT before AND after) AS inserted, count(*) FILTER (before AND after) AS updated,
+         count(*) FILTER (before AND NOT after) AS deleted
+  FROM steps GROUP BY day)
+SELECT day, changes, inserted, updated, deleted, sum(inserted - deleted) OVER (ORDER BY day) AS rows_after
+FROM merged JOIN (SELECT changed_at::DATE AS day, count(DISTINCT change_id) AS changes FROM lookup_changes GROUP BY 1) USING (day)
+"""
+
+
 def lookup_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validity intervals of every value of every key."""
     return lookup.version_history(_changes(spark, base_dir))

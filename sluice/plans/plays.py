@@ -80,3 +80,22 @@ FROM (SELECT DISTINCT target_day, file_uri FROM load_manifest) m
 JOIN play_records r ON r.file_uri = m.file_uri
 WHERE r."dateTime" IS NULL OR r."dateTime"::DATE <> m.target_day
 """
+
+
+def play_active_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each playback was active, with the number of events and errors."""
+    return plays.active_spans(_records(spark, base_dir))
+
+
+PLAY_ACTIVE_SPANS_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM play_records WHERE play_id IS NOT NULL AND "dateTime" IS NOT NULL),
+pauses AS (
+  SELECT *, "dateTime" - lag("dateTime") OVER (PARTITION BY play_id ORDER BY "dateTime") > INTERVAL 30 MINUTE AS starts
+  FROM rows),
+spans AS (
+  SELECT *, count(*) FILTER (starts) OVER (PARTITION BY play_id ORDER BY "dateTime") AS span FROM pauses)
+SELECT play_id, min("dateTime") AS span_start, max("dateTime") AS span_end, count(*) AS events,
+       count(*) FILTER (regexp_full_match(event, '(?i)\\s*error\\s*')) AS errors,
+       (epoch_us(max("dateTime")) - epoch_us(min("dateTime"))) / 1e6 AS duration_s
+FROM spans GROUP BY play_id, span
+"""

@@ -93,13 +93,17 @@ def read_current_cells(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_lookup_changes(stream: DataFrame, path: str, checkpoint: str) -> None:
-    """Append the change feed to the lookup's change log; the current table is the log's
-    state, which no replay or reordering changes."""
-    to_files(lookup.normalize_changes(stream), path, checkpoint)
+    """Merge the change feed into the keyed lookup table at ``path``, batch by batch. Neither a
+    replayed batch nor another order of changes alters the table."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        lookup.merge_changes(batch, path)
+
+    run_available(stream.writeStream.foreachBatch(merge), checkpoint)
 
 
 def read_lookup_current(spark: SparkSession, path: str) -> DataFrame:
-    return lookup.state_at(spark.read.parquet(path))
+    return lookup.current_rows(spark, path)
 
 
 # Fan-out ------------------------------------------------------------------------------------

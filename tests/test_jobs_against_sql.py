@@ -10,6 +10,10 @@ from tests.oracle import assert_same, data_dir, duck
 
 JOBS = [
     (events.events_customer_enrich, events.EVENTS_CUSTOMER_ENRICH_SQL),
+    (events.event_overview, events.EVENT_OVERVIEW_SQL),
+    (lookup.lookup_daily_merge, lookup.LOOKUP_DAILY_MERGE_SQL),
+    (plays.play_active_spans, plays.PLAY_ACTIVE_SPANS_SQL),
+    (http.http_latency_by_status, http.HTTP_LATENCY_BY_STATUS_SQL),
     (messages.tumbling_window_counts, messages.TUMBLING_WINDOW_COUNTS_SQL),
     (messages.message_count_per_key, messages.MESSAGE_COUNT_PER_KEY_SQL),
     (messages.message_dedup, messages.MESSAGE_DEDUP_SQL),
