@@ -13,12 +13,13 @@ volume); the message side is always pre-aggregated before it meets the lookup.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta, timezone
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.text import format_pair
+from sluice.functions.time import utc_date
 from sluice.sinks import keyed
 
 # Canonical decimal text of a 64-bit integer: only such text can equal a key's text form.
@@ -75,29 +76,35 @@ def current_rows(spark: SparkSession, location: str, version: str | None = None)
     return rows.where(~is_delete(F.col("op"))).select("event_id", "event_ts", "changed_at", "change_id")
 
 
-def merge_day(changes: DataFrame, location: str, day: date) -> Row:
-    """Merge one UTC day's changes and count what that did to the table: ``changes``, ``inserted``,
-    ``updated`` and ``deleted`` keys, and ``rows_after``."""
+def merge_daily(changes: DataFrame, location: str) -> DataFrame:
+    """Merge the changes into a new keyed lookup table, one UTC day after the other. Returns per day the
+    number of ``changes``, of keys ``inserted``, ``updated`` and ``deleted``, and ``rows_after``.
+
+    A key was touched on a day if the table left by that day holds a change of that day for it, so
+    the report needs one pass over the versions of the table.
+    """
     spark = changes.sparkSession
-    start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
-    today = changes.where((F.col("changed_at") >= F.lit(start)) & (F.col("changed_at") < F.lit(start + timedelta(days=1))))
-    previous = keyed.latest_version(spark, location)
-    after = current_rows(spark, location, merge_changes(today, location)).select("event_id", F.lit(1).alias("after"))
-    keys = today.groupBy("event_id").agg(F.lit(1).alias("touched"))
-    states = after.join(keys, "event_id", "full")
-    if previous:
-        before = current_rows(spark, location, previous).select("event_id", F.lit(1).alias("before"))
-        states = states.join(before, "event_id", "left")
-    else:
-        states = states.withColumn("before", F.lit(None).cast("int"))
-    counts = states.agg(
-        F.count_if(F.expr("touched = 1 AND before IS NULL AND after = 1")).alias("inserted"),
-        F.count_if(F.expr("touched = 1 AND before = 1 AND after = 1")).alias("updated"),
-        F.count_if(F.expr("touched = 1 AND before = 1 AND after IS NULL")).alias("deleted"),
-        F.count("after").alias("rows_after"),
-    )
-    total = today.select("change_id").distinct().count()
-    return Row(day=day, changes=total, **counts.first().asDict())
+    per_day = changes.groupBy(utc_date("changed_at").alias("day")).agg(F.count_distinct("change_id").alias("changes"))
+    versions = []
+    for day, count in sorted(tuple(r) for r in per_day.collect()):
+        start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+        at = F.col("changed_at")
+        today = changes.where((at >= F.lit(start)) & (at < F.lit(start + timedelta(days=1))))
+        versions.append((merge_changes(today, location), day, count))
+    merged = spark.createDataFrame(versions, "version string, day date, changes bigint")
+    if not versions:
+        return merged.selectExpr("day", "changes", "0L AS inserted", "0L AS updated", "0L AS deleted", "0L AS rows_after")
+    rows = keyed.read_versions(spark, location, [v[0] for v in versions]).join(merged, "version")
+    rows = rows.withColumn("after", ~is_delete(F.col("op")))
+    kept = rows.groupBy("day", "changes").agg(F.count_if("after").alias("rows_after"))
+    earlier = F.lag("after", 1, False).over(Window.partitionBy("event_id").orderBy("day"))
+    touched = rows.where(utc_date("changed_at") == F.col("day")).withColumn("before", earlier)
+    moves = touched.groupBy("day").agg(
+        F.count_if(F.expr("NOT before AND after")).alias("inserted"),
+        F.count_if(F.expr("before AND after")).alias("updated"),
+        F.count_if(F.expr("before AND NOT after")).alias("deleted"),
+    )
+    return kept.join(moves, "day").select("day", "changes", "inserted", "updated", "deleted", "rows_after")
 
 
 def version_history(changes: DataFrame) -> DataFrame:

@@ -52,14 +52,8 @@ LOOKUP_CURRENT_STATE_SQL = _STATE_AT_SQL.format(as_of="TIMESTAMPTZ '9999-12-31 0
 
 def lookup_daily_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the change feed day by day into the keyed lookup table, with the numbers of keys that
-    each day inserted, updated and deleted. Only one row per day comes to the driver."""
-    changes = _changes(spark, base_dir)
-    location = fresh_location(spark, "lookup_daily")
-    days = sorted(r[0] for r in changes.select(utc_date(F.col("changed_at"))).distinct().collect())
-    merged = [lookup.merge_day(changes, location, day) for day in days]
-    return spark.createDataFrame(
-        merged, "day date, changes bigint, inserted bigint, updated bigint, deleted bigint, rows_after bigint"
-    )
+    each day inserted, updated and deleted."""
+    return lookup.merge_daily(_changes(spark, base_dir), fresh_location(spark, "lookup_daily"))
 
 
 LOOKUP_DAILY_MERGE_SQL = """

@@ -39,3 +39,9 @@ def merge(changes: DataFrame, location: str, keys: list[str], order: list[str])
 def read(spark: SparkSession, location: str, version: str | None = None) -> DataFrame:
     """Each key's newest change, deletes included, as of a version (the latest when None)."""
     return spark.read.parquet(f"{location}/{version or latest_version(spark, location)}")
+
+
+def read_versions(spark: SparkSession, location: str, versions: list[str]) -> DataFrame:
+    """The rows of several versions, each with the name of its ``version``."""
+    rows = spark.read.parquet(*(f"{location}/{v}" for v in versions))
+    return rows.withColumn("version", F.element_at(F.split("_metadata.file_path", "/"), -2))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from sluice.operators import lookup
 from sluice.sinks import keyed
 
 
@@ -33,3 +34,8 @@ def test_unfinished_merge_is_ignored(spark, merge, tmp_path):
     once = merge((1, "a", "upsert", 1))
     (tmp_path / "keyed" / "0000000002-unfinished").mkdir()
     assert merge((1, "a", "upsert", 1)) == once
+
+
+def test_daily_merge_of_an_empty_feed_reports_nothing(spark, tmp_path):
+    changes = spark.createDataFrame([], "change_id long, event_id long, event_ts string, op string, changed_at timestamp")
+    assert lookup.merge_daily(changes, str(tmp_path / "empty")).collect() == []
