@@ -18,16 +18,27 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+#: Makes Spark delete a query's shuffle files when the query ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared folder and read it back.
 
     This cuts the lineage at a copy that every executor can read: what follows may use the
-    rows several times, and a lost executor neither recomputes nor changes them.
+    rows several times, and a lost executor neither recomputes nor changes them. The shuffle files
+    behind the copy are of no more use and go at once.
     """
-    bound_batches(df.sparkSession)
-    location = fresh_location(df.sparkSession, name)
-    df.write.parquet(location)
-    return df.sparkSession.read.schema(df.schema).parquet(location)
+    spark = df.sparkSession
+    bound_batches(spark)
+    location = fresh_location(spark, name)
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(location)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(location)
 
 
 def shuffle_width(df: DataFrame) -> int:
