@@ -3,7 +3,7 @@
 A passage is ``LENGTH`` bytes. Each one is filed under its anchor, the lowest-hashed short string
 in it, so equal passages have equal anchors and neighbours mostly share one: a stretch of text with
 one anchor holds all passages filed there. Only stretches whose anchor several documents have are
-looked at. Their suffixes are sorted in two ways: shallowly by multikey quicksort, eight bytes at a
+looked at, and equal stretches once. Where an anchor has different stretches, their suffixes are sorted in two ways: shallowly by multikey quicksort, eight bytes at a
 time, and where long prefixes are common by blind tries, which keep only the places where suffixes
 part. Suffixes that agree for ``LENGTH`` bytes are one passage, kept where it first occurs.
 
@@ -11,7 +11,8 @@ Defined results:
 
 * a byte is removed when a passage over it also begins in a document with a smaller ``doc_id``;
 * texts are compared as given, byte by byte; passages never cross documents;
-* null counts as empty; texts shorter than a passage are kept whole;
+* null counts as empty; texts shorter than a passage are kept whole, and so are rows without a
+  ``doc_id``, which shorten no others either;
 * rows that share a ``doc_id`` count as one document for this, so they don't shorten each other,
   and each keeps its own text; an empty table gives an empty result; further columns are ignored.
 """
@@ -33,8 +34,8 @@ LENGTH = 50
 ANCHOR = 20
 #: Depth to which suffixes are sorted by quicksort, in bytes; a multiple of 8.
 SHALLOW = 32
-#: A stretch is cut so that it holds at most so many passages.
-STRETCH = 64
+#: A stretch is cut so that it holds at most so many passages. Its first and last one overlap.
+STRETCH = 48
 #: Bytes of stretches that a task sorts at once.
 _SORTED_BYTES = 4 << 20
 #: Anchors of more different stretches than this are resolved passage by passage, in a shuffle.
@@ -88,6 +89,17 @@ def stretches(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return anchor, first, count
 
 
+def stretch_hashes(text: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """A hash of each stretch's bytes, all of which are in its first or last passage."""
+    total = count.astype(np.uint64)
+    if len(first):
+        words = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+        for passage in (first, first + count - 1):
+            for at in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+                total = (total ^ (total >> np.uint64(32))) * np.uint64(_MULTIPLIER) + words[passage + at]
+    return mix(total).view(np.int64)
+
+
 class BlindTrie:
     """Orders strings of equal length that have a long common beginning. A node is the depth at
     which strings part and a child for each byte there; a leaf lists the equal strings."""
@@ -159,8 +171,9 @@ def passage_classes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _shared_stretches(docs: DataFrame) -> DataFrame:
-    """``anchor``, ``doc_id`` and ``place`` (first passage and count) of the stretches whose anchor
-    several documents have."""
+    """``anchor``, ``doc_id``, ``same`` (a hash of the bytes) and ``place`` (first passage and count)
+    of the stretches whose anchor several documents have."""
+    names = ["anchor", "doc_id", "same", "place"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,8 +182,10 @@ def _shared_stretches(docs: DataFrame) -> DataFrame:
             rows = []
             for i, (s, e) in enumerate(zip(at[:-1].tolist(), at[1:].tolist(), strict=True)):
                 anchor, first, count = stretches(data[s:e])
-                rows.append((anchor.view(np.int64), np.full(len(anchor), ids[i]), first << 8 | count))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], names=["anchor", "doc_id", "place"])
+                same = stretch_hashes(data[s:e], first, count)
+                rows.append((anchor.view(np.int64), np.full(len(anchor), ids[i]), same, first << 8 | count))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], names=names)
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows come sorted by anchor and document. An anchor stays if its first and last document
@@ -191,45 +206,50 @@ def _shared_stretches(docs: DataFrame) -> DataFrame:
             else:
                 held, edge = rows[:, last:], False
             out = rows[:, :last][:, np.repeat(stays, sizes)[:last]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in out], names=["anchor", "doc_id", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in out], names=names)
         if held is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in held], names=["anchor", "doc_id", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in held], names=names)
 
-    kind = "anchor bigint, doc_id bigint, place bigint"
+    kind = "anchor bigint, doc_id bigint, same bigint, place bigint"
     ordered = (
-        docs.mapInArrow(cut, kind)
+        docs.where("doc_id IS NOT NULL")
+        .mapInArrow(cut, kind)
         .repartitionByRange(shuffle_width(docs), "anchor", "doc_id")
         .sortWithinPartitions("anchor", "doc_id")
     )
     return staged(ordered.mapInArrow(shared, kind), "shared-stretches")
 
 
-def _cut_out(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``doc_id``, ``first``, ``anchor`` and the ``bytes`` of the stretches at ``places``."""
+def _cut_out(docs: DataFrame, different: DataFrame) -> DataFrame:
+    """``different`` with the ``bytes`` of each stretch, taken from its first document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, (doc_id, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
-                data = text.encode()
-                own, which = np.unique(batch.column(2)[i].values.to_numpy(), return_index=True)
-                anchors = batch.column(3)[i].values.to_numpy()[which]
-                first, count = own >> 8, own & 255
-                # Rows that share an id may differ in length.
-                fits = first + count + LENGTH - 1 <= len(data)
-                first, count, anchors = first[fits], count[fits], anchors[fits]
-                found = [data[f : f + c + LENGTH - 1] for f, c in zip(first.tolist(), count.tolist(), strict=True)]
+                data = np.frombuffer(text.encode(), np.uint8)
+                place, *others = (c[i].values.to_numpy() for c in batch.columns[2:])
+                first, count = place >> 8, place & 255
+                # Of rows that share an id, some may not have the stretch.
+                fits = np.flatnonzero(first + count + LENGTH - 1 <= len(data))
+                fits = fits[stretch_hashes(data, first[fits], count[fits]) == others[1][fits]]
+                found = [data[f : f + c + LENGTH - 1].tobytes() for f, c in zip(first[fits].tolist(), count[fits].tolist(), strict=True)]
+                anchor, same, last_doc, members = (pa.array(c[fits]) for c in others)
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "doc_id": pa.array([doc_id] * len(found), pa.int64()),
-                        "first": pa.array(first, pa.int64()),
-                        "anchor": pa.array(anchors, pa.int64()),
+                        "anchor": anchor,
+                        "same": same,
                         "bytes": pa.array(found, pa.binary()),
+                        "first_doc": pa.array([doc_id] * len(found), pa.int64()),
+                        "last_doc": last_doc,
+                        "members": members,
                     }
                 )
 
-    lists = places.groupBy("doc_id").agg(F.collect_list(F.struct("place", "anchor")).alias("at"))
-    chosen = docs.join(lists, "doc_id").select("doc_id", "text", "at.place", "at.anchor")
-    return staged(chosen.mapInArrow(cut, "doc_id bigint, first bigint, anchor bigint, bytes binary"), "stretches")
+    columns = ["place", "anchor", "same", "last_doc", "members"]
+    lists = different.groupBy(F.col("first_doc").alias("doc_id")).agg(F.collect_list(F.struct(*columns)).alias("at"))
+    chosen = docs.join(lists, "doc_id").select("doc_id", "text", *[f"at.{c}" for c in columns])
+    kind = "anchor bigint, same bigint, bytes binary, first_doc bigint, last_doc bigint, members bigint"
+    return staged(chosen.mapInArrow(cut, kind), "stretches")
 
 
 def _runs(firsts: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -277,38 +297,50 @@ def _sorted_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield resolve(waiting)
 
 
-def _first_documents(different: DataFrame) -> DataFrame:
+def _first_documents(docs: DataFrame, different: DataFrame) -> DataFrame:
     """``RUNS`` of passages that first occur in an earlier document than some document that has the
-    stretch. ``different``: each stretch once, with its first and last document."""
-    crowded = different.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor")
-    usual = different.join(crowded, "anchor", "left_anti").select("anchor", "same", "bytes", "first_doc", "last_doc")
+    stretch. ``different``: each stretch once, with its first and last document and its place in
+    the first."""
+    members = different.groupBy("anchor").agg(F.count("*").alias("members"))
+    counted = staged(different.join(members, "anchor"), "counted-stretches")
+    # Without another stretch at its anchor, all passages of a stretch first occur where it does.
+    alone = counted.where("members = 1 AND first_doc < last_doc").select(
+        "anchor", "same", F.lit(0).alias("from"), F.expr("cast((place & 255) - 1 AS int)").alias("to"), "first_doc"
+    )
+    several = _cut_out(docs, counted.where("members > 1"))
+    usual = several.where(F.col("members") <= CROWDED).select("anchor", "same", "bytes", "first_doc", "last_doc")
     found = usual.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_firsts, RUNS)
     # Too many stretches for one task, such as the edges of a very common passage: every passage is
     # a key of its own here.
     single = (
-        different.join(crowded, "anchor", "left_semi")
+        several.where(F.col("members") > CROWDED)
         .withColumn("from", F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - LENGTH)))
         .withColumn("passage", F.expr(f"substring(bytes, from + 1, {LENGTH})"))
     )
     firsts = single.groupBy("passage").agg(F.min("first_doc").alias("first"), F.max("last_doc").alias("last")).where("first < last")
     by_passage = single.select("anchor", "same", "from", "passage", "last_doc").join(firsts, "passage").where("first < last_doc")
-    return found.union(by_passage.select("anchor", "same", "from", F.col("from").alias("to"), "first"))
+    return alone.union(found).union(by_passage.select("anchor", "same", "from", F.col("from").alias("to"), "first"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """For each document (``doc_id``, ``text``): ``kept``, the bytes that stay, ``n_bytes``,
     ``n_removed`` and ``n_spans``, the number of separate pieces removed."""
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    found = _cut_out(texts, _shared_stretches(texts)).withColumn("same", F.xxhash64("bytes"))
-    different = found.groupBy("anchor", "same", "bytes").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    firsts = staged(_first_documents(staged(different, "different-stretches")), "first-documents")
+    found = _shared_stretches(texts)
+    different = (
+        found.groupBy("anchor", "same")
+        .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last_doc"))
+        .select("anchor", "same", F.col("first.doc_id").alias("first_doc"), "last_doc", "first.place")
+    )
+    firsts = staged(_first_documents(texts, staged(different, "different-stretches")), "first-documents")
+    first = F.shiftright("place", 8)
     spans = (
-        found.select("doc_id", "first", "anchor", "same")
-        .join(firsts, ["anchor", "same"])
+        found.join(firsts, ["anchor", "same"])
         .where("first_doc < doc_id")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct((F.col("first") + F.col("from")).alias("s"), (F.col("first") + F.col("to") + LENGTH).alias("e"))).alias("spans"))
+        .agg(F.collect_list(F.struct((first + F.col("from")).alias("s"), (first + F.col("to") + LENGTH).alias("e"))).alias("spans"))
     )
+    spans = staged(spans, "spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
