@@ -26,8 +26,11 @@ from sluice.llm.staging import staged
 
 THRESHOLD = 0.6
 DAMPING = 0.85
-ROUNDS = 12
-_ROUNDS_A_STAGE = 4
+#: Scores have settled when a round changes none by more than this part of it.
+TOLERANCE = 1e-6
+#: Changes near the smallest numbers that a double can hold don't shrink any more.
+_LEAST_CHANGE = 1e-300
+_ROUNDS_A_STAGE = 8
 
 
 @dataclass(frozen=True)
@@ -74,7 +77,11 @@ def page_links(pages: DataFrame) -> DataFrame:
 
 def host_scores(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """``trust`` and ``distrust`` of each host reached. ``seeds``: ``host`` and ``kind``, ``allow``
-    or ``block``; ``links``: ``url`` and ``target``."""
+    or ``block``; ``links``: ``url`` and ``target``.
+
+    Rounds go on until all scores have settled. A host reached for the first time changes by its
+    whole score, so that doesn't happen before every host within reach has one.
+    """
     between = links.select(host("url").alias("a"), host("target").alias("b")).where("a <> b AND a <> '' AND b <> ''").distinct()
     both = between.select(F.lit("allow").alias("kind"), F.col("a").alias("host"), F.col("b").alias("to")).union(
         between.select(F.lit("block"), "b", "a")
@@ -82,12 +89,16 @@ def host_scores(seeds: DataFrame, links: DataFrame) -> DataFrame:
     degrees = both.groupBy("kind", "host").agg((DAMPING / F.count("*")).alias("share"))
     edges = staged(both.join(degrees, ["kind", "host"]), "host-links")
     start = staged(seeds.select("kind", "host").distinct().withColumn("score", F.lit(1 - DAMPING)), "seeds")
-    scores = start
-    for k in range(1, ROUNDS + 1):
-        passed = scores.join(edges, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score"))
-        scores = passed.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if k % _ROUNDS_A_STAGE == 0:
-            scores = staged(scores, "scores")
+    again = start.withColumn("change", F.lit(0.0))
+    scores, moving = start.withColumn("change", F.col("score")), True
+    while moving:
+        for _ in range(_ROUNDS_A_STAGE):
+            passed = scores.join(edges, ["kind", "host"]).select(
+                "kind", F.col("to").alias("host"), *((F.col(c) * F.col("share")).alias(c) for c in ("score", "change"))
+            )
+            scores = passed.union(again).groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("change").alias("change"))
+        scores = staged(scores, "scores")
+        moving = not scores.where(F.col("change") > F.greatest(TOLERANCE * F.col("score"), F.lit(_LEAST_CHANGE))).isEmpty()
     score = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0))
     return scores.groupBy("host").agg(score("allow").alias("trust"), score("block").alias("distrust"))
 

@@ -260,6 +260,17 @@ def test_rules_and_links_judge_pages(spark):
     assert [(r.host, r.path, r.rule, r.verdict) for r in got] == list(urls.values())
 
 
+def test_trust_spreads_until_it_has_settled(spark):
+    # A chain of links that ends at a blocked host, and two hosts that link to each other.
+    links = [(f"http://h{k + 1}.com/", f"http://h{k}.com/") for k in range(20)] + [("http://a.org/", "http://b.org/"), ("http://b.org/", "http://a.org/")]
+    seeds = spark.createDataFrame([("h0.com", "block"), ("a.org", "allow")], "host string, kind string")
+    got = {r.host: (r.trust, r.distrust) for r in url_filter.host_scores(seeds, spark.createDataFrame(links, "url string, target string")).collect()}
+    want = {f"h{k}.com": (0, 0.15 * 0.85**k) for k in range(21)} | {"a.org": (0.15 / (1 - 0.85**2), 0), "b.org": (0.15 * 0.85 / (1 - 0.85**2), 0)}
+    assert got.keys() == want.keys()
+    for name, scores in want.items():
+        assert got[name] == pytest.approx(scores, rel=1e-4)
+
+
 def test_calls_follow_what_they_need(spark):
     # The chat turns are made up for this test.
     messages = spark.createDataFrame([(1, 0, "user", "hi"), (1, 9, "assistant", None), (2, 0, "user", "ho")], "conv_id int, turn int, role string, text string")
