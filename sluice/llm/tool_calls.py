@@ -9,10 +9,11 @@ after them, even when it was logged earlier. Arguments are checked against the t
 * ``ok``: a message, a checked call with a result, or the first result of a call;
 * ``no_result``, ``invalid_arguments``, ``unknown_tool`` and ``cycle`` (the call needs itself, or
   waits for a call that does) mark calls, the last of these that applies;
+* ``repeated_call``: the conversation has an earlier call with the same identifier. Results, and
+  calls that need the identifier, are linked to the earlier one;
 * ``orphan_result``: no such call; ``repeated_result``: the call has an earlier result;
 * needed calls that don't exist are passed over; a call without identifier has no result;
-* of rows that share conversation and identifier, the call with the lowest turn counts, the others
-  are left out as repeats; other repeated rows are kept;
+* every row is kept, repeated ones too;
 * a null text or content is null in the JSON; empty tables give empty results.
 """
 
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 
 from sluice.llm.staging import staged, with_positions
 
+_KEY = ["conv_id", "call_id"]
+_FIELDS = ["turn", "name", "arguments", "uses"]
 _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
 
 
@@ -87,6 +90,31 @@ def _order_calls(calls: DataFrame) -> DataFrame:
         placed = placed.union(now)
 
 
+def _repeated_calls(calls: DataFrame, ordered: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The calls that come after the first of their identifier, with ``at`` and ``depth`` behind it and
+    behind all that they need. ``firsts``: those of the ordered calls that have such repeats."""
+    row = [*_KEY, *_FIELDS]
+    first = firsts.select(F.col("conv_id").alias("first_conv"), F.col("call_id").alias("first_id"), F.struct(*_FIELDS).alias("first"))
+    is_first = F.struct(*_FIELDS).eqNullSafe(F.col("first")).cast("int")
+    # Equal rows are one group here; of those equal to the first call, one is that call itself.
+    repeated = (
+        calls.join(first, F.col("conv_id").eqNullSafe(F.col("first_conv")) & (F.col("call_id") == F.col("first_id")))
+        .groupBy(*row)
+        .agg((F.count("*") - F.max(is_first)).cast("int").alias("copies"))
+        .where("copies > 0")
+    )
+    needs = F.array_union(F.array("call_id"), F.coalesce("uses", F.array().cast("array<string>")))
+    known = ordered.select(F.col("conv_id").alias("known_conv"), F.col("call_id").alias("known_id"), "at", "depth")
+    placed = F.every(F.col("depth").isNotNull())
+    return (
+        repeated.select(*row, "copies", F.explode(needs).alias("need"))
+        .join(known, F.col("conv_id").eqNullSafe(F.col("known_conv")) & (F.col("need") == F.col("known_id")))
+        .groupBy(*row, "copies")
+        .agg(F.when(placed, F.greatest("turn", F.max("at"))).alias("at"), F.when(placed, F.max("depth") + 1).alias("depth"))
+        .select(*row, "at", "depth", F.explode(F.array_repeat(F.lit(True), F.col("copies"))).alias("repeated"))
+    )
+
+
 def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     """One row for each message, call and result: ``conv_id``, ``position`` (from 0, without gaps),
     ``role``, ``call_id``, ``status`` and ``json``.
@@ -95,9 +123,11 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
     ``call_id``, ``name``, ``arguments`` (JSON), ``uses`` (identifiers of calls). ``results``:
     ``conv_id``, ``turn``, ``call_id``, ``content``. ``schemas``: each tool's arguments.
     """
-    key = ["conv_id", "call_id"]
-    fields = ["turn", "name", "arguments", "uses"]
-    named = calls.where("call_id IS NOT NULL").groupBy(*key).agg(F.min(F.struct(*fields)).alias("c")).select(*key, "c.*")
+    key, fields = _KEY, _FIELDS
+    named = (
+        calls.where("call_id IS NOT NULL").groupBy(*key)
+        .agg(F.min(F.struct(*fields)).alias("c"), F.count("*").alias("calls")).select(*key, "c.*", "calls")
+    )
     ordered = staged(_order_calls(named), "ordered-calls")
     answers = results.where("call_id IS NOT NULL").groupBy(*key).agg(F.min(F.struct("turn", "content")).alias("answer"))
 
@@ -130,16 +160,22 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
 
     null = F.lit(None)
     single = calls.where("call_id IS NULL").select("conv_id", null.cast("string").alias("call_id"), *fields, F.col("turn").alias("at"), F.lit(0).alias("depth"))
-    all_calls = ordered.select(*key, *fields, "at", "depth").union(single).join(answers, key, "left").withColumn("checked", checked("name", "arguments"))
+    listed = ordered.select(*key, *fields, "at", "depth").union(single).withColumn("repeated", F.lit(False))
+    firsts = staged(ordered.where("calls > 1").select(*key, *fields), "repeated-calls")
+    if not firsts.isEmpty():
+        listed = listed.union(_repeated_calls(calls, ordered, firsts))
+    all_calls = listed.join(answers, key, "left").withColumn("checked", checked("name", "arguments"))
     call_status = (
-        F.when(F.col("depth").isNull(), "cycle")
+        F.when(F.col("repeated"), "repeated_call")
+        .when(F.col("depth").isNull(), "cycle")
         .when(F.col("checked.status") != "ok", F.col("checked.status"))
         .when(F.col("answer").isNull(), "no_result")
         .otherwise("ok")
     )
     last = F.lit(2**31 - 1)
     call_rows = all_calls.select(
-        "conv_id", F.coalesce("at", "turn").alias("at"), F.coalesce("depth", last).alias("depth"), F.lit(1).alias("kind"), "call_id",
+        "conv_id", F.coalesce("at", "turn").alias("at"), F.coalesce("depth", last).alias("depth"),
+        F.when(F.col("repeated"), 3).otherwise(1).alias("kind"), "call_id",
         F.lit("call").alias("role"), call_status.alias("status"), call_json("call_id", "name", "checked.arguments").alias("json"),
     )
     linked = results.join(ordered.select(*key, F.col("at").alias("call_at"), F.col("turn").alias("call_turn"), "depth"), key, "left").join(answers, key, "left")
@@ -156,7 +192,7 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
         "role", F.lit("ok").alias("status"), message_json("role", "text").alias("json"),
     )
     rows = message_rows.union(call_rows).union(result_rows)
-    # A result follows its own call at once.
+    # A result follows its own call at once, before repeats of that call.
     placed = with_positions(rows, ["conv_id", "at", "depth", "call_id", "kind", "json"], "chats")
     starts = placed.groupBy(F.col("conv_id").alias("started")).agg(F.min("position").alias("start"))
     return placed.join(starts, F.col("conv_id").eqNullSafe(F.col("started"))).select(

@@ -295,3 +295,28 @@ def test_calls_follow_what_they_need(spark):
     assert status == {"early": "invalid_arguments", "late": "ok", "loop1": "cycle", "loop2": "cycle", "odd": "unknown_tool", "nobody": "orphan_result"}
     assert next(r.json for r in rows if r.call_id == "late") == '{"arguments":{"a":1,"b":2},"id":"late","name":"add","role":"call"}'
     assert tool_calls.format_chats(messages.limit(0), calls.limit(0), results.limit(0), schemas).count() == 0
+
+
+def test_calls_that_share_an_identifier_are_all_kept(spark):
+    # The chat turns are made up for this test.
+    calls = [
+        (1, 1, "call_0", "add", '{"a": 1}', ["call_1"]),
+        (1, 1, "call_0", "add", '{"a": 1}', ["call_1"]),
+        (1, 1, "call_0", "add", '{"a": 2}', None),
+        (1, 2, "call_0", "add", '{"a": 3}', ["call_2"]),
+        (1, 3, "call_1", "add", '{"a": 4}', []),
+        (1, 6, "call_2", "add", '{"a": 5}', ["call_0"]),
+        (None, 1, "call_0", "add", '{"a": 6}', []),
+        (None, 2, "call_0", "add", '{"a": 7}', []),
+    ]
+    calls = spark.createDataFrame(calls, "conv_id int, turn int, call_id string, name string, arguments string, uses array<string>")
+    results = spark.createDataFrame([(1, 4, "call_0", "x")], "conv_id int, turn int, call_id string, content string")
+    messages = spark.createDataFrame([], "conv_id int, turn int, role string, text string")
+    rows = tool_calls.format_chats(messages, calls, results, {"add": {}}).orderBy("conv_id", "position").collect()
+    number = lambda r: int(re.search(r'"a":(\d)', r.json)[1]) if r.role == "call" else r.role
+    assert [(r.call_id, number(r), r.status) for r in rows if r.conv_id == 1] == [
+        ("call_1", 4, "no_result"), ("call_0", 1, "ok"), ("call_0", "result", "ok"),
+        ("call_0", 1, "repeated_call"), ("call_0", 2, "repeated_call"),
+        ("call_2", 5, "no_result"), ("call_0", 3, "repeated_call"),
+    ]
+    assert [(number(r), r.status == "repeated_call") for r in rows if r.conv_id is None] == [(6, False), (7, True)]
