@@ -267,6 +267,8 @@ def _open_pairs(entries: DataFrame, known: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per document (``doc_id``, ``text``): ``n_shingles``, ``component_id``, the smallest
     ``doc_id`` that links lead to, and ``set_id``, equal for documents with one set."""
+    # An id's hash depends on its type.
+    docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
     sets = staged(_document_sets(docs), "document-sets")
     entries = _entries(sets)
     first = staged(_leader_pairs(entries), "leader-pairs")

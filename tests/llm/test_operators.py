@@ -320,3 +320,10 @@ def test_calls_that_share_an_identifier_are_all_kept(spark):
         ("call_2", 5, "no_result"), ("call_0", 3, "repeated_call"),
     ]
     assert [(number(r), r.status == "repeated_call") for r in rows if r.conv_id is None] == [(6, False), (7, True)]
+
+
+def test_near_copies_link_whatever_integer_the_id_is(spark):
+    rows = [(i, " ".join(changed(BASE, *at))) for i, at in enumerate([(), (60,), (90,)])]
+    for kind in ("int", "bigint"):
+        got = near_dedup.near_duplicates(spark.createDataFrame(rows, f"doc_id {kind}, text string")).collect()
+        assert {(r.doc_id, r.component_id) for r in got} == {(0, 0), (1, 0), (2, 0)}
