@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.shingles import mix, word_hashes
-from sluice.llm.staging import staged, without
+from sluice.llm.staging import row_key, staged, without
 from sluice.sources.tables import read_table
 
 #: 1: the word counts; 0: any word may stand there.
@@ -186,5 +186,7 @@ def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents that hold no benchmark item."""
-    found = leaks(docs, read_table(spark, base_dir, "benchmark")).select("doc_id").distinct()
-    return without(docs, staged(found, "leaks"), ["doc_id"]).select(*docs.columns)
+    keyed = docs.withColumn("__row", row_key())
+    found = leaks(keyed.select(F.col("__row").alias("doc_id"), "text"), read_table(spark, base_dir, "benchmark"))
+    gone = staged(found.select(F.col("doc_id").alias("__row")).distinct(), "leaks")
+    return without(keyed, gone, ["__row"]).select(*docs.columns)

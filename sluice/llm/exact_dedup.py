@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.staging import shuffle_width, staged, without
+from sluice.llm.staging import row_key, shuffle_width, staged, without
 from sluice.sources.tables import read_table
 
 BLOCK_BYTES = 4096
@@ -153,12 +153,11 @@ def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The first document of each group of equal texts, without repeats of its row."""
-    key = F.xxhash64(normalised()).alias("__text")
     found = staged(duplicate_groups(docs), "duplicates")
-    gone = staged(found.where("NOT kept").select("doc_id", F.col("text_hash").alias("__text")), "gone")
-    kept = without(docs.withColumn("__text", key), gone, ["doc_id", "__text"])
-    repeated = staged(found.where("kept AND copies > 1").select("doc_id", F.col("text_hash").alias("__text")), "repeated")
+    gone = staged(found.where("NOT kept").select(row_key("text_hash").alias("__row")), "gone")
+    kept = without(docs.withColumn("__row", row_key(F.xxhash64(normalised()))), gone, ["__row"])
+    repeated = staged(found.where("kept AND copies > 1").select(row_key("text_hash").alias("__row")), "repeated")
     if not repeated.isEmpty():
-        again = kept.join(repeated, ["doc_id", "__text"], "left_semi").dropDuplicates(["doc_id", "__text"])
-        kept = without(kept, repeated, ["doc_id", "__text"]).unionByName(again)
+        again = kept.join(repeated, ["__row"], "left_semi").dropDuplicates(["__row"])
+        kept = without(kept, repeated, ["__row"]).unionByName(again)
     return kept.select(*docs.columns)

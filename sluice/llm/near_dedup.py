@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.components import components
 from sluice.llm.shingles import mix, shingle_hashes, shingle_sets, word_hashes
-from sluice.llm.staging import shuffle_width, staged, without
+from sluice.llm.staging import row_key, shuffle_width, staged, without
 from sluice.sources.tables import read_table
 
 WORDS = 5
@@ -291,6 +291,11 @@ def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each component: the one with the smallest ``doc_id``."""
-    gone = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return without(docs, staged(gone, "gone"), ["doc_id"]).select(*docs.columns)
+    """One document of each component: the one with the smallest ``doc_id``; a null one comes last."""
+    keyed = docs.withColumn("__row", row_key())
+    found = near_duplicates(keyed.select(F.col("__row").alias("doc_id"), "text"))
+    found = found.select(F.col("doc_id").alias("__row"), "component_id").distinct()
+    members = staged(found.join(keyed.select("__row", "doc_id").distinct(), "__row"), "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "__row")).alias("first"))
+    gone = members.join(first, "component_id").where("__row <> first.__row").select("__row")
+    return without(keyed, staged(gone, "gone"), ["__row"]).select(*docs.columns)

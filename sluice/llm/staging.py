@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.session import fresh_location
@@ -73,6 +73,12 @@ def with_positions(df: DataFrame, order: list[str], name: str) -> DataFrame:
     )
 
 
+def row_key(text: str | Column = "text") -> Column:
+    """A number for a document, from its ``doc_id`` and text: it is never null, and different texts
+    that share an id have different ones."""
+    return F.xxhash64("doc_id", text)
+
+
 #: Most rows that ``without`` sends to every executor; their keys are a few long integers.
 SENT_ROWS = 1_000_000
 

@@ -327,3 +327,12 @@ def test_near_copies_link_whatever_integer_the_id_is(spark):
     for kind in ("int", "bigint"):
         got = near_dedup.near_duplicates(spark.createDataFrame(rows, f"doc_id {kind}, text string")).collect()
         assert {(r.doc_id, r.component_id) for r in got} == {(0, 0), (1, 0), (2, 0)}
+
+
+def test_stages_drop_by_text_where_ids_are_null_or_shared(spark, tmp_path):
+    stage = lambda f, rows: sorted(map(tuple, f(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), str(tmp_path)).collect()), key=str)
+    assert stage(exact_dedup.stage, [(None, "x y"), (None, "x y"), (2, "x  y"), (None, "z"), (None, "z")]) == [(2, "x  y"), (None, "z")]
+    base, near, other, more = " ".join(BASE), " ".join(changed(BASE, 60)), " ".join(prose(5, 50)), " ".join(prose(6, 50))
+    assert stage(near_dedup.stage, [(None, base), (1, near), (1, other), (None, more)]) == sorted([(1, near), (1, other), (None, more)], key=str)
+    spark.createDataFrame([(1, other)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert stage(decontamination.stage, [(None, other), (3, other), (3, more), (None, base)]) == sorted([(3, more), (None, base)], key=str)
