@@ -195,6 +195,9 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents in a language of the labelled ones; texts without one (no letter in them, or
-    no language clearly ahead) go."""
-    judged = predict(docs, train(docs))
+    no language clearly ahead) go. Without any labelled text, all that have a letter stay."""
+    model = train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = predict(docs, model)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5)).select(*docs.columns)

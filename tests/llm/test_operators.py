@@ -336,3 +336,8 @@ def test_stages_drop_by_text_where_ids_are_null_or_shared(spark, tmp_path):
     assert stage(near_dedup.stage, [(None, base), (1, near), (1, other), (None, more)]) == sorted([(1, near), (1, other), (None, more)], key=str)
     spark.createDataFrame([(1, other)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     assert stage(decontamination.stage, [(None, other), (3, other), (3, more), (None, base)]) == sorted([(3, more), (None, base)], key=str)
+
+
+def test_texts_stay_when_none_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "the dog", None), (2, "42", "en"), (3, None, "en")], "doc_id int, text string, lang string")
+    assert [r.doc_id for r in language.stage(spark, docs, "").collect()] == [1]
