@@ -3,7 +3,7 @@
 A passage is ``LENGTH`` bytes. Each one is filed under its anchor, the lowest-hashed short string
 in it, so equal passages have equal anchors and neighbours mostly share one: a stretch of text with
 one anchor holds all passages filed there. Only stretches whose anchor several documents have are
-looked at, and equal stretches once. Where an anchor has different stretches, their suffixes are sorted in two ways: shallowly by multikey quicksort, eight bytes at a
+looked at, and equal stretches once. Where an anchor has different stretches, their suffixes are sorted in two ways: shallowly by whole-array sorts, eight bytes at a
 time, and where long prefixes are common by blind tries, which keep only the places where suffixes
 part. Suffixes that agree for ``LENGTH`` bytes are one passage, kept where it first occurs.
 
@@ -32,7 +32,7 @@ from sluice.sources.tables import read_table
 
 LENGTH = 50
 ANCHOR = 20
-#: Depth to which suffixes are sorted by quicksort, in bytes; a multiple of 8.
+#: Depth to which suffixes are sorted shallowly, in bytes; a multiple of 8.
 SHALLOW = 32
 #: A stretch is cut so that it holds at most so many passages. Its first and last one overlap.
 STRETCH = 48
