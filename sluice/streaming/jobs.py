@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.text import words
 from sluice.functions.time import aligned_snapshot, partition_id, window_start
@@ -16,8 +17,11 @@ from sluice.operators import cells, csvdrops, lookup, stations
 from sluice.plans.messages import message_cells, stamped_rows
 from sluice.sinks import tables
 from sluice.sinks.partitioned import window_day
+from sluice.streaming import topic
 from sluice.streaming.run import batch_partition_writer, replace_batch, run_available, to_files, watermark_of
 
+MESSAGE_FIELDS = ["msg_id", "publish_ts", "received_at", "payload", "source", "attempt"]
+
 
 def _latest_per(df: DataFrame, key: list[str]) -> DataFrame:
     """The row of the largest ``batch_id`` per key: the last update written for it."""
@@ -27,6 +31,32 @@ def _latest_per(df: DataFrame, key: list[str]) -> DataFrame:
     ).select(*key, *[F.col(f"r.{c}").alias(c) for c in others])
 
 
+# Topic records decoded into messages ----------------------------------------------------
+
+
+def run_topic_ingest(
+    records: DataFrame, messages: tables.Table, quarantine: tables.Table, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Append the messages of a stream of topic records to their table, batch by batch; records that can't be
+    decoded go to the quarantine table as they are, with the reason. Nothing is dropped as late or
+    repeated. ``every`` keeps the stream running at that interval until it is stopped."""
+    write_messages, write_bad = batch_partition_writer(messages), batch_partition_writer(quarantine)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        decoded = topic.decode_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_messages(decoded.where("reason IS NULL").select(*MESSAGE_FIELDS), batch_id)
+            write_bad(decoded.where("reason IS NOT NULL").select("reason", *batch.columns), batch_id)
+        finally:
+            decoded.unpersist()
+
+    return run_available(records.writeStream.foreachBatch(each), checkpoint, every=every)
+
+
+def read_messages(spark: SparkSession, messages: tables.Table) -> DataFrame:
+    return tables.read(spark, messages).select(*MESSAGE_FIELDS)
+
+
 # Messages appended by window day -------------------------------------------------------
 
 
@@ -221,9 +251,6 @@ def read_word_counts(spark: SparkSession, table: tables.Table) -> DataFrame:
 
 # Deduplication ------------------------------------------------------------------------------
 
-DEDUP_FIELDS = ["msg_id", "publish_ts", "received_at", "payload", "source", "attempt"]
-
-
 def run_dedup(
     stream: DataFrame,
     table: tables.Table,
@@ -263,7 +290,7 @@ def run_dedup(
 
 def _first_rows(spark: SparkSession, table: tables.Table) -> DataFrame:
     rows = tables.read(spark, table)
-    fields = [c for c in DEDUP_FIELDS if c != "msg_id"]
+    fields = [c for c in MESSAGE_FIELDS if c != "msg_id"]
     return rows.groupBy("msg_id").agg(
         F.min_by(F.struct(*fields), F.struct("received_at", "attempt")).alias("m")
     ).select("msg_id", *[F.col(f"m.{c}").alias(c) for c in fields])

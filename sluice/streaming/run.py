@@ -11,12 +11,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from sluice.sinks import tables
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> StreamingQuery:
+def run_available(
+    writer: DataStreamWriter, checkpoint: str, path: str | None = None, every: str | None = None
+) -> StreamingQuery:
     """Run until everything available at start is processed, then stop; returns the finished
-    query (its last progress holds the event-time watermark). Progress lives in
-    ``checkpoint``, so the next run resumes after the last committed batch."""
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    query (its last progress holds the event-time watermark). With ``every``, such as "10 seconds",
+    the query starts a batch at that interval instead and is returned while it runs, until it is
+    stopped. Progress lives in ``checkpoint``, so the next run resumes after the last committed batch."""
+    w = writer.option("checkpointLocation", checkpoint)
+    w = w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
     query = w.start(path) if path else w.start()
+    if every:
+        return query
     query.awaitTermination()
     if query.exception():
         raise query.exception()

@@ -51,21 +51,3 @@ def text_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int
         (F.col("pos") + 1).cast("int").alias("line_no"),
         F.regexp_replace("line", "\r$", "").alias("raw_line"),
     )
-
-
-def kafka_messages(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
-    """A message topic normalised to ``payload string, publish_ts timestamp`` plus the
-    broker coordinates (requires the Kafka connector on the class path)."""
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-    )
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.load().select(
-        F.col("value").cast("string").alias("payload"),
-        F.col("timestamp").alias("publish_ts"),
-        "partition",
-        "offset",
-    )
