@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.functions import json as J
+from sluice.functions.typed import from_json, misfit
 
 STATIONS_PATH = "$.data.stations"
 
@@ -259,3 +261,17 @@ def longest_unchanged_run(feed: DataFrame) -> DataFrame:
         return F.struct(cur.cast("long").alias("cur"), best.cast("long").alias("best"))
 
     return hours.select("station_id", F.aggregate("hours", zero, step)["best"].alias("longest_run"))
+
+
+def typed_stations(feed: DataFrame, schema: T.StructType) -> DataFrame:
+    """One row per element of ``stations`` in good bodies: ``feed_id``, ``fetched_at``, ``position``, the ``element``,
+    its ``row`` typed by ``schema``, and ``field`` and ``reason`` where it doesn't fit. A further array level
+    or any other value in place of a station has the reason ``not_an_object``."""
+    elements = parse_feed(feed).select(
+        "feed_id", "fetched_at", F.posexplode_outer("stations").alias("position", "element")
+    ).where(F.col("position").isNotNull())
+    station = J.object_at(F.col("element"), "$")
+    judged = elements.withColumn("field", F.when(station, misfit(F.col("element"), schema))).withColumn(
+        "reason", F.when(~F.coalesce(station, F.lit(False)), "not_an_object").when(F.col("field").isNotNull(), "bad_value")
+    )
+    return judged.withColumn("row", F.when(F.col("reason").isNull(), from_json(F.col("element"), schema)))

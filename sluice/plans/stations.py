@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.functions.time import iso_instant_text
 from sluice.operators import stations
 from sluice.sinks import tables
+from sluice.sources.files import schema_from_json_fields
 from sluice.sources.tables import read_table
 
 
@@ -43,6 +46,38 @@ WHERE NOT coalesce(json_valid(body), false) OR trim(body) = ''
 """
 
 
+#: The schema file of the typed station table.
+STATION_SCHEMA_JSON = """[
+  {"name": "id", "type": "STRING"}, {"name": "name", "type": "STRING"},
+  {"name": "bikes", "type": "INT64"}, {"name": "docks", "type": "INT64"},
+  {"name": "lat", "type": "FLOAT64"}, {"name": "lon", "type": "FLOAT64"},
+  {"name": "ok", "type": "BOOL"}, {"name": "tags", "type": "STRING", "mode": "REPEATED"},
+  {"name": "meta", "type": "RECORD", "fields": [{"name": "fw", "type": "STRING"}, {"name": "zone", "type": "INT64"}]}
+]"""
+
+
+def load_typed_stations(feed: DataFrame, schema_json: str, table: tables.Table, quarantine: tables.Table) -> None:
+    """Append one row per station report, typed by a schema file, and set aside the stations that don't fit,
+    with field and reason."""
+    judged = stations.typed_stations(feed, schema_from_json_fields(schema_json)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good = judged.where("reason IS NULL").select("feed_id", "fetched_at", F.col("position").cast("int"), "row.*")
+        bad = judged.where("reason IS NOT NULL").select(
+            "feed_id", "fetched_at", F.col("position").cast("int"), "field", "reason", F.to_json("element").alias("station")
+        )
+        tables.append(good, table, create_schema=good.schema)
+        tables.append(bad, quarantine, create_schema=bad.schema)
+    finally:
+        judged.unpersist()
+
+
+def station_typed_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The station feed as a typed table with a repeated and a nested column."""
+    table, quarantine = tables.new_table(spark, "typed_stations"), tables.new_table(spark, "station_misfits")
+    load_typed_stations(_feed(spark, base_dir), STATION_SCHEMA_JSON, table, quarantine)
+    return tables.read(spark, table)
+
+
 def peek_first_station(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fields of the first station of the first usable document."""
     return stations.first_station(_feed(spark, base_dir))

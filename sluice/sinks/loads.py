@@ -8,12 +8,14 @@ listed for (overwrites, after validation).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.operators import plays
 from sluice.sinks import tables
+from sluice.sources import csvrecords
 from sluice.sources.files import read_avro
 
 # Avro reader schema of a play record; dateTime is a timestamp in microseconds.
@@ -131,3 +133,17 @@ def convert_avro_to_parquet(
     tables.write_parquet(converted, out, partition_by=partition_by)
     back = spark.read.parquet(out)
     return back.select(*converted.columns)
+
+
+def load_csv_records(
+    records: DataFrame, table: tables.Table, quarantine: tables.Table, strict: bool = False
+) -> None:
+    """Append the good records of CSV files to ``table`` and the bad ones to ``quarantine``; both tables are
+    created when missing. ``strict``: a file with a bad record is not loaded at all."""
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = csvrecords.good_rows(records, strict), csvrecords.bad_records(records)
+        tables.append(good, table, create_schema=good.schema)
+        tables.append(bad, quarantine, create_schema=bad.schema)
+    finally:
+        records.unpersist()

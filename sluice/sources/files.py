@@ -26,6 +26,8 @@ SCHEMA_FILE_TYPES = {
     "TIMESTAMP": T.TimestampType(),
     "DATE": T.DateType(),
     "BYTES": T.BinaryType(),
+    "DATETIME": T.TimestampNTZType(),
+    "NUMERIC": T.DecimalType(38, 9),
 }
 
 
@@ -78,16 +80,26 @@ def read_parquet(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.parquet(*_paths(paths))
 
 
-def schema_from_json_fields(text: str) -> T.StructType:
-    """A ``StructType`` from a JSON list of ``{"name", "type"[, "mode"]}`` fields."""
-    fields = []
-    for f in json.loads(text):
-        kind = f["type"].upper()
-        if kind not in SCHEMA_FILE_TYPES:
+def _schema_of_fields(fields: list[dict]) -> T.StructType:
+    out = []
+    for f in fields:
+        kind, mode = f["type"].upper(), f.get("mode", "NULLABLE").upper()
+        if kind in ("RECORD", "STRUCT"):
+            own = _schema_of_fields(f["fields"])
+        elif kind in SCHEMA_FILE_TYPES:
+            own = SCHEMA_FILE_TYPES[kind]
+        else:
             raise ValueError(f"unknown column type {f['type']!r} for {f['name']!r}")
-        nullable = f.get("mode", "NULLABLE").upper() != "REQUIRED"
-        fields.append(T.StructField(f["name"], SCHEMA_FILE_TYPES[kind], nullable))
-    return T.StructType(fields)
+        if mode == "REPEATED":
+            own = T.ArrayType(own)
+        out.append(T.StructField(f["name"], own, mode != "REQUIRED"))
+    return T.StructType(out)
+
+
+def schema_from_json_fields(text: str) -> T.StructType:
+    """A ``StructType`` from a JSON list of ``{"name", "type"[, "mode"][, "fields"]}`` fields. A repeated
+    field is an array, a record a struct of its own fields."""
+    return _schema_of_fields(json.loads(text))
 
 
 def read_schema_file(spark: SparkSession, path: str) -> T.StructType:

@@ -17,6 +17,7 @@ from sluice.operators import cells, csvdrops, lookup, stations
 from sluice.plans.messages import message_cells, stamped_rows
 from sluice.sinks import tables
 from sluice.sinks.partitioned import window_day
+from sluice.sources import csvrecords
 from sluice.streaming import topic
 from sluice.streaming.run import batch_partition_writer, replace_batch, run_available, to_files, watermark_of
 
@@ -411,6 +412,22 @@ def run_csv_arrival(
     run_available(lines.writeStream.foreachBatch(each), checkpoint)
 
 
+def run_csv_records(
+    records: DataFrame, table: tables.Table, quarantine: tables.Table, checkpoint: str, strict: bool = False, every: str | None = None
+) -> StreamingQuery:
+    """Load CSV files of any schema as they arrive (``sources.csvrecords.stream_records``), each once."""
+    write_good, write_bad = batch_partition_writer(table), batch_partition_writer(quarantine)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_good(csvrecords.good_rows(kept, strict), batch_id)
+            write_bad(csvrecords.bad_records(kept), batch_id)
+        finally:
+            kept.unpersist()
+
+    return run_available(records.writeStream.foreachBatch(each), checkpoint, every=every)
+
 
 # Periodic lookup snapshots ----------------------------------------------------------------
 
