@@ -19,7 +19,7 @@ from sluice.sinks import tables
 from sluice.sinks.partitioned import window_day
 from sluice.sources import csvrecords
 from sluice.streaming import topic
-from sluice.streaming.run import batch_partition_writer, replace_batch, run_available, to_files, watermark_of
+from sluice.streaming.run import batch_partition_writer, open_state, replace_batch, run_available, to_files
 
 MESSAGE_FIELDS = ["msg_id", "publish_ts", "received_at", "payload", "source", "attempt"]
 
@@ -178,61 +178,43 @@ def read_fan_out(spark: SparkSession, warehouse: tables.Table, cell_table: table
 
 # Window counts ------------------------------------------------------------------------------
 
+WINDOW_COUNTS = "window_start timestamp, window_end timestamp, messages bigint, distinct_messages bigint"
 
-def run_window_counts(
-    stream: DataFrame,
-    table: tables.Table,
-    checkpoint: str,
-    seconds: int = 20,
-    delay: str = "4 hours",
-    closed: tables.Table | None = None,
-) -> None:
-    """Count messages per (window, msg_id) in Spark's state store with a watermark on
-    ``publish_ts``; rows behind the watermark are dropped and closed windows leave the
-    state. Each batch writes the counts it updated to ``table``.
 
-    With ``closed``, every window whose end the watermark has passed is appended to that table
-    once, after the run: its counts can no longer change.
-    """
-    counts = (
-        stream.withWatermark("publish_ts", delay)
-        .groupBy(F.window("publish_ts", f"{seconds} seconds"), "msg_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "msg_id", "n")
-    )
-    write = batch_partition_writer(table)
-    query = run_available(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    mark = watermark_of(query)
-    spark = stream.sparkSession
-    if closed is not None and mark is not None and tables.exists(spark, table):
-        _close_windows(spark, table, closed, mark)
-
-
-def _window_totals(spark: SparkSession, table: tables.Table) -> DataFrame:
-    latest = _latest_per(tables.read(spark, table), ["window_start", "msg_id"])
-    return latest.groupBy("window_start", "window_end").agg(
-        F.sum("n").alias("messages"), F.count(F.lit(1)).alias("distinct_messages")
-    )
+def _per_window(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window").agg(F.sum("n").alias("messages"), F.count(F.lit(1)).alias("distinct_messages"))
+
 
+def _bounds(counts: DataFrame) -> DataFrame:
+    start, end = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
+    return counts.select(start, end, "messages", "distinct_messages")
+
+
+def run_window_counts(
+    stream: DataFrame, path: str, checkpoint: str, seconds: int = 20, delay: str = "4 hours", every: str | None = None
+) -> StreamingQuery:
+    """Count messages, and distinct ones, per window of ``publish_ts``.
 
-def _close_windows(spark: SparkSession, table: tables.Table, closed: tables.Table, watermark: str) -> None:
-    done = _window_totals(spark, table).where(F.col("window_end") <= F.lit(watermark).cast("timestamp"))
-    if tables.exists(spark, closed):
-        done = done.join(tables.read(spark, closed).select("window_start"), "window_start", "left_anti")
-    tables.append(done, closed, create_schema=done.schema)
+    A window is appended to the table at ``path`` once, with its final counts, when the watermark passes its
+    end, while the stream goes on. Until then its counts are in Spark's state store, where ``read_window_counts``
+    reads them. Rows behind the watermark are dropped.
+    """
+    counts = stream.withWatermark("publish_ts", delay).groupBy(F.window("publish_ts", f"{seconds} seconds"), "msg_id")
+    return to_files(_bounds(_per_window(counts.agg(F.count(F.lit(1)).alias("n")))), path, checkpoint, every=every)
 
 
-def read_closed_windows(spark: SparkSession, closed: tables.Table) -> DataFrame:
-    return tables.read(spark, closed)
+def read_closed_windows(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(WINDOW_COUNTS).parquet(path)
 
 
-def read_window_counts(spark: SparkSession, table: tables.Table, closed: tables.Table | None = None) -> DataFrame:
-    """Every window counted so far: the closed ones, and the open ones as they stand."""
-    totals = _window_totals(spark, table)
-    if closed is None or not tables.exists(spark, closed):
-        return totals
-    done = tables.read(spark, closed)
-    return done.unionByName(totals.join(done.select("window_start"), "window_start", "left_anti"))
+def read_window_counts(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
+    """Every window counted so far: the closed ones, and the open ones as of the last finished batch."""
+    # The first aggregation of the query, by window and message, has the higher number.
+    still = open_state(spark, checkpoint, operator=1).select("key.window", "value.count")
+    still = _bounds(_per_window(still.withColumnRenamed("count", "n")))
+    # Listed after the state: a window that closes in between is in both, and counts as closed.
+    done = read_closed_windows(spark, path)
+    return done.unionByName(still.join(done.select("window_start"), "window_start", "left_anti"))
 
 
 # Word counts --------------------------------------------------------------------------------
@@ -252,58 +234,24 @@ def read_word_counts(spark: SparkSession, table: tables.Table) -> DataFrame:
 
 # Deduplication ------------------------------------------------------------------------------
 
-def run_dedup(
-    stream: DataFrame,
-    table: tables.Table,
-    checkpoint: str,
-    delay: str = "4 hours",
-    passed: tables.Table | None = None,
-) -> None:
-    """Keep, per message, its first row received (smallest attempt on a tie).
 
-    A streaming aggregation keyed by ``(msg_id, publish_ts)`` holds the first delivery in
-    Spark's state store until the watermark on ``publish_ts`` passes; each batch writes the
-    messages it saw to ``table``. A copy arriving after its state expired is dropped as late.
-    With ``passed``, messages the watermark has passed are appended to that table once, after
-    the run: no later copy can change them.
+def run_dedup(stream: DataFrame, path: str, checkpoint: str, delay: str = "4 hours", every: str | None = None) -> StreamingQuery:
+    """Pass each message once: its first row received (smallest attempt on a tie).
+
+    A streaming aggregation keyed by ``(msg_id, publish_ts)`` holds the first delivery in Spark's state store
+    until the watermark on ``publish_ts`` passes. Then no later copy can change it, and it is appended to
+    the table at ``path``, while the stream goes on. A copy arriving after that is dropped as late.
     """
-    first = (
-        stream.withWatermark("publish_ts", delay)
-        .groupBy("msg_id", "publish_ts")
-        .agg(
-            F.min_by(
-                F.struct("received_at", "payload", "source", "attempt"), F.struct("received_at", "attempt")
-            ).alias("f")
-        )
-        .select("msg_id", "publish_ts", "f.received_at", "f.payload", "f.source", "f.attempt")
-    )
-    query = run_available(
-        first.writeStream.outputMode("update").foreachBatch(batch_partition_writer(table)), checkpoint
-    )
-    mark = watermark_of(query)
-    spark = stream.sparkSession
-    if passed is not None and mark is not None and tables.exists(spark, table):
-        done = _first_rows(spark, table).where(F.col("publish_ts") <= F.lit(mark).cast("timestamp"))
-        if tables.exists(spark, passed):
-            done = done.join(tables.read(spark, passed).select("msg_id"), "msg_id", "left_anti")
-        tables.append(done, passed, create_schema=done.schema)
-
-
-def _first_rows(spark: SparkSession, table: tables.Table) -> DataFrame:
-    rows = tables.read(spark, table)
-    fields = [c for c in MESSAGE_FIELDS if c != "msg_id"]
-    return rows.groupBy("msg_id").agg(
-        F.min_by(F.struct(*fields), F.struct("received_at", "attempt")).alias("m")
-    ).select("msg_id", *[F.col(f"m.{c}").alias(c) for c in fields])
-
-
-def read_dedup(spark: SparkSession, table: tables.Table, passed: tables.Table | None = None) -> DataFrame:
-    """One row per message id: those already passed, and the rest as they stand."""
-    current = _first_rows(spark, table)
-    if passed is None or not tables.exists(spark, passed):
-        return current
-    done = tables.read(spark, passed)
-    return done.unionByName(current.join(done.select("msg_id"), "msg_id", "left_anti"))
+    first = F.min_by(F.struct("received_at", "payload", "source", "attempt"), F.struct("received_at", "attempt"))
+    firsts = stream.withWatermark("publish_ts", delay).groupBy("msg_id", "publish_ts").agg(first.alias("first"))
+    return to_files(firsts.select("msg_id", "publish_ts", "first.*"), path, checkpoint, every=every)
+
+
+def read_dedup(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
+    """One row per message: those already passed, and those still waiting as of the last finished batch."""
+    waiting = open_state(spark, checkpoint).select("key.*", "value.valueWithExtremumOrdering.*")
+    passed = spark.read.schema(waiting.schema).parquet(path)
+    return passed.unionByName(waiting.join(passed.select("msg_id", "publish_ts"), ["msg_id", "publish_ts"], "left_anti"))
 
 
 # Lookup enrichment ----------------------------------------------------------------------------

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -15,7 +15,7 @@ def run_available(
     writer: DataStreamWriter, checkpoint: str, path: str | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Run until everything available at start is processed, then stop; returns the finished
-    query (its last progress holds the event-time watermark). With ``every``, such as "10 seconds",
+    query. With ``every``, such as "10 seconds",
     the query starts a batch at that interval instead and is returned while it runs, until it is
     stopped. Progress lives in ``checkpoint``, so the next run resumes after the last committed batch."""
     w = writer.option("checkpointLocation", checkpoint)
@@ -29,19 +29,20 @@ def run_available(
     return query
 
 
-def watermark_of(query: StreamingQuery) -> str | None:
-    """The event-time watermark reached by a finished query, as ISO text, if any."""
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    return None if mark in (None, "1970-01-01T00:00:00.000Z") else mark
+def open_state(spark: SparkSession, checkpoint: str, operator: int = 0) -> DataFrame:
+    """What a stateful operator of a query holds as of its last finished batch: ``key`` and ``value``. The
+    operator nearest to the sink has number 0."""
+    return spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
 
 
-def to_files(stream: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None) -> None:
+def to_files(
+    stream: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None, every: str | None = None
+) -> StreamingQuery:
     """Append a stream to Parquet files with the exactly-once file sink."""
     writer = stream.writeStream.format("parquet").outputMode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    run_available(writer, checkpoint, path)
+    return run_available(writer, checkpoint, path, every)
 
 
 def batch_partition_writer(

@@ -55,45 +55,41 @@ def message_rows():
 
 def test_dedup_and_window_counts_equal_batch(spark, tmp_path):
     df = spark.createDataFrame(message_rows(), MSG_SCHEMA)
-    dedup = tables.new_table(spark, "s_dedup")
-    passed = tables.new_table(spark, "s_passed")
-    land_in_two_runs(
-        spark, tmp_path / "a", df, ["received_at"], lambda s, c: jobs.run_dedup(s, dedup, c, delay="1 minute", passed=passed)
-    )
-    once = [r.msg_id for r in tables.read(spark, passed).collect()]
+    out, state = str(tmp_path / "unique"), str(tmp_path / "unique-checkpoint")
+    land_in_two_runs(spark, tmp_path / "a", df, ["received_at"], lambda s, _: jobs.run_dedup(s, out, state, delay="1 minute"))
+    once = [r.msg_id for r in spark.read.parquet(out).collect()]
     assert once and len(once) == len(set(once))
-    got = sorted(tuple(r) for r in jobs.read_dedup(spark, dedup, passed).collect())
-    want = sorted(tuple(r)[:-1] for r in messages.first_deliveries(df).select(*jobs.DEDUP_FIELDS, "deliveries").collect())
+    got = sorted(tuple(r) for r in jobs.read_dedup(spark, out, state).collect())
+    want = sorted(tuple(r)[:-1] for r in messages.first_deliveries(df).select(*jobs.MESSAGE_FIELDS, "deliveries").collect())
     # message 999 lands two hours after publishing, far behind the one-minute watermark
     assert got == [w for w in want if w[0] != 999]
-    counts = tables.new_table(spark, "s_windows")
-    closed = tables.new_table(spark, "s_closed")
-    land_in_two_runs(
-        spark, tmp_path / "b", df, ["received_at"], lambda s, c: jobs.run_window_counts(s, counts, c, closed=closed)
-    )
-    got = sorted(tuple(r) for r in jobs.read_window_counts(spark, counts, closed).collect())
+    out, state = str(tmp_path / "windows"), str(tmp_path / "windows-checkpoint")
+    land_in_two_runs(spark, tmp_path / "b", df, ["received_at"], lambda s, _: jobs.run_window_counts(s, out, state))
+    got = sorted(tuple(r) for r in jobs.read_window_counts(spark, out, state).collect())
     want = sorted(
         tuple(r) for r in messages.tumbling_counts(df, 20).select("window_start", "window_end", "messages", "distinct_messages").collect()
     )
     assert got == want
 
 
-def test_closed_windows_are_emitted_once_and_final(spark, tmp_path):
-    df = spark.createDataFrame(message_rows(), MSG_SCHEMA)
-    counts = tables.new_table(spark, "s_windows_short")
-    closed = tables.new_table(spark, "s_closed_short")
-    land_in_two_runs(
-        spark,
-        tmp_path,
-        df,
-        ["received_at"],
-        lambda s, c: jobs.run_window_counts(s, counts, c, delay="2 minutes", closed=closed),
-    )
-    done = jobs.read_closed_windows(spark, closed).collect()
-    assert done and len({r.window_start for r in done}) == len(done)
-    final = {r.window_start: tuple(r) for r in jobs.read_window_counts(spark, counts, closed).collect()}
-    assert all(final[r.window_start] == tuple(r) for r in done)
-    assert max(r.window_end for r in done) <= max(final)
+def test_closed_windows_come_out_once_while_the_stream_runs(spark, tmp_path):
+    df = spark.createDataFrame(message_rows(), MSG_SCHEMA).where("msg_id <> 999")
+    landing, out, state = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    df.where("publish_ts < '2026-03-02 00:04:00'").write.parquet(landing)
+    query = jobs.run_window_counts(file_stream(spark, landing, df.schema), out, state, delay="2 minutes", every="1 second")
+    try:
+        query.processAllAvailable()
+        early = {r.window_start: tuple(r) for r in jobs.read_closed_windows(spark, out).collect()}
+        assert query.isActive and early and max(early) < at(240 - 120)
+        df.where("publish_ts >= '2026-03-02 00:04:00'").write.mode("append").parquet(landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    done = jobs.read_closed_windows(spark, out).collect()
+    assert len({r.window_start for r in done}) == len(done) > len(early)
+    final = {r.window_start: tuple(r) for r in jobs.read_window_counts(spark, out, state).collect()}
+    assert all(final[start] == row for start, row in early.items())
+    assert len(final) == messages.tumbling_counts(df, 20).count()
 
 
 def test_word_counts_and_cells_equal_batch(spark, tmp_path):
