@@ -65,6 +65,27 @@ def state_at(changes: DataFrame, as_of: str | datetime | Column | None = None) -
     )
 
 
+def snapshots(changes: DataFrame, first_us: int, last_us: int, every_s: int) -> DataFrame:
+    """The complete table at every tick from ``first_us`` to ``last_us`` (microseconds, a multiple of ``every_s``
+    seconds apart): ``snapshot_ts, key, value``. A null key fails the job.
+
+    Each version of each key is expanded to the ticks inside its validity interval, so the work is
+    proportional to the output and independent of how keys are distributed. A key's versions never overlap,
+    so no snapshot can hold a key twice.
+    """
+    step, us = every_s * 1_000_000, F.unix_micros
+    to_tick = lambda t: t + F.pmod(F.lit(first_us) - t, F.lit(step))  # the first tick at or after t
+    low = F.greatest(F.lit(first_us), to_tick(us("valid_from")))
+    high = F.least(F.lit(last_us), F.coalesce(to_tick(us("valid_to")) - step, F.lit(last_us)))
+    key = F.coalesce(F.col("event_id").cast("string"), F.raise_error(F.lit("the lookup holds a null key")))
+    return (
+        version_history(changes)
+        .where(low <= high)
+        .select(key.alias("key"), F.col("event_ts").alias("value"), F.explode(F.sequence(low, high, F.lit(step))).alias("tick"))
+        .select(F.timestamp_micros("tick").alias("snapshot_ts"), "key", "value")
+    )
+
+
 def merge_changes(changes: DataFrame, location: str) -> str:
     """Merge changes into the keyed lookup table at ``location``; returns its new version."""
     return keyed.merge(normalize_changes(changes), location, ["event_id"], ["changed_at", "change_id"])

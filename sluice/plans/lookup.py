@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from sluice.session import fresh_location
 from sluice.sinks import tables
 from sluice.sources.files import read_sql_query
 from sluice.sources.tables import read_table
+from sluice.streaming import jobs
 
 DEFAULT_AS_OF = "2026-03-30T00:00:00Z"
 
@@ -235,31 +238,12 @@ def periodic_lookup_snapshots(
     tick_end: str = "2026-03-02T01:00:00Z",
     every_s: int = 10,
 ) -> DataFrame:
-    """A complete key/value snapshot of the lookup on every tick of ``[tick_start,
-    tick_end)``, written under one ``snapshot_ts`` partition per tick and read back.
-
-    Each version of each key is expanded to the ticks inside its validity interval, so the
-    work is proportional to the output and independent of how keys are distributed. A key's
-    versions never overlap, so every snapshot holds each key at most once by construction.
-    """
-    versions = lookup.version_history(_changes(spark, base_dir))
-    start = F.lit(tick_start).cast("timestamp")
-    end = F.lit(tick_end).cast("timestamp")
-    step = every_s * 1_000_000
-    us = F.unix_micros
-    # first tick at or after valid_from, last tick before min(valid_to, tick_end)
-    lo = F.greatest(us(start), us("valid_from") + F.pmod(-us("valid_from"), F.lit(step)))
-    hi_excl = F.least(us(end), F.coalesce(us("valid_to"), us(end)))
-    hi = hi_excl - 1 - F.pmod(hi_excl - 1 - us(start), F.lit(step))
-    ticks = versions.where(lo <= hi).select(
-        F.col("event_id").cast("string").alias("key"),
-        F.col("event_ts").alias("value"),
-        F.explode(F.sequence(lo, hi, F.lit(step))).alias("t"),
-    )
-    snaps = ticks.select(F.timestamp_micros("t").alias("snapshot_ts"), "key", "value")
-    location = fresh_location(spark, "lookup_snapshots")
-    tables.write_partitioned(snaps, location, ["snapshot_ts"])
-    return spark.read.schema(snaps.schema).parquet(location).select("snapshot_ts", "key", "value")
+    """A complete key/value snapshot of the lookup on every tick of ``[tick_start, tick_end)``, taken by the
+    snapshot stream and read back. All these ticks are past, so the stream makes up for them at once."""
+    start, end = (datetime.fromisoformat(t) for t in (tick_start, tick_end))
+    location, checkpoint = fresh_location(spark, "lookup_snapshots"), fresh_location(spark, "checkpoint-snapshots")
+    jobs.run_periodic_snapshots(spark, lambda: _changes(spark, base_dir), location, checkpoint, every_s, start, end)
+    return jobs.read_snapshots(spark, location)
 
 
 PERIODIC_LOOKUP_SNAPSHOTS_SQL = """

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from sluice.sinks.partitioned import window_day
 from sluice.sources import csvrecords
 from sluice.streaming import topic
 from sluice.streaming.run import batch_partition_writer, open_state, replace_batch, run_available, to_files
+from sluice.streaming.sources import tick_stream
 
 MESSAGE_FIELDS = ["msg_id", "publish_ts", "received_at", "payload", "source", "attempt"]
 
@@ -385,60 +387,35 @@ def run_periodic_snapshots(
     changes_loader: Callable[[], DataFrame],
     location: str,
     checkpoint: str,
-    every_s: int = 10,
-    start: str = "2026-03-02T00:00:00Z",
-    ticks: int | None = None,
-) -> None:
-    """On each tick of a deterministic rate stream, re-read the lookup and write its complete
-    snapshot at that tick under the tick's ``snapshot_ts`` partition of ``location``; a
-    replayed tick overwrites its own partition and a restart resumes at the next tick. No tick is
-    written before its time.
-
-    A repeated or null key within a snapshot fails the tick. With ``ticks`` the job stops
-    once the tick ``ticks - 1`` steps after ``start`` is written; a batch cut short by the stop
-    is not committed and runs again on restart. Without ``ticks`` it runs until stopped.
+    every_s: int,
+    start: datetime,
+    end: datetime | None = None,
+) -> StreamingQuery:
+    """On each tick from ``start``, re-read the lookup and write its complete snapshot at that tick under the tick's
+    ``snapshot_ts`` partition of ``location``. No tick is written before its time; ticks missed while the job was
+    down are made up for together.
+
+    A null or repeated key fails the batch. A batch is committed once its snapshots are written, and replaces their
+    partitions if it runs again; a restart goes on at the next tick. The job returns when all ticks before ``end``
+    are written; without ``end``, it returns the running query.
     """
-    from datetime import datetime
-
-    first_ms = int(datetime.fromisoformat(start.replace("Z", "+00:00")).timestamp() * 1000)
-    last_us = None if ticks is None else (first_ms + (ticks - 1) * every_s * 1000) * 1000
-    reached = {"done": False}
-    rate = (
-        spark.readStream.format("rate-micro-batch")
-        .option("rowsPerBatch", 1)
-        .option("startTimestamp", first_ms)
-        .option("advanceMillisPerBatch", every_s * 1000)
-        .load()
-    )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        for (us,) in batch.select(F.unix_micros("timestamp")).collect():
-            if last_us is not None and us > last_us:
-                return
-            # Past ticks are made up for at once; a tick still to come waits for its time.
-            time.sleep(max(0.0, us / 1e6 - time.time()))
-            tick = F.timestamp_micros(F.lit(us))
-            state = lookup.state_at(changes_loader(), tick)
-            snap = lookup.unique_key_value(state, "event_id", "event_ts")
-            tables.write_partitioned(
-                snap.select(tick.alias("snapshot_ts"), "key", "value"), location, ["snapshot_ts"], replace=True
-            )
-            if last_us is not None and us >= last_us:
-                reached["done"] = True
-
-    query = (
-        rate.writeStream.foreachBatch(each)
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime="0 seconds")
-        .start()
-    )
-    try:
-        while query.isActive and not reached["done"]:
-            query.awaitTermination(0.2)
-    finally:
-        query.stop()
-    if query.exception():
-        raise query.exception()
+        first, last = batch.agg(F.min(F.unix_micros("tick")), F.max(F.unix_micros("tick"))).first()
+        if first is not None:
+            rows = lookup.snapshots(changes_loader(), first, last, every_s)
+            tables.write_partitioned(rows, location, ["snapshot_ts"], replace=True)
+
+    ticks = tick_stream(spark, start, every_s, end)
+    query = run_available(ticks.writeStream.foreachBatch(each), checkpoint, every="1 second")
+    if end is not None:
+        try:
+            while query.isActive and time.time() < end.timestamp() - every_s:
+                query.awaitTermination(1)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    return query
 
 
 def read_snapshots(spark: SparkSession, location: str) -> DataFrame:

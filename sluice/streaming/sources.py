@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import math
+import time
+from collections.abc import Iterator
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from sluice.session import use_utc
 
@@ -51,3 +57,45 @@ def text_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int
         (F.col("pos") + 1).cast("int").alias("line_no"),
         F.regexp_replace("line", "\r$", "").alias("raw_line"),
     )
+
+
+class _Ticks(DataSourceStreamReader):
+    """The offset is the number of ticks so far."""
+
+    def __init__(self, start: float, every_s: int, count: int | None):
+        self.start, self.every_s, self.count = start, every_s, count
+
+    def initialOffset(self) -> dict:
+        return {"ticks": 0}
+
+    def latestOffset(self) -> dict:
+        due = max(0, int((time.time() - self.start) // self.every_s) + 1)
+        return {"ticks": due if self.count is None else min(due, self.count)}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition((start["ticks"], end["ticks"]))] if start != end else []
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        for i in range(*partition.value):
+            yield (datetime.fromtimestamp(self.start + i * self.every_s, timezone.utc),)
+
+
+def tick_stream(spark: SparkSession, start: datetime, every_s: int, end: datetime | None = None) -> DataFrame:
+    """A row (``tick timestamp``) every ``every_s`` seconds from ``start``, each once its time has come, up to
+    ``end`` without it."""
+    use_utc(spark)
+    count = None if end is None else max(0, math.ceil((end - start).total_seconds() / every_s))
+
+    class Ticks(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return "ticks"
+
+        def schema(self) -> str:
+            return "tick timestamp"
+
+        def streamReader(self, schema) -> DataSourceStreamReader:
+            return _Ticks(start.timestamp(), every_s, count)
+
+    spark.dataSource.register(Ticks)
+    return spark.readStream.format("ticks").load()

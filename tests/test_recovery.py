@@ -3,6 +3,7 @@ files, a lost catalog, clocks, and values at the edge of their type."""
 
 import os
 import time
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
@@ -73,7 +74,7 @@ def test_repeated_member_names_keep_the_document(spark):
 
 def test_snapshots_wait_for_their_time(spark, tmp_path):
     changes = spark.createDataFrame([], "change_id bigint, event_id bigint, event_ts string, op string, changed_at timestamp")
-    start = int(time.time()) + 4
-    text = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime(start))
-    jobs.run_periodic_snapshots(spark, lambda: changes, str(tmp_path / "s"), str(tmp_path / "c"), every_s=2, start=text, ticks=2)
-    assert time.time() >= start + 2
+    start = datetime.fromtimestamp(int(time.time()) + 4, timezone.utc)
+    end = start + timedelta(seconds=4)
+    jobs.run_periodic_snapshots(spark, lambda: changes, str(tmp_path / "s"), str(tmp_path / "c"), 2, start, end)
+    assert time.time() >= start.timestamp() + 2

@@ -148,19 +148,43 @@ def test_lookup_merge_and_enrichment_streams_equal_batch(spark, tmp_path):
 
 def test_periodic_snapshots_resume_at_the_next_tick(spark, tmp_path):
     changes = spark.createDataFrame(change_rows(), CHANGE_SCHEMA)
-    snaps = str(tmp_path / "snapshots")
-    checkpoint = str(tmp_path / "ticks")
-    jobs.run_periodic_snapshots(spark, lambda: changes, snaps, checkpoint, every_s=10, start="2026-03-02T00:00:00Z", ticks=2)
-    jobs.run_periodic_snapshots(spark, lambda: changes, snaps, checkpoint, every_s=10, start="2026-03-02T00:00:00Z", ticks=4)
+    snaps, checkpoint = str(tmp_path / "snapshots"), str(tmp_path / "ticks")
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    for seconds in (20, 20, 40, 45):
+        end = start + dt.timedelta(seconds=seconds)
+        jobs.run_periodic_snapshots(spark, lambda: changes, snaps, checkpoint, 10, start, end)
     got = {}
     for r in jobs.read_snapshots(spark, snaps).collect():
         got.setdefault(r.snapshot_ts, {})[r.key] = r.value
-    assert sorted(got) == [at(0), at(10), at(20), at(30)]
+    assert sorted(got) == [at(0), at(10), at(20), at(30), at(40)]
     for t, snap in got.items():
         want = {r.key: r.value for r in lookup.unique_key_value(lookup.state_at(changes, F.lit(t)), "event_id", "event_ts").collect()}
         assert snap == want
 
 
+def test_a_stopped_snapshot_job_loses_no_tick(spark, tmp_path):
+    changes = spark.createDataFrame(change_rows(), CHANGE_SCHEMA)
+    snaps, checkpoint = str(tmp_path / "snapshots"), str(tmp_path / "ticks")
+    start = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    slow = {"wait": 2.0}
+
+    def load():
+        time.sleep(slow["wait"])  # so that the stop comes in the middle of a tick
+        return changes
+
+    for _ in range(2):
+        query = jobs.run_periodic_snapshots(spark, load, snaps, checkpoint, 1, start)
+        query.awaitTermination(3)
+        query.stop()
+    slow["wait"] = 0.0
+    end = dt.datetime.now(dt.timezone.utc) + dt.timedelta(seconds=2)
+    jobs.run_periodic_snapshots(spark, load, snaps, checkpoint, 1, start, end)
+    ticks = sorted(r.snapshot_ts for r in jobs.read_snapshots(spark, snaps).select("snapshot_ts").distinct().collect())
+    first = start.replace(tzinfo=None)
+    assert ticks == [first + dt.timedelta(seconds=i) for i in range(len(ticks))]
+    assert ticks[-1] >= first + dt.timedelta(seconds=6)
+
+
 def test_aligned_join_stream_sees_the_last_snapshot_of_each_window(spark, tmp_path):
     snaps = tmp_path / "snaps"
     msgs = tmp_path / "msgs"
