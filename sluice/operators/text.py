@@ -83,3 +83,25 @@ def observe_line_metrics(lines: DataFrame, observation, line: str = "line") -> D
         F.min(n).alias("min_length"),
         F.max(n).alias("max_length"),
     )
+
+
+def keywords(lines: DataFrame, count: int = 10, line: str = "line") -> DataFrame:
+    """The words that best tell each file from the others: ``file_uri, rank, word, occurrences, files, score``.
+
+    A word scores its occurrences in the file times the logarithm of how many times rarer than the files it is,
+    rounded to nine digits; equal scores are ordered by word. Occurrences are counted before the shuffle, and the best
+    of each file are picked before the ranking gathers them.
+    """
+    own = lines.select("file_uri", F.explode(words(line)).alias("word")).groupBy("file_uri", "word").agg(F.count(F.lit(1)).alias("occurrences"))
+    spread = own.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    total = lines.agg(F.count_distinct("file_uri").alias("total"))
+    score = F.round(F.col("occurrences") * F.ln(F.col("total") / F.col("files")), 9)
+    ranking = Window.partitionBy("file_uri").orderBy(F.desc("score"), "word")
+    return (
+        own.join(spread, "word")
+        .join(F.broadcast(total))
+        .withColumn("score", score)
+        .withColumn("rank", F.row_number().over(ranking))
+        .where(F.col("rank") <= count)
+        .select("file_uri", "rank", "word", "occurrences", "files", "score")
+    )

@@ -4,8 +4,11 @@ are sometimes rewritten under the same name."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.operators import csvdrops
+from sluice.operators.multisets import applied, differences
+from sluice.session import fresh_location
 from sluice.sinks import tables
 from sluice.sources.files import schema_from_json_fields
 from sluice.sources.tables import read_table
@@ -96,6 +99,57 @@ def csv_load_with_schema_file(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read(spark, table)
 
 
+EVENT_KEYS = ["day", "file_uri", "event_id", "message"]
+
+
+def backfill_corrections(lines: DataFrame, table: tables.Table) -> DataFrame:
+    """Bring the event table (``EVENT_KEYS``, partitioned by the ``day`` on which a file first arrived) in line with the last
+    versions of files that were rewritten since, and return the changes made.
+
+    The changes are those between the table and the files as they are, so a repeated run finds nothing to do.
+    Only days with changes are written anew.
+    """
+    spark = lines.sparkSession
+    rewritten = csvdrops.rewritten_files(lines).select("file_uri", "last_arrival", F.to_date("first_arrival").alias("day"))
+    latest = lines.join(rewritten, "file_uri").where("arrived_at = last_arrival")
+    parsed = csvdrops.parse_lines(latest, EVENT_SCHEMA)
+    loaded = tables.read(spark, table).select(*EVENT_KEYS)
+    before = loaded.join(rewritten.select("file_uri"), "file_uri", "left_semi")
+    location = fresh_location(spark, "csv_corrections")
+    differences(before, parsed.where("reason IS NULL"), EVENT_KEYS).write.parquet(location)
+    changes = spark.read.parquet(location)
+    days = [r["day"] for r in changes.select("day").distinct().collect()]
+    if days:
+        # A table can't be read while its days are replaced.
+        after = fresh_location(spark, "csv_corrected_days")
+        applied(loaded.where(F.col("day").isin(days)), changes, EVENT_KEYS).write.parquet(after)
+        tables.overwrite_days(spark.read.parquet(after), table, days)
+    return changes
+
+
+def csv_correction_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every file as it first arrived, then correct the table for files that arrived again with other
+    lines. The result lists the rows added and removed."""
+    lines = _drops(spark, base_dir)
+    parsed = csvdrops.parse_lines(csvdrops.pick_version(lines, first=True), EVENT_SCHEMA).where("reason IS NULL")
+    rows = parsed.select("file_uri", "event_id", "message", F.to_date("arrived_at").alias("day"))
+    table = tables.new_table(spark, "csv_event_days")
+    tables.append(rows.hint("rebalance", "day"), table, create_schema=rows.schema, partition_by=["day"])
+    return backfill_corrections(lines, table).drop("day")
+
+
+CSV_CORRECTION_BACKFILL_SQL = (
+    "WITH lines AS (SELECT * FROM csv_drops), good AS (SELECT file_uri, arrived_at, event_id, message FROM "
+    + _TYPED_SQL
+    + """ WHERE reason IS NULL),
+v AS (SELECT file_uri, min(arrived_at) AS first, max(arrived_at) AS last FROM csv_drops GROUP BY 1),
+n AS (SELECT file_uri, event_id, message, (sum((arrived_at = last)::INT) - sum((arrived_at = first)::INT))::BIGINT AS n
+      FROM good JOIN v USING (file_uri) WHERE first < last GROUP BY ALL)
+SELECT file_uri, event_id, message, CASE WHEN n > 0 THEN 'add' ELSE 'remove' END AS action, abs(n) AS copies FROM n WHERE n <> 0
+"""
+)
+
+
 CSV_LOAD_WITH_SCHEMA_FILE_SQL = (
     _version_sql(False)
     + "SELECT file_uri, line_no, event_id, message FROM "

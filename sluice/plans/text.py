@@ -121,6 +121,23 @@ EVENT_TABLE_SCHEMA = T.StructType(
 )
 
 
+def file_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten words that best tell each text file from the others."""
+    return text.keywords(_lines(spark, base_dir))
+
+
+FILE_KEYWORDS_SQL = (
+    "WITH own AS (SELECT file_uri, word, count(*) AS occurrences FROM (SELECT file_uri, "
+    + _WORDS_SQL
+    + """ FROM text_lines) GROUP BY ALL),
+scored AS (SELECT *, round(occurrences * ln((SELECT count(DISTINCT file_uri) FROM text_lines) / files), 9) AS score
+           FROM own JOIN (SELECT word, count(*) AS files FROM own GROUP BY word) USING (word))
+SELECT file_uri, (row_number() OVER (PARTITION BY file_uri ORDER BY score DESC, word))::INTEGER AS rank, word, occurrences, files, score
+FROM scored QUALIFY rank <= 10
+"""
+)
+
+
 def stamp_lines(
     lines: DataFrame, run_ts: str, seed: int = 42, message: str = "test"
 ) -> DataFrame:
