@@ -58,7 +58,8 @@ class WordEncoder:
     def _new(self, word: str) -> bytes:
         """The ids of a word that is not known as it stands."""
         core = word.rstrip(_END_MARKS)
-        if core != word and core and core[-1].isalnum():
+        # Lower-casing may end other letters in a mark of their own, which belongs with the next ones.
+        if core != word and core and core[-1].isascii() and core[-1].isalnum():
             return self.word(core) + self.word(word[len(core) :])
         if "A" <= word[0] <= "Z":
             return self.word(word[0].lower() + word[1:])
@@ -243,11 +244,13 @@ def _offsets(lengths: list[int], sequence: list[int]) -> list[int]:
 def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, each piece's place, to pieces with a ``length`` of 1 to
     ``capacity``."""
-    mixed = pieces.withColumn("__mix", F.xxhash64("doc_id", "piece"))
-    rows = with_positions(mixed, ["__mix", "doc_id", "piece"], "pieces")
+    # In one column, so that theirs may have any names.
+    own = pieces.select(F.struct(*pieces.columns).alias("own"), F.xxhash64("doc_id", "piece").alias("mix"), "doc_id", "piece", "length")
+    rows = with_positions(own, ["mix", "doc_id", "piece"], "pieces", even=True)
     groups = F.ceil(F.col("total") / group_pieces)
     rows = rows.select(
-        *pieces.columns,
+        "own",
+        "length",
         (F.col("position") % groups).alias("__group"),
         F.floor(F.col("position") / groups).cast("int").alias("__at"),
     )
@@ -282,7 +285,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
         "__group", F.posexplode(F.arrays_zip("b.best", offsets("b.lengths", "b.best").alias("offset"))).alias("__at", "place")
     )
     return rows.join(places, ["__group", "__at"]).select(
-        *pieces.columns,
+        "own.*",
         (F.col("__group") * (1 << 20) + F.col("place.best")).alias("sequence_id"),
         F.col("place.offset").cast("long").alias("offset"),
     )

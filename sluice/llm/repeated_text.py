@@ -3,9 +3,9 @@
 A passage is ``LENGTH`` bytes. Each one is filed under its anchor, the lowest-hashed short string
 in it, so equal passages have equal anchors and neighbours mostly share one: a stretch of text with
 one anchor holds all passages filed there. Only stretches whose anchor several documents have are
-looked at, and equal stretches once. Where an anchor has different stretches, their suffixes are sorted in two ways: shallowly by whole-array sorts, eight bytes at a
-time, and where long prefixes are common by blind tries, which keep only the places where suffixes
-part. Suffixes that agree for ``LENGTH`` bytes are one passage, kept where it first occurs.
+looked at, and equal stretches once. Where an anchor has different stretches, their suffixes are sorted in
+two ways: shallowly by a multikey sort, eight bytes at a time, which goes on only within groups that are
+still tied, and where long prefixes are common by blind tries, which keep only the places where suffixes part. Suffixes that agree for ``LENGTH`` bytes are one passage, kept where it first occurs.
 
 Defined results:
 
@@ -40,6 +40,8 @@ STRETCH = 48
 _SORTED_BYTES = 4 << 20
 #: Anchors of more different stretches than this are resolved passage by passage, in a shuffle.
 CROWDED = 20_000
+#: Documents, about, from which the sizes of the tasks are planned.
+SAMPLE = 2000
 _CHUNK = 1 << 17
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -101,79 +103,128 @@ def stretch_hashes(text: np.ndarray, first: np.ndarray, count: np.ndarray) -> np
 
 
 class BlindTrie:
-    """Orders strings of equal length that have a long common beginning. A node is the depth at
-    which strings part and a child for each byte there; a leaf lists the equal strings."""
+    """Orders different strings of equal length that have a long common beginning. A node is the depth at
+    which strings part and a child for each byte there; a leaf is a string."""
 
-    def __init__(self, first: bytes, item: int):
-        self.root: list = [len(first), first, [item]]
+    def __init__(self, first: bytes):
+        self.root: list = [len(first), first]
 
-    def add(self, string: bytes, item: int) -> None:
+    def add(self, string: bytes) -> None:
         # Down by the branching bytes alone, to any leaf; one comparison then shows where to part.
         node = self.root
         while isinstance(node[1], dict):
             node = node[1].get(string[node[0]]) or next(iter(node[1].values()))
         leaf = node[1]
-        if leaf == string:
-            node[2].append(item)
-            return
         parting = next(i for i, (a, b) in enumerate(zip(leaf, string, strict=True)) if a != b)
         node = self.root
         while isinstance(node[1], dict) and node[0] < parting:
             node = node[1][string[node[0]]]
-        new = [len(string), string, [item]]
+        new = [len(string), string]
         if isinstance(node[1], dict) and node[0] == parting:
             node[1][string[parting]] = new
         else:
             node[:] = [parting, {leaf[parting]: list(node), string[parting]: new}]
 
-    def groups(self) -> Iterator[list[int]]:
-        """The items of equal strings, in the order of the strings."""
+    def strings(self) -> Iterator[bytes]:
+        """All strings in order."""
         waiting = [self.root]
         while waiting:
             node = waiting.pop()
             if isinstance(node[1], dict):
                 waiting += [node[1][b] for b in sorted(node[1], reverse=True)]
             else:
-                yield node[2]
+                yield node[1]
 
 
 def passage_classes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A number for the passage at each start, equal for equal passages and rising with them."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    order = np.arange(len(starts))
-    group = np.zeros(len(starts), np.int64)
-    eight = np.arange(8)
-    key = lambda at: padded[at[:, None] + eight].view(">u8")[:, 0]
-    for depth in range(0, SHALLOW, 8):
-        keys = key(starts[order] + depth)
+    """A number for the passage at each start, equal for equal passages and rising with them.
+
+    Suffixes are first sorted by eight bytes. After that, only groups that are still tied and that the next
+    eight bytes part are sorted again, down to the shallow depth; then blind tries order what still differs.
+    """
+    words = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    key = lambda at: words[at].byteswap()  # big-endian numbers rise with the bytes
+    keys = key(starts)
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.r_[True, keys[1:] != keys[:-1]]
+    deep = np.zeros(0, np.int64)
+    for depth in (*range(8, LENGTH - 8, 8), LENGTH - 8):
+        tied = np.flatnonzero(~(new & np.r_[new[1:], True]))
+        if not len(tied):
+            break
+        edges = np.flatnonzero(new[tied])
+        sizes = np.diff(np.r_[edges, len(tied)])
+        keys = key(starts[order[tied]] + depth)
+        same = np.r_[True, keys[1:] == keys[:-1]]
+        same[edges] = True
+        parted = ~np.logical_and.reduceat(same, edges)
+        if depth >= SHALLOW:
+            deep = np.union1d(deep, tied[edges[parted]])
+            continue
+        at = np.flatnonzero(np.repeat(parted, sizes))
+        group, keys = np.repeat(np.arange(len(edges)), sizes)[at], keys[at]
         by = np.lexsort((keys, group))
-        order, keys, group = order[by], keys[by], group[by]
-        new = np.r_[False, (keys[1:] != keys[:-1]) | (group[1:] != group[:-1])]
-        group = np.cumsum(new)
-    # Most groups agree to the end; only the others need a trie.
-    deep = np.zeros(len(order), bool)
-    for depth in (*range(SHALLOW, LENGTH - 8, 8), LENGTH - 8):
-        keys = key(starts[order] + depth)
-        deep[1:] |= (keys[1:] != keys[:-1]) & (group[1:] == group[:-1])
-    classes = group * (len(order) + 1)
-    edges = np.flatnonzero(np.r_[True, group[1:] != group[:-1], True])
-    for g in np.unique(group[deep]).tolist():
-        s, e = edges[g], edges[g + 1]
-        strings = [data[a + SHALLOW : a + LENGTH].tobytes() for a in starts[order[s:e]].tolist()]
-        trie = BlindTrie(strings[0], s)
-        for i, string in enumerate(strings[1:], s + 1):
-            trie.add(string, i)
-        for k, items in enumerate(trie.groups()):
-            classes[items] += k
+        order[tied[at]] = order[tied[at[by]]]
+        keys = keys[by]
+        new[tied[at]] = np.r_[True, (keys[1:] != keys[:-1]) | (group[1:] != group[:-1])][: len(at)]
+    # Room for as many passages as there are between a group and the next one.
+    classes = np.flatnonzero(new)[np.cumsum(new) - 1]
+    ends = np.r_[np.flatnonzero(new), len(order)]
+    ends = ends[np.searchsorted(ends, deep, "right")]
+    inside = np.repeat(deep - np.r_[0, np.cumsum(ends - deep)[:-1]], ends - deep) + np.arange((ends - deep).sum())
+    tails = data[starts[order[inside]][:, None] + np.arange(SHALLOW, LENGTH)].view(f"V{LENGTH - SHALLOW}")[:, 0].tolist()
+    ranks, done = [], 0
+    for size in (ends - deep).tolist():
+        strings = tails[done : done + size]
+        done += size
+        first, *others = dict.fromkeys(strings)
+        trie = BlindTrie(first)
+        for string in others:
+            trie.add(string)
+        rank = {string: k for k, string in enumerate(trie.strings())}
+        ranks += [rank[string] for string in strings]
+    classes[inside] += np.array(ranks, np.int64)
     out = np.empty(len(order), np.int64)
     out[order] = classes
     return out
 
 
+def _part_bounds(docs: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors and documents that divide all stretches into ``parts`` of about equal size, from those of at most some
+    ``SAMPLE`` documents. They only decide which task reads what."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, at = text_bytes(batch.column(1))
+            for doc_id, s, e in zip(batch.column(0).to_pylist(), at[:-1].tolist(), at[1:].tolist(), strict=True):
+                anchor = stretches(data[s:e])[0].view(np.int64)
+                anchor = anchor[:: 1 + len(anchor) // 64]
+                yield pa.RecordBatch.from_pydict({"anchor": anchor, "doc_id": pa.array([doc_id] * len(anchor), pa.int64())})
+
+    chosen = docs.sample(min(1.0, SAMPLE / max(1, docs.count())), seed=1)
+    found = chosen.mapInArrow(cut, "anchor bigint, doc_id bigint").toPandas()
+    order = np.lexsort((found["doc_id"], found["anchor"]))
+    at = order[len(order) * np.arange(1, parts) // parts] if len(order) else order
+    return found["anchor"].to_numpy(np.int64)[at], found["doc_id"].to_numpy(np.int64)[at]
+
+
+def parts_of(anchor: np.ndarray, doc_id: np.ndarray, anchors: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """The part that each stretch belongs to: how many bounds come before it, by anchor and then document."""
+    part = np.searchsorted(anchors, anchor)
+    last = np.searchsorted(anchors, anchor, "right")
+    for i in np.flatnonzero(part < last).tolist():  # an anchor so common that bounds lie within it
+        part[i] += np.searchsorted(doc_ids[part[i] : last[i]], doc_id[i])
+    return part.astype(np.int32)
+
+
 def _shared_stretches(docs: DataFrame) -> DataFrame:
     """``anchor``, ``doc_id``, ``same`` (a hash of the bytes) and ``place`` (first passage and count)
     of the stretches whose anchor several documents have."""
     names = ["anchor", "doc_id", "same", "place"]
+    docs = docs.where("doc_id IS NOT NULL")
+    width = shuffle_width(docs)
+    bounds = docs.sparkSession.sparkContext.broadcast(_part_bounds(docs, width))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,9 +234,10 @@ def _shared_stretches(docs: DataFrame) -> DataFrame:
             for i, (s, e) in enumerate(zip(at[:-1].tolist(), at[1:].tolist(), strict=True)):
                 anchor, first, count = stretches(data[s:e])
                 same = stretch_hashes(data[s:e], first, count)
-                rows.append((anchor.view(np.int64), np.full(len(anchor), ids[i]), same, first << 8 | count))
+                anchor, doc_id = anchor.view(np.int64), np.full(len(anchor), ids[i])
+                rows.append((anchor, doc_id, same, first << 8 | count, parts_of(anchor, doc_id, *bounds.value)))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], names=names)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], names=[*names, "part"])
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows come sorted by anchor and document. An anchor stays if its first and last document
@@ -211,12 +263,7 @@ def _shared_stretches(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in held], names=names)
 
     kind = "anchor bigint, doc_id bigint, same bigint, place bigint"
-    ordered = (
-        docs.where("doc_id IS NOT NULL")
-        .mapInArrow(cut, kind)
-        .repartitionByRange(shuffle_width(docs), "anchor", "doc_id")
-        .sortWithinPartitions("anchor", "doc_id")
-    )
+    ordered = docs.mapInArrow(cut, kind + ", part int").repartitionById(width, "part").drop("part").sortWithinPartitions("anchor", "doc_id")
     return staged(ordered.mapInArrow(shared, kind), "shared-stretches")
 
 

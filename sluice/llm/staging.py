@@ -45,15 +45,22 @@ def shuffle_width(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_positions(df: DataFrame, order: list[str], name: str) -> DataFrame:
+def with_positions(df: DataFrame, order: list[str], name: str, even: bool = False) -> DataFrame:
     """Sort all rows by ``order`` and add ``position`` (0, 1, 2, ... without gaps) and ``total``,
     the number of rows.
 
     Rows are range-partitioned, sorted in their partitions and staged; only one row per
-    partition, its row count, is gathered to shift the partitions' own numbers.
+    partition, its row count, is gathered to shift the partitions' own numbers. ``even``: the first column of
+    ``order`` is a 64-bit hash. Its ranges are known, so the rows needn't be computed twice to find them.
     """
+    width = shuffle_width(df)
+    if even:
+        share = F.col(order[0]).cast("double") / F.lit(2.0**64) + F.lit(0.5)
+        ranged = df.repartitionById(width, F.least(F.floor(share * width), F.lit(width - 1)).cast("int"))
+    else:
+        ranged = df.repartitionByRange(width, *order)
     rows = staged(
-        df.repartitionByRange(shuffle_width(df), *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__row", F.monotonically_increasing_id()),
