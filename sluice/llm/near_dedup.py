@@ -19,6 +19,7 @@ Defined results:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,10 @@ THRESHOLD = (3, 4)
 #: decide in which order shingles are looked at, never what is similar.
 COUNTERS = 1 << 19
 _SLICES = 64
-#: Leaders that a set is compared with at first. Whatever they leave open is compared afterwards.
+#: Leaders that a set is compared with in one round. Whatever they leave open is compared afterwards.
 LEADERS = 8
+#: A further round of leaders must have been worth it: one pair in so many was similar in the last one.
+WORTH = 20
 #: Bits of the table that says which documents' sets are needed; 8 MB, however many there are.
 _FILTER_BITS = 26
 
@@ -204,38 +207,55 @@ def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _leader_pairs(entries: DataFrame) -> DataFrame:
-    """Each set with the leaders of its lists, up to ``LEADERS`` of them. The order of leaders is the
-    same for all sets, so sets with many common lists get the same ones."""
-    leaders = entries.groupBy("shingle").agg(
-        F.min_by(F.struct("set_id", "size", "position"), F.xxhash64("set_id")).alias("leader")
+def _open_lists(entries: DataFrame, known: DataFrame, standing: DataFrame) -> DataFrame:
+    """The lists whose sets are not all in one component yet, each entry with its ``component`` and the ``main`` one of
+    its list. ``known``: the components so far; ``standing``: see ``_leader_pairs``."""
+    placed = (
+        entries.join(known.withColumnRenamed("id", "set_id"), "set_id", "left")
+        .join(standing, "set_id", "left")
+        .withColumn("component", F.coalesce("component", "set_id"))
+        .withColumn("standing", F.coalesce("standing", F.lit(0)))
+    )
+    lists = (
+        placed.groupBy("shingle")
+        .agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low <> high")
+        .select("shingle", "main")
+    )
+    return staged(placed.join(lists, "shingle"), "open-lists")
+
+
+def _leader_pairs(lists: DataFrame, nth: int) -> DataFrame:
+    """Each set with the leaders of its lists, up to ``LEADERS`` of them: pairs (``a``, ``b``) not in one component yet,
+    and which of the two is the ``leader``.
+
+    A list is led by one set of its main component and one other, never by one that has led before (``standing``
+    -1). Those similar to the most leaders so far (``standing``) are chosen first: they are in the middle of their
+    component, so that sets at its edge find it. Of equals the order is by hash. Lists are dealt into ``LEADERS``
+    kinds with an order of their own, so sets with many common lists get several leaders, and get the same ones.
+    """
+    own = F.struct("set_id", "size", "position", "component")
+    in_main = F.col("component") == F.col("main")
+    order = F.struct(-F.col("standing"), F.xxhash64(F.lit(nth), F.pmod("shingle", F.lit(LEADERS)), "set_id"))
+    leaders = lists.where("standing >= 0").groupBy("shingle").agg(
+        F.array_compact(F.array(*[F.min_by(own, F.when(side, order)) for side in (in_main, ~in_main)])).alias("leaders")
     )
     chosen = (
-        entries.join(leaders, "shingle")
-        .where((F.col("set_id") != F.col("leader.set_id")) & _possible("size", "position", "leader.size", "leader.position"))
+        lists.join(leaders.select("shingle", F.explode("leaders").alias("leader")), "shingle")
+        .where((F.col("component") != F.col("leader.component")) & _possible("size", "position", "leader.size", "leader.position"))
         .groupBy("set_id")
         .agg(F.array_sort(F.collect_set(F.struct(F.xxhash64("leader.set_id").alias("order"), "leader.set_id"))).alias("found"))
         .select("set_id", F.explode(F.slice("found", 1, LEADERS)).alias("leader"))
     )
     pair = F.col("set_id"), F.col("leader.set_id")
-    return chosen.select(F.least(*pair).alias("a"), F.greatest(*pair).alias("b")).distinct()
+    pairs = chosen.select(F.least(*pair).alias("a"), F.greatest(*pair).alias("b"), pair[1].alias("leader"))
+    return pairs.groupBy("a", "b").agg(F.min("leader").alias("leader"))
 
 
-def _open_pairs(entries: DataFrame, known: DataFrame) -> DataFrame:
-    """Pairs in one list that may be similar and are not in one component yet. ``known``: the
-    components so far."""
-    placed = entries.join(known.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
-        "component", F.coalesce("component", "set_id")
-    )
+def _open_pairs(lists: DataFrame) -> DataFrame:
+    """All pairs in one list that may be similar and are not in one component yet."""
     # A block holds sets of a list whose sizes and positions are alike.
-    placed = placed.withColumn("block", F.expr("cast(4 * log2(size) as int) * 64 + cast(32 * position / size as int)"))
-    lists = (
-        placed.groupBy("shingle")
-        .agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low <> high")
-        .select("shingle", "main")
-    )
-    placed = staged(placed.join(lists, "shingle"), "open-lists")
+    placed = lists.withColumn("block", F.expr("cast(4 * log2(size) as int) * 64 + cast(32 * position / size as int)"))
     blocks = placed.groupBy("shingle", "block").agg(
         F.min("size").alias("least_size"), F.max("size").alias("most_size"), F.min("position").alias("first")
     )
@@ -264,18 +284,39 @@ def _open_pairs(entries: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _linked(entries: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``id`` and ``component`` of the sets that are similar to another one.
+
+    Sets are compared with leaders in rounds, each of which makes pairs in proportion to the lists. Rounds go on
+    as long as one pair in ``WORTH`` is similar; then what is still open is compared one by one.
+    """
+    spark = entries.sparkSession
+    compared, links = spark.createDataFrame([], "a bigint, b bigint, leader bigint"), spark.createDataFrame([], "a bigint, b bigint")
+    known, standing = (spark.createDataFrame([], f"{name} bigint, {other} bigint") for name, other in (("id", "component"), ("set_id", "standing")))
+    lists = _open_lists(entries, known, standing)
+    for nth in count():
+        pairs = staged(_leader_pairs(lists, nth).join(compared.select("a", "b"), ["a", "b"], "left_anti"), "pairs")
+        found = staged(_similar(pairs, docs, sets), "similar")
+        compared, links = compared.union(pairs), links.union(found)
+        known = components(links)
+        follower = F.when(F.col("a") == F.col("leader"), F.col("b")).otherwise(F.col("a"))
+        stands = links.join(compared, ["a", "b"]).groupBy(follower.alias("set_id")).agg(F.count("*").alias("standing"))
+        led = compared.select(F.col("leader").alias("set_id"), F.lit(-1).cast("long").alias("standing")).distinct()
+        standing = stands.join(led, "set_id", "left_anti").union(led)
+        lists = _open_lists(lists.select("shingle", "set_id", "size", "position"), known, standing)
+        if WORTH * found.count() <= pairs.count():
+            break
+    rest = staged(_open_pairs(lists).join(compared, ["a", "b"], "left_anti"), "pairs")
+    return components(links.union(staged(_similar(rest, docs, sets), "similar")))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per document (``doc_id``, ``text``): ``n_shingles``, ``component_id``, the smallest
     ``doc_id`` that links lead to, and ``set_id``, equal for documents with one set."""
     # An id's hash depends on its type.
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
     sets = staged(_document_sets(docs), "document-sets")
-    entries = _entries(sets)
-    first = staged(_leader_pairs(entries), "leader-pairs")
-    links = staged(_similar(first, docs, sets), "similar")
-    rest = _open_pairs(entries, components(links)).join(first, ["a", "b"], "left_anti")
-    more = _similar(staged(rest, "open-pairs"), docs, sets)
-    found = components(links.union(more)).withColumnRenamed("id", "set_id")
+    found = _linked(_entries(sets), docs, sets).withColumnRenamed("id", "set_id")
     joined = sets.select("doc_id", "size", "set_id").join(found, "set_id", "left")
     joined = staged(joined.withColumn("component", F.coalesce("component", "set_id")), "joined")
     smallest = joined.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -341,3 +341,49 @@ def test_stages_drop_by_text_where_ids_are_null_or_shared(spark, tmp_path):
 def test_texts_stay_when_none_is_labelled(spark):
     docs = spark.createDataFrame([(1, "the dog", None), (2, "42", "en"), (3, None, "en")], "doc_id int, text string, lang string")
     assert [r.doc_id for r in language.stage(spark, docs, "").collect()] == [1]
+
+
+def test_a_large_group_of_near_copies_makes_few_pairs(spark):
+    # Copies of one text, each with words of its own changed, so that many pairs among them are not similar.
+    base, rng = prose(8, 200), random.Random(8)
+    texts = [" ".join(changed(base, *rng.sample(range(200), rng.choice([2, 4, 6])))) for _ in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    seen = []
+    similar = near_dedup._similar
+
+    def counted(pairs, *rest):
+        seen.append(pairs.count())
+        return similar(pairs, *rest)
+
+    near_dedup._similar = counted
+    try:
+        got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    finally:
+        near_dedup._similar = similar
+    assert sum(seen) < 60 * len(texts)  # all pairs would be 300 for each text
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(196)} for t in texts]
+    root = list(range(len(texts)))
+    for i, j in itertools.combinations(root[:], 2):
+        if 4 * len(sets[i] & sets[j]) >= 3 * len(sets[i] | sets[j]):
+            low, high = sorted((root[i], root[j]))
+            root = [low if r == high else r for r in root]
+    assert [got[i] for i in range(len(texts))] == root
+
+
+def test_token_ids_equal_the_tokenizer(spark):
+    path = packing.default_tokenizer()
+    with open(path, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    rng = random.Random(9)
+    letters = ["TAKSİ", "İ", "i̇", "ß", "é", "A", "b", "7", ".", ",", "!?", "'", " ", "\n", "日", "ǅ", "ﬁ"]
+    texts = ["TAKSİ. TAKSİ, taksi.", *("".join(rng.choices(letters, k=rng.randint(1, 12))) for _ in range(3000))]
+    for text in texts:
+        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder(text), "<u4").tolist() == want, text
+
+
+def test_packed_pieces_keep_columns_of_any_name(spark):
+    kind = "doc_id bigint, piece int, length bigint, position string, total string, own int, mix string"
+    rows = [(i, 0, 1 + i % 7, f"p{i}", None, i, "m") for i in range(50)]
+    got = packing.pack(spark.createDataFrame(rows, kind), capacity=10).collect()
+    assert sorted(tuple(r)[:7] for r in got) == rows
