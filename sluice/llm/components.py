@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.staging import staged
+from sluice.llm.staging import discard, staged
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -30,4 +30,5 @@ def components(links: DataFrame) -> DataFrame:
         up = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = up.groupBy("a").agg(F.min("b").alias("m"))
         down = up.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        tree = staged(down.union(least).distinct(), "links")
+        before, tree = tree, staged(down.union(least).distinct(), "links")
+        discard(before)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.components import components
 from sluice.llm.shingles import mix, shingle_hashes, shingle_sets, word_hashes
-from sluice.llm.staging import row_key, shuffle_width, staged, without
+from sluice.llm.staging import discard, row_key, shuffle_width, staged, without
 from sluice.sources.tables import read_table
 
 WORDS = 5
@@ -143,8 +143,7 @@ def _entries(sets: DataFrame) -> DataFrame:
     rows = sets.where("size > 0").select("size", "set_id", "rare").mapInArrow(explode, kind)
     # Ties in the shingle are ordered by set, so that a very long list spreads over tasks.
     ordered = rows.repartitionByRange(shuffle_width(sets), "shingle", "set_id").sortWithinPartitions("shingle", "set_id")
-    entries = staged(ordered.mapInArrow(shared, kind), "entries")
-    return entries.select(
+    return staged(ordered.mapInArrow(shared, kind), "entries").select(
         "shingle", "set_id", F.expr("place & 4294967295L").alias("size"), F.shiftright("place", 32).alias("position")
     )
 
@@ -198,13 +197,16 @@ def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
 
     listed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     whole = _whole_sets(docs, sets.join(listed, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
-    return (
+    found = (
         pairs.join(whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("one")), "a")
         .join(whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("other")), "b")
         .where(similar("one", "other"))
         .select("a", "b")
         .distinct()
     )
+    found = staged(found, "similar")
+    discard(whole)
+    return found
 
 
 def _open_lists(entries: DataFrame, known: DataFrame, standing: DataFrame) -> DataFrame:
@@ -294,20 +296,22 @@ def _linked(entries: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     compared, links = spark.createDataFrame([], "a bigint, b bigint, leader bigint"), spark.createDataFrame([], "a bigint, b bigint")
     known, standing = (spark.createDataFrame([], f"{name} bigint, {other} bigint") for name, other in (("id", "component"), ("set_id", "standing")))
     lists = _open_lists(entries, known, standing)
+    discard(entries)
     for nth in count():
         pairs = staged(_leader_pairs(lists, nth).join(compared.select("a", "b"), ["a", "b"], "left_anti"), "pairs")
-        found = staged(_similar(pairs, docs, sets), "similar")
+        found = _similar(pairs, docs, sets)
         compared, links = compared.union(pairs), links.union(found)
         known = components(links)
         follower = F.when(F.col("a") == F.col("leader"), F.col("b")).otherwise(F.col("a"))
         stands = links.join(compared, ["a", "b"]).groupBy(follower.alias("set_id")).agg(F.count("*").alias("standing"))
         led = compared.select(F.col("leader").alias("set_id"), F.lit(-1).cast("long").alias("standing")).distinct()
         standing = stands.join(led, "set_id", "left_anti").union(led)
-        lists = _open_lists(lists.select("shingle", "set_id", "size", "position"), known, standing)
+        before, lists = lists, _open_lists(lists.select("shingle", "set_id", "size", "position"), known, standing)
+        discard(before)
         if WORTH * found.count() <= pairs.count():
             break
     rest = staged(_open_pairs(lists).join(compared, ["a", "b"], "left_anti"), "pairs")
-    return components(links.union(staged(_similar(rest, docs, sets), "similar")))
+    return components(links.union(_similar(rest, docs, sets)))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -315,8 +319,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``doc_id`` that links lead to, and ``set_id``, equal for documents with one set."""
     # An id's hash depends on its type.
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
-    sets = staged(_document_sets(docs), "document-sets")
-    found = _linked(_entries(sets), docs, sets).withColumnRenamed("id", "set_id")
+    whole = staged(_document_sets(docs), "document-sets")
+    entries = _entries(whole)
+    sets = staged(whole.drop("rare"), "set-sizes")
+    discard(whole)
+    found = _linked(entries, docs, sets).withColumnRenamed("id", "set_id")
     joined = sets.select("doc_id", "size", "set_id").join(found, "set_id", "left")
     joined = staged(joined.withColumn("component", F.coalesce("component", "set_id")), "joined")
     smallest = joined.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -38,9 +38,23 @@ def staged(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(location)
     finally:
         spark.conf.set(_CLEANUP, before)
+    _made.add(location.rsplit("/", 1)[-1])
     return spark.read.schema(df.schema).parquet(location)
 
 
+#: The folders that ``staged`` has written in this run.
+_made: set[str] = set()
+
+
+def discard(rows: DataFrame) -> None:
+    """Delete the folder of a staged result that nothing will read any more."""
+    spark = rows.sparkSession
+    for folder in {file.rsplit("/", 1)[0] for file in rows.inputFiles()}:
+        if folder.rsplit("/", 1)[-1] in _made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def shuffle_width(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
