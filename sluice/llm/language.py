@@ -199,5 +199,7 @@ def stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     model = train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = predict(docs, model)
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5)).select(*docs.columns)
+    # The other columns may have the names that a prediction has.
+    judged = predict(docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("own")), model)
+    kept = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5))
+    return kept.select(*[c if c == "text" else F.col("own")[c].alias(c) for c in docs.columns])

@@ -20,6 +20,7 @@ after them, even when it was logged earlier. Arguments are checked against the t
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.staging import staged, with_positions
 
+_HALF_PAIR = re.compile("[\ud800-\udfff]")
 _KEY = ["conv_id", "call_id"]
 _FIELDS = ["turn", "name", "arguments", "uses"]
 _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
@@ -36,6 +38,8 @@ def fits_schema(value, schema: Mapping) -> bool:
     """Whether a value fits a JSON schema; of its words, ``type``, ``enum``, ``minimum``,
     ``maximum``, ``required``, ``properties``, ``additionalProperties`` and ``items`` count."""
     kind = schema.get("type")
+    if kind == "integer" and isinstance(value, float) and value.is_integer():
+        kind = "number"
     if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
         return False
     if "enum" in schema and value not in schema["enum"]:
@@ -55,8 +59,19 @@ def fits_schema(value, schema: Mapping) -> bool:
 
 
 def canonical(value) -> str:
-    """JSON with sorted keys and without white space: equal values have equal texts."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys and without white space: equal values have equal texts. Half of a surrogate pair
+    stays escaped; numbers that JSON can't hold raise ``ValueError``."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return _HALF_PAIR.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def parsed(text: str):
+    """The value of a JSON text; ``NaN`` and infinities are not JSON."""
+
+    def refuse(name: str):
+        raise ValueError(f"{name} is not JSON")
+
+    return json.loads(text, parse_constant=refuse)
 
 
 def _order_calls(calls: DataFrame) -> DataFrame:
@@ -138,11 +153,11 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
         else:
             status = "ok"
         try:
-            value = json.loads(arguments)
+            value = parsed(arguments)
             if status == "ok" and not fits_schema(value, schemas[name]):
                 status = "invalid_arguments"
             return canonical(value), status
-        except (TypeError, ValueError):
+        except (TypeError, ValueError, RecursionError):  # the last one: nested too deeply
             return canonical(arguments), "invalid_arguments" if status == "ok" else status
 
     @F.udf("string", useArrow=True)

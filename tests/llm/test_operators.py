@@ -387,3 +387,29 @@ def test_packed_pieces_keep_columns_of_any_name(spark):
     rows = [(i, 0, 1 + i % 7, f"p{i}", None, i, "m") for i in range(50)]
     got = packing.pack(spark.createDataFrame(rows, kind), capacity=10).collect()
     assert sorted(tuple(r)[:7] for r in got) == rows
+
+
+def test_odd_arguments_do_not_stop_the_job(spark):
+    # Tool calls made up for this test.
+    deep = "[" * 200_000 + "]" * 200_000
+    texts = ['{"n": 1.0}', '{"n": "\\ud800"}', '{"n": NaN}', '{"n": 1e999}', deep, None, '{"n": 1.5}', '{"m": "\\ud83d\\ude00"}']
+    calls = [(1, i, f"c{i}", "count", text, []) for i, text in enumerate(texts)]
+    schema = {"count": {"type": "object", "properties": {"n": {"type": "integer"}}}}
+    got = tool_calls.format_chats(
+        spark.createDataFrame([], "conv_id bigint, turn int, role string, text string"),
+        spark.createDataFrame(calls, "conv_id bigint, turn int, call_id string, name string, arguments string, uses array<string>"),
+        spark.createDataFrame([], "conv_id bigint, turn int, call_id string, content string"),
+        schema,
+    ).collect()
+    assert got
+    assert tool_calls.canonical(tool_calls.parsed(texts[1])) == '{"n":"\\ud800"}'
+    assert tool_calls.canonical(tool_calls.parsed(texts[7])) == '{"m":"\U0001f600"}'
+    assert tool_calls.fits_schema(1.0, {"type": "integer"}) and not tool_calls.fits_schema(1.5, {"type": "integer"})
+
+
+def test_language_stage_keeps_columns_named_like_a_prediction(spark):
+    rows = [(i, "the house and the garden " * 5 if i % 2 else "das haus und der garten " * 5, "en" if i % 2 else "de", "mine", i) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, lang_pred string, score int")
+    kept = language.stage(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(tuple(r) for r in kept.collect()) == rows
