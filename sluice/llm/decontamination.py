@@ -9,7 +9,9 @@ Defined results:
 * a benchmark item is found in a document when at least ``SHARE`` of its words, or ``ENOUGH``
   words, stand there in place; words may be changed, left out or put in between;
 * case and white space make no difference;
-* items with fewer words than the shortest mask spans are too common to be evidence: never found;
+* an item of fewer than ``len(MASKS[0])`` words is found where all its words stand in a row, none
+  changed; one of any more words is found with one word changed, whichever that is;
+* an item without words is never found;
 * null and empty texts hold nothing; repeated rows and repeated items give one finding each;
 * an empty table on either side gives an empty result; further columns are ignored.
 """
@@ -29,6 +31,12 @@ from sluice.sources.tables import read_table
 
 #: 1: the word counts; 0: any word may stand there.
 MASKS = ("11101011", "1101100101", "1011010011", "1100101101")
+#: One changed word can spoil every window of the masks above in an item of up to this many words.
+#: Such items have seeds of the shorter masks too, of which some window is always left whole.
+SHORT_WORDS = 9
+SHORT_MASKS = ("11111", "110111")
+#: Items of fewer words are in many clean documents by chance; ``stage`` keeps those documents.
+EVIDENCE_WORDS = 5
 SHARE = 0.6
 ENOUGH = 30
 #: Words before the first and after the last hit of a region that are compared too.
@@ -43,19 +51,27 @@ def seeds(words: np.ndarray, mask: str) -> np.ndarray:
     count = len(words) - len(mask) + 1
     if count <= 0:
         return np.zeros(0, np.uint64)
-    total = np.full(count, MASKS.index(mask) + 1, np.uint64)
+    total = np.full(count, int(mask, 2), np.uint64)
     for k, counts in enumerate(mask):
         if counts == "1":
             total = total * np.uint64(0xD6E8FEB86659FD93) + words[k : k + count]
     return mix(total)
 
 
+def masks_of(count: int) -> tuple[str, ...]:
+    """The masks whose seeds find an item of ``count`` words; one without holes for a short item,
+    whose only seed then stands for all its words."""
+    if count < len(MASKS[0]):
+        return ("1" * count,) if count else ()
+    return MASKS + SHORT_MASKS if count <= SHORT_WORDS else MASKS
+
+
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0).to_pylist()
         for first, words, at in word_hashes(batch.column(1)):
             for i, (s, e) in enumerate(zip(at[:-1].tolist(), at[1:].tolist(), strict=True)):
-                found = [(seed, k) for m in MASKS for k, seed in enumerate(seeds(words[s:e], m).view(np.int64).tolist())]
+                found = [(seed, k) for m in masks_of(e - s) for k, seed in enumerate(seeds(words[s:e], m).view(np.int64).tolist())]
                 if found:
                     yield pa.RecordBatch.from_pydict(
                         {
@@ -113,26 +129,40 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         ),
         "benchmark-seeds",
     )
-    item_seeds = items.select("item_id", F.inline("item_seeds"))
+    words = (F.octet_length("item_words") / 8).cast("int")
+    item_seeds = items.select("item_id", words.alias("item_words"), F.inline("item_seeds"))
+    # Only masks that some item needs are tried on the documents.
+    short = [n for (n,) in items.where(words <= SHORT_WORDS).select(words).distinct().collect()]
+    whole = sorted(m for n in short if n < len(MASKS[0]) for m in masks_of(n))
+    holed = sorted({*MASKS, *(m for n in short if n >= len(MASKS[0]) for m in masks_of(n))}, key=len)
     sent = spark.sparkContext.broadcast(_seed_filter(item_seeds))
 
     def hit_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = sent.value
         last = np.uint64((1 << FILTER_BITS) - 1)
+
+        def hits_of(masks: list[str], words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Place, end and value of the seeds that may be in the benchmark, and their texts."""
+            hits = [np.zeros((3, 0), np.int64)]
+            for m in masks:
+                seed = seeds(words, m)
+                where = np.flatnonzero((table[(seed & last) >> np.uint64(6)] >> (seed & np.uint64(63))) & np.uint64(1))
+                hits.append(np.stack([where, where + len(m), seed[where].view(np.int64)]))
+            hits = np.concatenate(hits, axis=1)
+            hits = hits[:, np.argsort(hits[0], kind="stable")]
+            text = np.searchsorted(at, hits[0], "right") - 1
+            inside = at[text + 1] >= hits[1]  # not begun in one text and ended in the next
+            return hits[:, inside], text[inside]
+
         for batch in batches:
             ids = batch.column(0).to_pylist()
             out: list[tuple] = []
             for first, words, at in word_hashes(batch.column(1)):
-                hits = []
-                for m in MASKS:
-                    # Seeds that begin in one text and end in the next are left out below.
-                    seed = seeds(words, m)
-                    where = np.flatnonzero((table[(seed & last) >> np.uint64(6)] >> (seed & np.uint64(63))) & np.uint64(1))
-                    hits.append(np.stack([where, where + len(m), seed[where].view(np.int64)]))
-                hits = np.concatenate(hits, axis=1)
-                hits = hits[:, np.argsort(hits[0], kind="stable")]
-                text = np.searchsorted(at, hits[0], "right") - 1
-                hits, text = hits[:, at[text + 1] >= hits[1]], text[at[text + 1] >= hits[1]]
+                hits, text = hits_of(whole, words, at)
+                for i in np.unique(text).tolist():
+                    found = [{"seed": x, "at": None} for x in np.unique(hits[2, text == i]).tolist()]
+                    out.append((ids[first + i], None, None, found))
+                hits, text = hits_of(holed, words, at)
                 for i in np.unique(text).tolist():
                     own = hits[:, text == i]
                     for s, e in _regions(own[0] - at[i], int(at[i + 1] - at[i])):
@@ -155,7 +185,15 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             hit_regions, "doc_id bigint, start bigint, region binary, hits array<struct<seed: bigint, at: int>>"
         ),
         "regions",
-    ).withColumn("place", F.xxhash64("doc_id", "start", "region"))
+    )
+    # A short item's seed is a hash of all its words: equal seeds are equal items.
+    in_whole = (
+        regions.where("region IS NULL")
+        .select("doc_id", F.inline("hits"))
+        .join(item_seeds, "seed")
+        .select("doc_id", "item_id", F.col("item_words").alias("matched"), "item_words")
+    )
+    regions = regions.where("region IS NOT NULL").withColumn("place", F.xxhash64("doc_id", "start", "region"))
     shifts = (
         regions.select("place", F.inline("hits"))
         .join(item_seeds, "seed")
@@ -170,10 +208,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     compared = (
         shifts.join(regions.select("place", "doc_id", "region"), "place")
         .join(items.select("item_id", "item_words"), "item_id")
-        .select("doc_id", "item_id", matched("item_words", "region", "shifts").alias("matched"), (F.octet_length("item_words") / 8).cast("int").alias("item_words"))
+        .select("doc_id", "item_id", matched("item_words", "region", "shifts").alias("matched"), words.alias("item_words"))
     )
     return (
         compared.where((F.col("matched") >= F.col("item_words") * SHARE) | (F.col("matched") >= ENOUGH))
+        .unionByName(in_whole)
         .groupBy("doc_id", "item_id")
         .agg(F.max("matched").alias("matched"), F.max("item_words").alias("item_words"))
     )
@@ -185,8 +224,8 @@ def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents that hold no benchmark item."""
+    """The documents that hold no benchmark item of ``EVIDENCE_WORDS`` or more words."""
     keyed = docs.withColumn("__row", row_key())
     found = leaks(keyed.select(F.col("__row").alias("doc_id"), "text"), read_table(spark, base_dir, "benchmark"))
-    gone = staged(found.select(F.col("doc_id").alias("__row")).distinct(), "leaks")
+    gone = staged(found.where(F.col("item_words") >= EVIDENCE_WORDS).select(F.col("doc_id").alias("__row")).distinct(), "leaks")
     return without(keyed, gone, ["__row"]).select(*docs.columns)

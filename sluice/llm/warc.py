@@ -41,7 +41,9 @@ RECORDS = (
     " payload_bytes bigint, payload binary"
 )
 #: Records of one file that begin in the same span are read by one task.
-SPAN_BYTES = 64 << 20
+SPAN_BYTES = 8 << 20
+#: Bytes of records for each task that reads, on average.
+TASK_BYTES = 16 << 20
 #: Ranges no further apart than this are read as one, up to READ_BYTES.
 GAP_BYTES = 256 << 10
 READ_BYTES = 8 << 20
@@ -185,7 +187,9 @@ def read_records(index: DataFrame, location: str) -> DataFrame:
             file.close()
 
     spans = index.select("file", "offset", "length", F.floor(F.col("offset") / SPAN_BYTES).alias("span"))
-    ordered = spans.repartition("file", "span").sortWithinPartitions("file", "offset")
+    # The index is small whatever it points to, so the tasks are counted by the bytes to read.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    ordered = spans.repartition(1 + size // TASK_BYTES, "file", "span").sortWithinPartitions("file", "offset")
     return ordered.select("file", "offset", "length").mapInArrow(read, RECORDS)
 
 

@@ -151,11 +151,33 @@ def test_leaks_are_found_in_spite_of_changes(spark, none):
     bench = [(1, " ".join(item).upper()), (2, " ".join(long_item)), (3, "ba"), (4, None), (1, " ".join(item).upper())]
     bench = spark.createDataFrame(bench, "item_id int, text string")
     got = sorted((r.doc_id, r.item_id) for r in decontamination.leaks(docs, bench).collect())
-    assert got == [(1, 1), (2, 1), (3, 1), (5, 2)]
+    # The third item is a single word: it is in every text that has this word.
+    with_word = [(i, 3) for i, t in texts.items() if "ba" in t]
+    assert got == sorted([(1, 1), (2, 1), (3, 1), (5, 2), *with_word])
     assert decontamination.leaks(none, bench).count() == 0
     assert decontamination.leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_benchmark_items_of_any_length_are_found(spark):
+    """Of items of 1 to 12 words, each whole one is found, and each of 8 or more words with any
+    one word changed; nothing else is."""
+    items = {n: [f"w{n}x{k}" for k in range(n)] for n in range(1, 13)}
+    texts = {(n, None): prose(n, 20) + item + prose(50 + n, 20) for n, item in items.items()}
+    texts |= {(n, k): prose(n, k) + changed(item, k) + prose(60 + n, 20) for n, item in items.items() for k in range(n)}
+    names = dict(enumerate(texts))
+    docs = spark.createDataFrame([(i, " ".join(texts[name])) for i, name in names.items()], "doc_id int, text string")
+    bench = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id int, text string")
+    got = sorted((r.doc_id, r.item_id) for r in decontamination.leaks(docs, bench).collect())
+    assert got == [(i, n) for i, (n, k) in names.items() if k is None or n >= 8]
+
+
+def test_documents_with_a_common_short_item_are_kept(spark, tmp_path):
+    bench = [(1, "yes"), (2, "five words make an item")]
+    spark.createDataFrame(bench, "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, "well yes of course"), (2, "here five  words make an Item")], "doc_id int, text string")
+    assert [r.doc_id for r in decontamination.stage(spark, docs, str(tmp_path)).collect()] == [1]
+
+
 def test_pieces_hold_the_tokenizer_s_ids(docs, none):
     from tokenizers import Tokenizer
 
@@ -215,7 +237,7 @@ def test_shards_are_even_and_readable(spark, docs, none):
     assert sharding.shards(none, 5).count() == 0
 
 
-def test_archives_read_back_what_was_written(spark):
+def test_archives_read_back_what_was_written(spark, monkeypatch):
     html = ["<p>ä</p>", None, "", "<p>ä</p>", "x\r\n\r\ny" * 500, "<p>ä</p>"]
     pages = spark.createDataFrame([(i, None if i == 4 else f"http://a.org/{i} b", h, 1) for i, h in enumerate(html)], "page_id int, url string, html string, offset int")
     location = os.path.abspath(fresh_location(spark, "warc").removeprefix("file:"))
@@ -226,6 +248,9 @@ def test_archives_read_back_what_was_written(spark):
         payload = (h or "").encode()
         assert (got[i].payload_bytes, got[i].payload_digest) == (len(payload), warc.digest(payload))
         assert got[i].payload == (payload if got[i].refers_to is None else None)
+    # Archives are read by more tasks the more bytes they have.
+    monkeypatch.setattr(warc, "TASK_BYTES", sum(r.length for r in index.collect()) // 3)
+    assert warc.read_records(index, location).rdd.getNumPartitions() == 4
     chosen = warc.read_records(index.where("page_id = 4"), location).collect()
     assert [(r.page_id, r.url) for r in chosen] == [(4, None)]
     assert warc.write_archives(pages.limit(0), location + "-none").count() == 0
