@@ -86,14 +86,18 @@ def snapshots(changes: DataFrame, first_us: int, last_us: int, every_s: int) ->
     )
 
 
+def lookup_table(location: str) -> keyed.KeyedTable:
+    return keyed.KeyedTable(location, ("event_id",), ("changed_at", "change_id"))
+
+
 def merge_changes(changes: DataFrame, location: str) -> str:
-    """Merge changes into the keyed lookup table at ``location``; returns its new version."""
-    return keyed.merge(normalize_changes(changes), location, ["event_id"], ["changed_at", "change_id"])
+    """Merge changes into the keyed lookup table at ``location``; returns the merge's name."""
+    return keyed.merge(normalize_changes(changes), lookup_table(location))
 
 
-def current_rows(spark: SparkSession, location: str, version: str | None = None) -> DataFrame:
+def current_rows(spark: SparkSession, location: str) -> DataFrame:
     """The keyed lookup table without its deleted keys."""
-    rows = keyed.read(spark, location, version)
+    rows = keyed.read(spark, lookup_table(location))
     return rows.where(~is_delete(F.col("op"))).select("event_id", "event_ts", "changed_at", "change_id")
 
 
@@ -101,31 +105,30 @@ def merge_daily(changes: DataFrame, location: str) -> DataFrame:
     """Merge the changes into a new keyed lookup table, one UTC day after the other. Returns per day the
     number of ``changes``, of keys ``inserted``, ``updated`` and ``deleted``, and ``rows_after``.
 
-    A key was touched on a day if the table left by that day holds a change of that day for it, so
-    the report needs one pass over the versions of the table.
+    Days are merged in order, so each of a day's changes is the newest of its key when it is merged, and the
+    report needs one pass over what the merges wrote, not over the tables they left.
     """
     spark = changes.sparkSession
     per_day = changes.groupBy(utc_date("changed_at").alias("day")).agg(F.count_distinct("change_id").alias("changes"))
-    versions = []
+    merges = []
     for day, count in sorted(tuple(r) for r in per_day.collect()):
         start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
         at = F.col("changed_at")
         today = changes.where((at >= F.lit(start)) & (at < F.lit(start + timedelta(days=1))))
-        versions.append((merge_changes(today, location), day, count))
-    merged = spark.createDataFrame(versions, "version string, day date, changes bigint")
-    if not versions:
+        merges.append((merge_changes(today, location), day, count))
+    merged = spark.createDataFrame(merges, "merge string, day date, changes bigint")
+    if not merges:
         return merged.selectExpr("day", "changes", "0L AS inserted", "0L AS updated", "0L AS deleted", "0L AS rows_after")
-    rows = keyed.read_versions(spark, location, [v[0] for v in versions]).join(merged, "version")
-    rows = rows.withColumn("after", ~is_delete(F.col("op")))
-    kept = rows.groupBy("day", "changes").agg(F.count_if("after").alias("rows_after"))
-    earlier = F.lag("after", 1, False).over(Window.partitionBy("event_id").orderBy("day"))
-    touched = rows.where(utc_date("changed_at") == F.col("day")).withColumn("before", earlier)
-    moves = touched.groupBy("day").agg(
+    touched = keyed.read_merges(spark, lookup_table(location), [m[0] for m in merges]).join(F.broadcast(merged), "merge")
+    touched = touched.withColumn("after", ~is_delete(F.col("op")))
+    touched = touched.withColumn("before", F.lag("after", 1, False).over(Window.partitionBy("event_id").orderBy("day")))
+    moves = touched.groupBy("day", "changes").agg(
         F.count_if(F.expr("NOT before AND after")).alias("inserted"),
         F.count_if(F.expr("before AND after")).alias("updated"),
         F.count_if(F.expr("before AND NOT after")).alias("deleted"),
     )
-    return kept.join(moves, "day").select("day", "changes", "inserted", "updated", "deleted", "rows_after")
+    # One row per day by now.
+    return moves.withColumn("rows_after", F.sum(F.col("inserted") - F.col("deleted")).over(Window.orderBy("day")))
 
 
 def version_history(changes: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import cells
 from sluice.plans.messages import message_cells, stamped_rows
+from sluice.session import fresh_location
 from sluice.sinks import fanout, tables
 from sluice.sources.tables import read_table
 
@@ -16,11 +17,10 @@ def _puts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def wide_column_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All writes appended to the cell table, read back as the current cells."""
-    table = tables.new_table(spark, "cells")
-    puts = _puts(spark, base_dir).select(*cells.CELL_COLUMNS)
-    tables.append(puts, table, create_schema=puts.schema)
-    return cells.current_cells(tables.read(spark, table))
+    """All writes merged into the cell table, read back as the current cells."""
+    location = fresh_location(spark, "cells")
+    cells.merge_writes(_puts(spark, base_dir), location)
+    return cells.stored_cells(spark, location)
 
 
 WIDE_COLUMN_UPSERT_SQL = """
@@ -30,6 +30,27 @@ FROM cell_puts GROUP BY row_key, family, qualifier
 """
 
 
+def cell_table_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the writes into the cell table week by week, fold them into its base, and report per column
+    how many cells it holds and how many outdated writes were dropped."""
+    puts, location = _puts(spark, base_dir), fresh_location(spark, "cells")
+    week = F.date_trunc("week", "cell_ts")
+    for (start,) in sorted(puts.select(week).distinct().collect()) or [(None,)]:
+        cells.merge_writes(puts.where(week.eqNullSafe(F.lit(start))), location)
+    return cells.compact(spark, location)
+
+
+CELL_TABLE_COMPACTION_SQL = """
+WITH ranked AS (
+  SELECT family, qualifier, octet_length(value) AS n,
+         row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY cell_ts DESC, seq DESC) = 1 AS live
+  FROM (SELECT DISTINCT ON (seq) * FROM cell_puts))
+SELECT family, qualifier, count(*) FILTER (live) AS cells, coalesce(sum(n) FILTER (live), 0) AS live_bytes,
+       count(*) FILTER (NOT live) AS dropped, coalesce(sum(n) FILTER (NOT live), 0) AS dropped_bytes
+FROM ranked GROUP BY family, qualifier
+"""
+
+
 def cell_rows_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per row key with its current cells."""
     return cells.cell_rows(cells.current_cells(_puts(spark, base_dir)))

@@ -113,13 +113,17 @@ def read_station_members(spark: SparkSession, members: tables.Table) -> DataFram
 
 
 def run_cell_writes(stream: DataFrame, path: str, checkpoint: str) -> None:
-    """Append cell writes to the cell table; reading picks the newest write per cell, so
-    arrival order and replays do not matter."""
-    to_files(stream.select(*cells.CELL_COLUMNS), path, checkpoint)
+    """Merge cell writes into the cell table at ``path``, batch by batch. Neither a replayed batch
+    nor another order of writes alters the current cells."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        cells.merge_writes(batch, path)
+
+    run_available(stream.writeStream.foreachBatch(merge), checkpoint)
 
 
 def read_current_cells(spark: SparkSession, path: str) -> DataFrame:
-    return cells.current_cells(spark.read.parquet(path))
+    return cells.stored_cells(spark, path)
 
 
 # Lookup change feed -----------------------------------------------------------------------
