@@ -7,12 +7,13 @@ not known in advance, so their members are listed with ``variant_explode``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions import json as J
 from sluice.functions.typed import from_json, misfit
+from sluice.sinks import keyed
 
 STATIONS_PATH = "$.data.stations"
 
@@ -97,20 +98,26 @@ def field_catalog(feed: DataFrame) -> DataFrame:
     )
 
 
-def latest_values(feed: DataFrame) -> DataFrame:
-    """Latest value of every field of every station, by ``(fetched_at, feed_id, position)``.
+def _values_table(location: str) -> keyed.KeyedTable:
+    return keyed.KeyedTable(location, ("station_id", "key"), ("fetched_at", "feed_id", "position"))
 
-    Only objects whose ``id`` member is a string take part. ``max_by`` combines map-side, so a
-    station present in every document is reduced before the shuffle.
+
+def merge_latest_values(feed: DataFrame, location: str) -> None:
+    """Merge the fields of every station into the table of current values at ``location``: the latest by
+    ``(fetched_at, feed_id, position)`` stays, and a field that a later document lacks keeps its value.
+
+    Only objects whose ``id`` member is a string take part. A station present in every document is
+    reduced before the shuffle.
     """
     members = station_members(parse_feed(feed), with_id=True)
     fields = members.where(F.col("station_id").isNotNull() & (F.col("key") != "id"))
-    return fields.groupBy("station_id", "key").agg(
-        F.max_by(
-            F.struct(J.value_text(F.col("v")).alias("value"), "feed_id", "fetched_at"),
-            F.struct("fetched_at", "feed_id", "position"),
-        ).alias("w")
-    ).select("station_id", "key", "w.value", "w.feed_id", "w.fetched_at")
+    values = fields.select("station_id", "key", J.value_text(F.col("v")).alias("value"), "feed_id", "fetched_at", "position")
+    keyed.merge(values, _values_table(location))
+
+
+def latest_values(spark: SparkSession, location: str) -> DataFrame:
+    """The current value of every field of every station."""
+    return keyed.read(spark, _values_table(location)).select("station_id", "key", "value", "feed_id", "fetched_at")
 
 
 def first_station(feed: DataFrame) -> DataFrame:

@@ -3,12 +3,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.hashing import hashed_id
 from sluice.operators import http, ids
+from sluice.session import fresh_location
 from sluice.sinks import tables
 from sluice.sources.tables import read_table
 
@@ -46,10 +49,14 @@ def enrich_calls(
 ) -> DataFrame:
     """Number the calls by ``call_id``, fetch each URL once and append the replies to the
     existing ``table`` (a missing table fails). Returns the table read back: the fetched rows
-    are kept there, so reusing the result never repeats a call."""
+    are kept there, so reusing the result never repeats a call, and replies are stored while
+    tasks run, so neither does a task that runs again."""
     numbered = ids.dense_row_ids(calls, ["call_id"], id_col="id")
     keep = ["id", "call_id", "event_id", "url"]
-    fetched = http.fetch(numbered, "url", transport_factory, keep)
+    location = fresh_location(calls.sparkSession, "http_replies")
+    if "://" not in location and not location.startswith("file:"):
+        location = os.path.abspath(location)
+    fetched = http.fetch(numbered, "url", transport_factory, keep, stored_in=location)
     rows = http.to_message(fetched).select(*[f.name for f in ENRICHED_SCHEMA.fields])
     tables.append(rows, table)
     return tables.read(calls.sparkSession, table)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sluice.functions.time import iso_instant_text
 from sluice.operators import stations
 from sluice.sinks import tables
+from sluice.session import fresh_location
 from sluice.sources.files import schema_from_json_fields
 from sluice.sources.tables import read_table
 
@@ -91,10 +92,9 @@ def station_field_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 def station_latest_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest known value of every field of every station, merged into a table keyed by
     station and field, read back."""
-    latest = stations.latest_values(_feed(spark, base_dir))
-    table = tables.new_table(spark, "station_values")
-    tables.append(latest, table, create_schema=latest.schema)
-    return tables.read(spark, table)
+    location = fresh_location(spark, "station_values")
+    stations.merge_latest_values(_feed(spark, base_dir), location)
+    return stations.latest_values(spark, location)
 
 
 def fetch_time_text(spark: SparkSession, base_dir: str) -> DataFrame:

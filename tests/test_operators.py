@@ -116,11 +116,14 @@ def test_station_strict_mode_fails_on_bad_line(spark):
         stations.flatten(feed(spark), strict=True).collect()
 
 
-def test_station_catalog_latest_and_peek(spark):
+def test_station_catalog_latest_and_peek(spark, tmp_path):
     cat = {r.key: (r.objects, list(r.types)) for r in stations.field_catalog(feed(spark)).collect()}
     assert cat["id"] == (3, ["string"]) and cat["z"] == (1, ["null"]) and cat["o"] == (1, ["object"])
-    later = STATION_LINES + [(7, '{"data":{"stations":[{"id":"7","n":4,"z":1}]}}')]
-    latest = {(r.station_id, r.key): (r.value, r.feed_id) for r in stations.latest_values(feed(spark, later)).collect()}
+    # The later document is merged first: order makes no difference.
+    later = [(7, '{"data":{"stations":[{"id":"7","n":4,"z":1}]}}')]
+    for lines in (later, STATION_LINES):
+        stations.merge_latest_values(feed(spark, lines), str(tmp_path / "values"))
+    latest = {(r.station_id, r.key): (r.value, r.feed_id) for r in stations.latest_values(spark, str(tmp_path / "values")).collect()}
     assert latest[("7", "n")] == ("4", 7) and latest[("7", "b")] == ("true", 1) and latest[("7", "z")] == ("1", 7)
     peek = {r.key: r.value for r in stations.first_station(feed(spark)).collect()}
     assert peek["id"] == "7" and len(peek) == 7

@@ -5,6 +5,7 @@ import os
 import time
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.functions import json as J
@@ -60,6 +61,30 @@ def test_large_ids_pass_http_enrichment_unchanged(spark):
     assert {r.event_id for r in got} == {2**53 + 1, None}
 
 
+def test_a_task_that_runs_again_repeats_no_answered_call(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(http, "STORED_TOGETHER", 4)
+    log, broken = str(tmp_path / "calls"), tmp_path / "broken"
+    broken.touch()
+    stops = str(broken)
+
+    class Service:
+        def get(self, url, row):
+            if url == "u9" and os.path.exists(stops):
+                raise RuntimeError("the executor is lost")
+            with open(log, "a") as file:
+                file.write(url + "\n")
+            return 200, f"reply to {url}", None
+
+    calls = spark.range(12).selectExpr("id", "concat('u', id) AS url").coalesce(1)
+    fetched = http.fetch(calls, "url", Service, ["id"], concurrency=1, stored_in=str(tmp_path / "replies"))
+    with pytest.raises(Exception, match="executor is lost"):
+        fetched.collect()
+    broken.unlink()
+    assert [(r.id, r.status, r.body) for r in fetched.collect()] == [(i, 200, f"reply to u{i}") for i in range(12)]
+    made = open(log).read().split()
+    assert [made.count(f"u{i}") for i in range(8)] == [1] * 8 and set(made) == {f"u{i}" for i in range(12)}
+
+
 def test_json_text_is_one_value(spark):
     texts = ['{"a":1}', ' {"a":1} ', '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},2', '{"a":1}]', "", "7", '{"a":']
     rows = spark.createDataFrame([(t,) for t in texts], "body string")
