@@ -93,6 +93,24 @@ def quarantine(manifest: DataFrame, records: DataFrame) -> DataFrame:
     return check_listed_rows(manifest, records).where(F.col("reason").isNotNull())
 
 
+def misplaced(manifest: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rejected rows that no listed day of their file takes, each once, with their own ``day``.
+
+    A row is rejected for every listed day but its own. So one of the days, the first, has all rows that
+    fit none, as often as the file holds them.
+    """
+    listed = listed_files(manifest)
+    first = listed.groupBy("file_uri").agg(F.min("target_day").alias("target_day"))
+    own_day = listed.withColumnRenamed("target_day", "day")
+    return (
+        rejected.where("dateTime IS NOT NULL")
+        .join(first, ["file_uri", "target_day"])
+        .withColumn("day", utc_date("dateTime"))
+        .join(own_day, ["file_uri", "day"], "left_anti")
+        .select("file_uri", *RECORD_FIELDS, "day")
+    )
+
+
 def active_spans(records: DataFrame, max_gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Each play's events in spans without a break longer than ``max_gap``; repeated rows count once.
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.operators import plays
+from sluice.session import fresh_location
 from sluice.sinks import tables
 from sluice.sources.tables import read_table
 
@@ -82,6 +84,58 @@ WHERE r."dateTime" IS NULL OR r."dateTime"::DATE <> m.target_day
 """
 
 
+_PLAYS = "file_uri string, play_id string, dateTime timestamp, event string, day date, load string"
+
+
+def load_days(manifest: DataFrame, records: DataFrame, location: str, quarantine: tables.Table, load: str) -> None:
+    """Load the listed files' rows of each listed day into the plays at ``location``, and put the others into
+    quarantine. A load writes partitions of its own name, so running it again replaces them."""
+    checked = plays.check_listed_rows(manifest, records)
+    good = checked.where("reason IS NULL").withColumnRenamed("target_day", "day").drop("reason")
+    tables.write_partitioned(good.withColumn("load", F.lit(load)), location, ["day", "load"], replace=True)
+    bad = checked.where("reason IS NOT NULL").select("target_day", "file_uri", *plays.RECORD_FIELDS, F.lit(load).alias("load"), "reason")
+    tables.create(records.sparkSession, quarantine, bad.schema, ["load", "reason"])
+    for reason in ("null_time", "wrong_day"):
+        tables.replace_partition(bad.where(F.col("reason") == reason), quarantine, {"load": load, "reason": reason})
+
+
+def reload_rejected(manifest: DataFrame, location: str, quarantine: tables.Table, load: str) -> None:
+    """Bring the rows that a load rejected for their day into the partitions of their own days.
+
+    The rows are added first, in partitions that a repeated run replaces, and leave the quarantine
+    then. So a stop in between neither loses nor repeats any, and a second run finds nothing to do.
+    """
+    spark = manifest.sparkSession
+    rejected = tables.read(spark, quarantine).where((F.col("load") == load) & (F.col("reason") == "wrong_day"))
+    rows = plays.misplaced(manifest, rejected).withColumn("load", F.lit(f"{load}-reloaded"))
+    tables.write_partitioned(rows, location, ["day", "load"], replace=True)
+    tables.replace_partition(spark.createDataFrame([], rejected.schema), quarantine, {"load": load, "reason": "wrong_day"})
+
+
+def play_quarantine_reload(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the listed days, then the rows that stood in another day's file; how many of both each day has."""
+    manifest, records = read_table(spark, base_dir, "load_manifest"), _records(spark, base_dir)
+    location, quarantine = fresh_location(spark, "plays"), tables.new_table(spark, "plays_rejected")
+    load_days(manifest, records, location, quarantine, "listed")
+    reload_rejected(manifest, location, quarantine, "listed")
+    return read_plays(spark, location).groupBy("day").agg(
+        F.count_if(F.col("load") == "listed").alias("loaded"), F.count_if(F.col("load") != "listed").alias("reloaded")
+    )
+
+
+def read_plays(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.schema(_PLAYS).parquet(location)
+
+
+PLAY_QUARANTINE_RELOAD_SQL = """
+WITH listed AS (SELECT DISTINCT file_uri, target_day FROM load_manifest),
+rows AS (
+  SELECT r."dateTime"::DATE AS day, (r.file_uri, r."dateTime"::DATE) IN (SELECT (file_uri, target_day) FROM listed) AS own
+  FROM play_records r WHERE r."dateTime" IS NOT NULL AND r.file_uri IN (SELECT file_uri FROM listed))
+SELECT day, count(*) FILTER (own) AS loaded, count(*) FILTER (NOT own) AS reloaded FROM rows GROUP BY day
+"""
+
+
 def play_active_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """When each playback was active, with the number of events and errors."""
     return plays.active_spans(_records(spark, base_dir))

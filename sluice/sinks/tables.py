@@ -137,6 +137,15 @@ def overwrite_days(
         spark.catalog.dropTempView(view)
 
 
+def replace_partition(df: DataFrame, table: Table, values: dict[str, str]) -> None:
+    """Replace one partition, named by the text ``values`` of all partition columns, with the rows of ``df``;
+    without rows it is emptied."""
+    spark = df.sparkSession
+    columns = ", ".join(f"`{f.name}`" for f in spark.table(table.name).schema.fields if f.name not in values)
+    named = ", ".join(f"`{name}` = '{value}'" for name, value in values.items())
+    spark.sql(f"INSERT OVERWRITE TABLE {table.name} PARTITION ({named}) SELECT {columns} FROM {{rows}}", rows=df)
+
+
 def write_text(df: DataFrame, location: str, column: str, line_sep: str = "\n") -> None:
     """One line per row, in sharded text files, each line ended by ``line_sep``."""
     df.select(F.col(column).alias("value")).write.mode("errorifexists").option("lineSep", line_sep).text(location)

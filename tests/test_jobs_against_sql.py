@@ -48,6 +48,7 @@ JOBS = [
     (plays.remap_play_records, plays.REMAP_PLAY_RECORDS_SQL),
     (plays.play_records_quarantine, plays.PLAY_RECORDS_QUARANTINE_SQL),
     (cells.wide_column_upsert, cells.WIDE_COLUMN_UPSERT_SQL),
+    (plays.play_quarantine_reload, plays.PLAY_QUARANTINE_RELOAD_SQL),
     (cells.cell_table_compaction, cells.CELL_TABLE_COMPACTION_SQL),
     (cells.cell_rows_pivot, cells.CELL_ROWS_PIVOT_SQL),
     (cells.fan_out_messages, cells.FAN_OUT_MESSAGES_SQL),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sluice.functions import json as J
 from sluice.operators import http
 from sluice.operators.stations import parse_feed
+from sluice.plans import plays
 from sluice.sinks import loads, tables
 from sluice.sources.files import AVRO_FORMAT_CLASS
 from sluice.streaming import jobs
@@ -103,3 +104,17 @@ def test_snapshots_wait_for_their_time(spark, tmp_path):
     end = start + timedelta(seconds=4)
     jobs.run_periodic_snapshots(spark, lambda: changes, str(tmp_path / "s"), str(tmp_path / "c"), 2, start, end)
     assert time.time() >= start.timestamp() + 2
+
+
+def test_rejected_plays_are_reloaded_once(spark, tmp_path):
+    at = lambda day: datetime(2026, 3, day, 12, tzinfo=timezone.utc)
+    manifest = spark.createDataFrame([("f", at(1).date()), ("f", at(2).date()), ("g", at(1).date())], "file_uri string, target_day date")
+    rows = [("f", "a", at(1)), ("f", "b", at(3)), ("f", "b", at(3)), ("g", "c", at(2)), ("g", "d", None), ("h", "e", at(1))]
+    records = spark.createDataFrame([(*r, "start") for r in rows], "file_uri string, play_id string, dateTime timestamp, event string")
+    location, quarantine = str(tmp_path / "plays"), tables.new_table(spark, "rejected")
+    plays.load_days(manifest, records, location, quarantine, "one")
+    for _ in range(2):
+        plays.reload_rejected(manifest, location, quarantine, "one")
+        got = sorted((r.day.day, r.play_id, r.load) for r in plays.read_plays(spark, location).collect())
+        assert got == [(1, "a", "one"), (2, "c", "one-reloaded"), (3, "b", "one-reloaded"), (3, "b", "one-reloaded")]
+        assert [r.play_id for r in tables.read(spark, quarantine).collect()] == ["d"]
