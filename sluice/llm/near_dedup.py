@@ -7,6 +7,9 @@ blocks that can't hold a partner are skipped. In each list, sets are first compa
 only: a set similar to it takes over the leader's answers, its component, and is not compared with
 the others there. Only sets that no such answer covers are then compared one by one.
 
+Before two sets are compared, their outlines are: how many shingles each has in every part of the hash range. They
+tell how many shingles differ at least, which rules out most pairs without their sets.
+
 Defined results:
 
 * two documents link when at least ``THRESHOLD`` of their joint shingles are common to both;
@@ -19,6 +22,7 @@ Defined results:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -38,6 +42,10 @@ THRESHOLD = (3, 4)
 #: decide in which order shingles are looked at, never what is similar.
 COUNTERS = 1 << 19
 _SLICES = 64
+#: Parts of the hash range in a set's outline, a power of two; one byte each.
+OUTLINE = 128
+#: Pairs whose whole sets are joined at once, at least; beyond that, as many as there are sets.
+PAIRS_AT_ONCE = 20_000
 #: Leaders that a set is compared with in one round. Whatever they leave open is compared afterwards.
 LEADERS = 8
 #: A further round of leaders must have been worth it: one pair in so many was similar in the last one.
@@ -79,27 +87,42 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([total], np.uint64)).view(np.int64)[0])
 
 
+def _outline(shingles: np.ndarray) -> bytes:
+    """How many of the shingles lie in each part of the hash range, modulo 256."""
+    part = (shingles >> np.uint64(65 - OUTLINE.bit_length())).astype(np.int64)
+    return np.bincount(part, minlength=OUTLINE).astype(np.uint8).tobytes()
+
+
+def _least_difference(one: list[bytes], other: list[bytes]) -> np.ndarray:
+    """How many shingles at least are in only one of two sets, from their outlines."""
+    one, other = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, OUTLINE) for x in (one, other))
+    # Counts are known modulo 256, so the shorter way round is the least that they can differ by.
+    return np.minimum(one - other, other - one).sum(axis=1, dtype=np.int64)
+
+
 def _document_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``size`` and ``set_id`` of each document's set, and the rarest shingles of it,
+    """``doc_id``, ``size``, ``set_id`` and ``outline`` of each document's set, and the rarest shingles of it,
     by rising commonness: a similar set has at least one of them among its own rarest."""
     levels = docs.sparkSession.sparkContext.broadcast(_commonness(docs.select("text")))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, set_id, rare = [], [], []
+            size, set_id, outline, rare = [], [], [], []
             for shingles in shingle_sets(batch.column(1), WORDS):
                 n = len(shingles)
                 level = levels.value[shingles & np.uint64(COUNTERS - 1)]
                 kept = n - -(-THRESHOLD[0] * n // THRESHOLD[1]) + 1 if n else 0
                 size.append(n)
                 set_id.append(_set_id(shingles))
+                outline.append(_outline(shingles))
                 # Equal levels keep the order of the shingles themselves.
                 rare.append(shingles[np.argsort(level, kind="stable")[:kept]].tobytes())
-            columns = [batch.column(0), pa.array(size, pa.int64()), pa.array(set_id, pa.int64()), pa.array(rare, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "size", "set_id", "rare"])
+            columns = [batch.column(0), pa.array(size, pa.int64()), pa.array(set_id, pa.int64())]
+            columns += [pa.array(outline, pa.binary()), pa.array(rare, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "size", "set_id", "outline", "rare"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        build, "doc_id bigint, size bigint, set_id bigint, rare binary"
+        build, "doc_id bigint, size bigint, set_id bigint, outline binary, rare binary"
     )
 
 
@@ -184,9 +207,29 @@ def _whole_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
     return staged(docs.select(at.alias("place"), "text").mapInArrow(build, "set_id bigint, shingles binary"), "sets")
 
 
+def _close(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) whose outlines don't rule out that their sets are similar."""
+    t, u = THRESHOLD
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, size, one, other = batch.columns
+            differ = _least_difference(one.to_pylist(), other.to_pylist())
+            keep = pa.array((t + u) * differ <= (u - t) * size.to_numpy())
+            yield pa.RecordBatch.from_arrays([a.filter(keep), b.filter(keep)], names=["a", "b"])
+
+    one, other = (
+        sets.select(F.col("set_id").alias(pair), F.col("size").alias(f"size_{pair}"), F.col("outline").alias(f"outline_{pair}"))
+        for pair in ("a", "b")
+    )
+    both = pairs.select("a", "b").join(one, "a").join(other, "b")
+    both = both.select("a", "b", F.expr("size_a + size_b").alias("size"), "outline_a", "outline_b")
+    return staged(both.mapInArrow(close, "a bigint, b bigint"), "close")
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of set ids whose whole sets are similar. Each set is built anew from
-    one document that has it, so only sets in doubt are ever written."""
+    """The pairs (``a``, ``b``) of set ids whose whole sets are similar. ``sets`` has one row for each set. Each set is
+    built anew from one document that has it, so only sets in doubt are ever written."""
     t, u = THRESHOLD
 
     @F.udf("boolean", useArrow=True)
@@ -195,18 +238,22 @@ def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
         common = len(np.intersect1d(one, other, assume_unique=True))
         return u * common >= t * (len(one) + len(other) - common)
 
-    listed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    whole = _whole_sets(docs, sets.join(listed, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
-    found = (
-        pairs.join(whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("one")), "a")
-        .join(whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("other")), "b")
-        .where(similar("one", "other"))
-        .select("a", "b")
-        .distinct()
-    )
-    found = staged(found, "similar")
+    close = _close(pairs, sets)
+    listed = close.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    whole = _whole_sets(docs, sets.join(listed, "set_id").select("doc_id"))
+    # A pair takes both sets along, so no more pairs are joined at once than there are sets.
+    parts = max(1, -(-close.count() // max(whole.count(), PAIRS_AT_ONCE)))
+    found = []
+    for part in range(parts):
+        joined = (
+            close.where(F.pmod(F.xxhash64("a", "b"), F.lit(parts)) == part)
+            .join(whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("one")), "a")
+            .join(whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("other")), "b")
+        )
+        found.append(staged(joined.where(similar("one", "other")).select("a", "b").distinct(), "similar"))
     discard(whole)
-    return found
+    discard(close)
+    return reduce(DataFrame.union, found)
 
 
 def _open_lists(entries: DataFrame, known: DataFrame, standing: DataFrame) -> DataFrame:
@@ -321,9 +368,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
     whole = staged(_document_sets(docs), "document-sets")
     entries = _entries(whole)
-    sets = staged(whole.drop("rare"), "set-sizes")
+    sets = staged(whole.select("doc_id", "size", "set_id"), "set-sizes")
+    each = whole.where("size > 0").groupBy("set_id", "size").agg(F.min("doc_id").alias("doc_id"), F.first("outline").alias("outline"))
+    each = staged(each, "outlines")
     discard(whole)
-    found = _linked(entries, docs, sets).withColumnRenamed("id", "set_id")
+    found = _linked(entries, docs, each).withColumnRenamed("id", "set_id")
     joined = sets.select("doc_id", "size", "set_id").join(found, "set_id", "left")
     joined = staged(joined.withColumn("component", F.coalesce("component", "set_id")), "joined")
     smallest = joined.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))

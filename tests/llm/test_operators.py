@@ -438,3 +438,24 @@ def test_language_stage_keeps_columns_named_like_a_prediction(spark):
     kept = language.stage(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(tuple(r) for r in kept.collect()) == rows
+
+
+def test_sets_that_differ_much_are_told_apart_by_their_outlines(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    pool = rng.integers(0, 1 << 64, 90_000, dtype=np.uint64)
+    for one, other in [(pool[:400], pool[40:440]), (pool[:5], pool[5:9]), (pool, pool[70_000:]), (pool[:0], pool[:300])]:
+        least = near_dedup._least_difference([near_dedup._outline(one)], [near_dedup._outline(other)])[0]
+        assert 0 <= least <= len(np.setxor1d(one, other))
+    # All share a rare passage, and nothing else.
+    passage = [f"rare{i}" for i in range(40)]
+    texts = [" ".join(prose(900 + i, 60) + passage) for i in range(12)]
+    built, whole_sets = [], near_dedup._whole_sets
+
+    def counted(docs, members):
+        built.append(members.count())
+        return whole_sets(docs, members)
+
+    monkeypatch.setattr(near_dedup, "_whole_sets", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert all(r.doc_id == r.component_id for r in near_dedup.near_duplicates(docs).collect())
+    assert sum(built) == 0
