@@ -22,7 +22,7 @@ Defined results:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -42,6 +42,8 @@ THRESHOLD = (3, 4)
 #: decide in which order shingles are looked at, never what is similar.
 COUNTERS = 1 << 19
 _SLICES = 64
+#: The lists are made in so many parts, one after the other, so that only one part's shuffle is on disk at a time.
+LIST_PARTS = 4
 #: Parts of the hash range in a set's outline, a power of two; one byte each.
 OUTLINE = 128
 #: Pairs whose whole sets are joined at once, at least; beyond that, as many as there are sets.
@@ -130,14 +132,16 @@ def _entries(sets: DataFrame) -> DataFrame:
     """The lists: ``shingle``, ``set_id``, ``size`` and ``position`` among the set's shingles.
     Shingles that one set alone has are left out."""
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def explode(part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rare = [np.frombuffer(x, np.int64) for x in batch.column(2).to_pylist()]
             lengths = [len(x) for x in rare]
             if sum(lengths):
-                size, set_id = (np.repeat(batch.column(i).to_numpy(), lengths) for i in (0, 1))
-                position = np.concatenate([np.arange(n) for n in lengths])
-                yield pa.RecordBatch.from_pydict({"shingle": np.concatenate(rare), "set_id": set_id, "place": position << 32 | size})
+                shingle = np.concatenate(rare)
+                own = shingle.view(np.uint64) % np.uint64(LIST_PARTS) == part
+                size, set_id = (np.repeat(batch.column(i).to_numpy(), lengths)[own] for i in (0, 1))
+                position = np.concatenate([np.arange(n) for n in lengths])[own]
+                yield pa.RecordBatch.from_pydict({"shingle": shingle[own], "set_id": set_id, "place": position << 32 | size})
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows come sorted. The last one is held back until the next shows whether it is alone; at
@@ -163,10 +167,15 @@ def _entries(sets: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in held], names=["shingle", "set_id", "place"])
 
     kind = "shingle bigint, set_id bigint, place bigint"
-    rows = sets.where("size > 0").select("size", "set_id", "rare").mapInArrow(explode, kind)
-    # Ties in the shingle are ordered by set, so that a very long list spreads over tasks.
-    ordered = rows.repartitionByRange(shuffle_width(sets), "shingle", "set_id").sortWithinPartitions("shingle", "set_id")
-    return staged(ordered.mapInArrow(shared, kind), "entries").select(
+    rare = sets.where("size > 0").select("size", "set_id", "rare")
+    width = -(-shuffle_width(sets) // LIST_PARTS)
+    parts = []
+    for part in range(LIST_PARTS):
+        rows = rare.mapInArrow(partial(explode, part), kind)
+        # Ties in the shingle are ordered by set, so that a very long list spreads over tasks.
+        ordered = rows.repartitionByRange(width, "shingle", "set_id").sortWithinPartitions("shingle", "set_id")
+        parts.append(staged(ordered.mapInArrow(shared, kind), "entries"))
+    return reduce(DataFrame.union, parts).select(
         "shingle", "set_id", F.expr("place & 4294967295L").alias("size"), F.shiftright("place", 32).alias("position")
     )
 

@@ -459,3 +459,19 @@ def test_sets_that_differ_much_are_told_apart_by_their_outlines(spark, monkeypat
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert all(r.doc_id == r.component_id for r in near_dedup.near_duplicates(docs).collect())
     assert sum(built) == 0
+
+
+def test_lists_are_shuffled_in_parts(spark, monkeypatch):
+    written, stage = [], near_dedup.staged
+
+    def noted(df, name):
+        out = stage(df, name)
+        if name == "entries":
+            written.append(out.count())
+        return out
+
+    monkeypatch.setattr(near_dedup, "staged", noted)
+    texts = [" ".join(changed(prose(77, 2000), i)) for i in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.component_id for r in near_dedup.near_duplicates(docs).collect()} == {0}
+    assert len(written) > 1 and max(written) < 0.5 * sum(written)
