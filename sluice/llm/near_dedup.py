@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.components import components
 from sluice.llm.shingles import mix, shingle_hashes, shingle_sets, word_hashes
-from sluice.llm.staging import discard, row_key, shuffle_width, staged, without
+from sluice.llm.staging import bound_batches, discard, no_rows, row_key, shuffle_width, staged, without
 from sluice.sources.tables import read_table
 
 WORDS = 5
@@ -349,8 +349,8 @@ def _linked(entries: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     as long as one pair in ``WORTH`` is similar; then what is still open is compared one by one.
     """
     spark = entries.sparkSession
-    compared, links = spark.createDataFrame([], "a bigint, b bigint, leader bigint"), spark.createDataFrame([], "a bigint, b bigint")
-    known, standing = (spark.createDataFrame([], f"{name} bigint, {other} bigint") for name, other in (("id", "component"), ("set_id", "standing")))
+    compared, links = no_rows(spark, "a", "b", "leader"), no_rows(spark, "a", "b")
+    known, standing = no_rows(spark, "id", "component"), no_rows(spark, "set_id", "standing")
     lists = _open_lists(entries, known, standing)
     discard(entries)
     for nth in count():
@@ -373,6 +373,7 @@ def _linked(entries: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per document (``doc_id``, ``text``): ``n_shingles``, ``component_id``, the smallest
     ``doc_id`` that links lead to, and ``set_id``, equal for documents with one set."""
+    bound_batches(docs.sparkSession)
     # An id's hash depends on its type.
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
     whole = staged(_document_sets(docs), "document-sets")

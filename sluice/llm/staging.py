@@ -11,11 +11,20 @@ from sluice.session import fresh_location
 #: Bytes of a batch that a Python worker gets at once. Texts are long, and a batch counted in rows
 #: alone would take several times the memory.
 BATCH_BYTES = 4 << 20
+#: Rows that are read from Parquet at once. By default they are 4096, and all their texts are in memory together.
+READ_ROWS = 512
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Bound the batches of rows sent to Python workers by their size."""
+    """Bound the batches of rows sent to Python workers by their size, and those read from Parquet by fewer rows."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(READ_ROWS))
+
+
+def no_rows(spark: SparkSession, *columns: str) -> DataFrame:
+    """An empty table of long integers. Unlike one made from an empty list, it starts no Python workers, which
+    would stay in every executor's memory beside those that the work needs."""
+    return spark.range(0).select(*[F.col("id").alias(c) for c in columns])
 
 
 #: Makes Spark delete a query's shuffle files when the query ends.

@@ -475,3 +475,15 @@ def test_lists_are_shuffled_in_parts(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert {r.component_id for r in near_dedup.near_duplicates(docs).collect()} == {0}
     assert len(written) > 1 and max(written) < 0.5 * sum(written)
+
+
+def test_near_duplicates_keep_executors_memory_low(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, " ".join(changed(prose(78, 300), i))) for i in range(3)], "doc_id bigint, text string")
+
+    def refused(*args, **kwargs):
+        raise AssertionError("rows made in Python start workers of their own in every executor")
+
+    monkeypatch.setattr(type(spark), "createDataFrame", refused)
+    spark.conf.unset("spark.sql.parquet.columnarReaderBatchSize")
+    assert {r.component_id for r in near_dedup.near_duplicates(docs).collect()} == {0}
+    assert int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")) <= 512
