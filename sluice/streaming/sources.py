@@ -17,6 +17,9 @@ from sluice.session import use_utc
 #: Far beyond the age of any file: by default a stream skips files a week older than the newest,
 #: and forgets which of them it has read.
 MAX_FILE_AGE = "36500d"
+#: Most tasks that look up the files of a batch. By default, each of up to 10,000 files has a task of its own, which takes longer
+#: than reading it.
+LISTING_TASKS = 64
 
 
 def file_stream(
@@ -31,6 +34,7 @@ def file_stream(
     with the same name is not read again. That holds for files of any age, for which the
     checkpoint remembers the path of every file read."""
     use_utc(spark)
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(LISTING_TASKS))
     reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sluice.operators import cells, lookup, messages, text
 from sluice.sinks import tables
 from sluice.streaming import jobs
-from sluice.streaming.sources import file_stream
+from sluice.streaming.sources import file_stream, text_file_stream
 
 BASE = dt.datetime(2026, 3, 2)
 
@@ -205,3 +205,16 @@ def test_aligned_join_stream_sees_the_last_snapshot_of_each_window(spark, tmp_pa
     )
     got = {r.msg_id: r.value for r in spark.read.parquet(out).collect()}
     assert {k: got[k] for k in (1, 2, 3, 4, 5)} == {1: "a1", 2: None, 3: "a1", 4: "a3", 5: "b3"}
+
+
+def test_many_files_are_looked_up_by_few_tasks(spark, tmp_path):
+    for i in range(150):
+        (tmp_path / f"{i}.txt").write_text(f"line {i}\n")
+    lines = []
+    writer = text_file_stream(spark, str(tmp_path)).writeStream.foreachBatch(lambda batch, _: lines.append(batch.count()))
+    query = writer.option("checkpointLocation", str(tmp_path / "_checkpoint")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sum(lines) == 150
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert 32 < max(tracker.getStageInfo(s).numTasks for s in stages if tracker.getStageInfo(s)) < 100
