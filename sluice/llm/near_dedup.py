@@ -6,6 +6,7 @@ any similar set must share one of. Lists are kept in blocks by set size and posi
 blocks that can't hold a partner are skipped. In each list, sets are first compared with one leader
 only: a set similar to it takes over the leader's answers, its component, and is not compared with
 the others there. Only sets that no such answer covers are then compared one by one.
+A passage that several texts share gives many lists of the same sets; one of these lists is enough.
 
 Before two sets are compared, their outlines are: how many shingles each has in every part of the hash range. They
 tell how many shingles differ at least, which rules out most pairs without their sets.
@@ -27,7 +28,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.components import components
@@ -52,6 +53,8 @@ PAIRS_AT_ONCE = 20_000
 LEADERS = 8
 #: A further round of leaders must have been worth it: one pair in so many was similar in the last one.
 WORTH = 20
+#: Earlier lists that an entry names, so that two sets with many lists in common are paired in the first one, not in each.
+EARLIER = 8
 #: Bits of the table that says which documents' sets are needed; 8 MB, however many there are.
 _FILTER_BITS = 26
 
@@ -267,18 +270,28 @@ def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _open_lists(entries: DataFrame, known: DataFrame, standing: DataFrame) -> DataFrame:
     """The lists whose sets are not all in one component yet, each entry with its ``component`` and the ``main`` one of
-    its list. ``known``: the components so far; ``standing``: see ``_leader_pairs``."""
+    its list. ``known``: the components so far; ``standing``: see ``_leader_pairs``.
+
+    Of lists with the same sets only the one with the rarest shingle stays. It is the first of them in every set, so it
+    still has the first shingle that two of its sets share.
+    """
     placed = (
         entries.join(known.withColumnRenamed("id", "set_id"), "set_id", "left")
         .join(standing, "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
         .withColumn("standing", F.coalesce("standing", F.lit(0)))
     )
+    members = F.struct(F.count("*"), F.bit_xor(F.xxhash64("set_id")), F.bit_xor(F.xxhash64(F.lit(1), "set_id")))
     lists = (
         placed.groupBy("shingle")
-        .agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .agg(
+            F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high"),
+            members.alias("members"), F.min_by("position", "set_id").alias("place"),
+        )
         .where("low <> high")
-        .select("shingle", "main")
+        .groupBy("members")
+        .agg(F.min_by(F.struct("shingle", "main"), "place").alias("first"))
+        .select("first.*")
     )
     return staged(placed.join(lists, "shingle"), "open-lists")
 
@@ -312,8 +325,11 @@ def _leader_pairs(lists: DataFrame, nth: int) -> DataFrame:
 
 def _open_pairs(lists: DataFrame) -> DataFrame:
     """All pairs in one list that may be similar and are not in one component yet."""
+    before = Window.partitionBy("set_id").orderBy("position").rowsBetween(-EARLIER, -1)
     # A block holds sets of a list whose sizes and positions are alike.
-    placed = lists.withColumn("block", F.expr("cast(4 * log2(size) as int) * 64 + cast(32 * position / size as int)"))
+    placed = lists.withColumn("earlier", F.collect_list("shingle").over(before)).withColumn(
+        "block", F.expr("cast(4 * log2(size) as int) * 64 + cast(32 * position / size as int)")
+    )
     blocks = placed.groupBy("shingle", "block").agg(
         F.min("size").alias("least_size"), F.max("size").alias("most_size"), F.min("position").alias("first")
     )
@@ -323,7 +339,7 @@ def _open_pairs(lists: DataFrame) -> DataFrame:
     )
     seeking = (
         placed.where("component <> main")
-        .select("shingle", "set_id", "size", "position", "component")
+        .select("shingle", "set_id", "size", "position", "component", "earlier")
         .join(blocks, "shingle")
         .where(reachable)
         .drop("least_size", "most_size", "first")
@@ -331,12 +347,14 @@ def _open_pairs(lists: DataFrame) -> DataFrame:
     others = placed.select(
         "shingle", "block", "main",
         F.col("set_id").alias("other"), F.col("size").alias("other_size"),
-        F.col("position").alias("other_position"), F.col("component").alias("other_component"),
+        F.col("position").alias("other_position"), F.col("component").alias("other_component"), F.col("earlier").alias("other_earlier"),
     )
     return (
         seeking.join(others, ["shingle", "block"])
         .where("component <> other_component AND (other_component = main OR set_id < other)")
         .where(_possible("size", "position", "other_size", "other_position"))
+        # An earlier list with both sets has paired them, if they may be similar at all.
+        .where(~F.arrays_overlap("earlier", "other_earlier"))
         .select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b"))
         .distinct()
     )

@@ -487,3 +487,13 @@ def test_near_duplicates_keep_executors_memory_low(spark, monkeypatch):
     spark.conf.unset("spark.sql.parquet.columnarReaderBatchSize")
     assert {r.component_id for r in near_dedup.near_duplicates(docs).collect()} == {0}
     assert int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")) <= 512
+
+
+def test_lists_of_the_same_sets_are_kept_once(spark):
+    # Sets 1, 2 and 3 share a passage, shingles 10 to 29; 1 and 2 also share shingle 30.
+    rows = [(shingle, k, 100, shingle - 10) for shingle in range(10, 30) for k in (1, 2, 3)] + [(30, 1, 100, 20), (30, 2, 100, 20)]
+    entries = spark.createDataFrame(rows, "shingle bigint, set_id bigint, size bigint, position bigint")
+    known, standing = near_dedup.no_rows(spark, "id", "component"), near_dedup.no_rows(spark, "set_id", "standing")
+    lists = near_dedup._open_lists(entries, known, standing)
+    assert sorted((r.shingle, r.set_id) for r in lists.collect()) == [(10, 1), (10, 2), (10, 3), (30, 1), (30, 2)]
+    assert sorted(map(tuple, near_dedup._open_pairs(lists).collect())) == [(1, 2), (1, 3), (2, 3)]
